@@ -15,7 +15,12 @@ from pyspark.sql import SparkSession
 # Replay instant used when neither the caller nor the session names a clock.
 DEFAULT_AS_OF = "2025-07-30T12:00:00Z"
 
+# Replay instant of feed ingests: the first scheduled ingest after the stored snapshot,
+# whose landing window overlaps both stored and new detections.
+DEFAULT_INGEST_AS_OF = "2025-08-03T12:00:00Z"
+
 AS_OF_CONF = "emberlake.as_of"
+INGEST_AS_OF_CONF = "emberlake.ingest_as_of"
 
 
 def resolve_as_of(as_of=None, spark: SparkSession | None = None) -> dt.datetime:
@@ -39,6 +44,13 @@ def resolve_as_of(as_of=None, spark: SparkSession | None = None) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+def resolve_ingest_as_of(as_of=None, spark: SparkSession | None = None) -> dt.datetime:
+    """The clock of a feed ingest: given, else ``emberlake.ingest_as_of``, else the default."""
+    if as_of is None and spark is not None:
+        as_of = spark.conf.get(INGEST_AS_OF_CONF, None)
+    return resolve_as_of(as_of or DEFAULT_INGEST_AS_OF, spark)
+
+
 def as_of_date(as_of=None, spark: SparkSession | None = None) -> dt.date:
     """The UTC calendar date of the clock."""
     return resolve_as_of(as_of, spark).date()
