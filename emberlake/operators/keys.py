@@ -137,10 +137,8 @@ batch AS (
 """
 
 FIRST_ROW_PER_KEY_SQL = _RANKED + """
-SELECT acq_date, external_id, arg_min(sensor, (rank, source_file, line_no)) AS sensor,
-       arg_min(source_file, (rank, source_file, line_no)) AS source_file,
-       arg_min(line_no, (rank, source_file, line_no)) AS line_no
-FROM batch GROUP BY acq_date, external_id
+SELECT acq_date, external_id, sensor, source_file, line_no FROM batch
+QUALIFY row_number() OVER (PARTITION BY acq_date, external_id ORDER BY rank, source_file, line_no) = 1
 """
 
 STORED_BATCH_KEYS_SQL = _RANKED + """

@@ -66,8 +66,8 @@ def apply_read_marks(spark: SparkSession, alerts_path: str, marks: DataFrame,
     """
     stored = spark.read.parquet(alerts_path)
     marked = stored.join(latest_marks(marks).select(F.col("alert_id").alias("id")), "id", "left_semi")
-    touched = marked.select("created_date").distinct()
-    rows = stored.join(touched, "created_date", "left_semi")
+    touched = marked.select(F.col("created_date").alias("_day")).distinct()
+    rows = stored.join(touched, stored["created_date"].eqNullSafe(touched["_day"]), "left_semi")
     updated = mark_read(rows, marks).checkpoint(eager=True)
     if unknown_path:
         unknown_marks(stored, marks).write.mode("append").parquet(unknown_path)
