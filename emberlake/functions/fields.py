@@ -20,9 +20,11 @@ DEFAULT_SENSORS = ["VIIRS_SNPP_NRT", "VIIRS_NOAA20_NRT", "MODIS_NRT"]
 CONFIDENCE_LABELS = {"low": 30, "nominal": 70, "high": 95}
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_NAN = r"(?i)^[+-]?nan$"
-_INF = r"(?i)^[+-]?inf(inity)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
+_NAN_WORDS = ["nan", "+nan", "-nan"]
+_INF_WORDS = ["inf", "+inf", "infinity", "+infinity"]
+_NEG_INF_WORDS = ["-inf", "-infinity"]
+_WHITESPACE = " \t\n\r\f\u000b"
 
 
 def _col(c) -> Column:
@@ -31,7 +33,7 @@ def _col(c) -> Column:
 
 def stripped(c) -> Column:
     """Text with surrounding white space removed."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(_WHITESPACE))
 
 
 def read_number(c) -> Column:
@@ -41,10 +43,11 @@ def read_number(c) -> Column:
     ``1d``) gives NULL.
     """
     t = stripped(c)
+    word = F.lower(t)
     return (F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-            .when(t.rlike(_NAN), F.lit(float("nan")))
-            .when(t.rlike(_INF), F.when(t.startswith("-"), F.lit(float("-inf")))
-                  .otherwise(F.lit(float("inf")))))
+            .when(word.isin(_NAN_WORDS), F.lit(float("nan")))
+            .when(word.isin(_INF_WORDS), F.lit(float("inf")))
+            .when(word.isin(_NEG_INF_WORDS), F.lit(float("-inf"))))
 
 
 def read_int(c) -> Column:

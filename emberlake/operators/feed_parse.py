@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..clock import resolve_as_of
 from ..functions import fields as fx
-from ..sources.feeds import as_raw, feed_table
+from ..sources.feeds import as_raw, feed_table, spread
 
 # Columns of a parsed feed row, after the landing metadata.
 PARSED_COLUMNS = ["latitude", "longitude", "bright_ti4", "bright_ti5", "brightness", "bright_t31",
@@ -46,46 +46,52 @@ def _null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def typed_fields(layout: str) -> dict[str, Column]:
-    """Parsed-row expressions for one layout over raw text columns."""
+def typed_fields(layout: Column) -> dict[str, Column]:
+    """Parsed-row expressions over raw text columns; ``layout`` is 'VIIRS' or 'MODIS'.
+
+    VIIRS keeps its confidence label as text; MODIS reads it as an integer percentage
+    and also reads ``type``. Fields a layout does not carry are NULL in the raw shape.
+    """
     num = fx.read_number
-    common = {
+    viirs = layout == F.lit("VIIRS")
+    modis = layout == F.lit("MODIS")
+    return {
         "latitude": num("latitude"), "longitude": num("longitude"),
+        "bright_ti4": F.when(viirs, num("bright_ti4")), "bright_ti5": F.when(viirs, num("bright_ti5")),
+        "brightness": F.when(modis, num("brightness")), "bright_t31": F.when(modis, num("bright_t31")),
         "scan": num("scan"), "track": num("track"), "frp": num("frp"),
         "acq_date": F.col("acq_date"), "acq_time": F.col("acq_time"),
         "satellite": F.col("satellite"), "instrument": F.col("instrument"),
+        "confidence": F.when(viirs, F.col("confidence")),
+        "confidence_pct": F.when(modis, fx.read_int("confidence")),
         "version": F.col("version"), "daynight": F.col("daynight"),
+        "type": F.when(modis, fx.read_int("type")),
     }
-    if layout == "VIIRS":
-        common.update({
-            "bright_ti4": num("bright_ti4"), "bright_ti5": num("bright_ti5"),
-            "brightness": _null("double"), "bright_t31": _null("double"),
-            "confidence": F.col("confidence"), "confidence_pct": _null("int"),
-            "type": _null("int"),
-        })
-    else:
-        common.update({
-            "bright_ti4": _null("double"), "bright_ti5": _null("double"),
-            "brightness": num("brightness"), "bright_t31": num("bright_t31"),
-            "confidence": _null("string"), "confidence_pct": fx.read_int("confidence"),
-            "type": fx.read_int("type"),
-        })
-    return common
 
 
-def parse_lines(lines: DataFrame, layout: str) -> DataFrame:
-    """Typed rows of one layout plus ``reject_reason`` (NULL for lines that are kept).
+def with_layout(lines: DataFrame, layout: str) -> DataFrame:
+    """Raw-shaped lines tagged with their layout; extra columns are kept."""
+    present = set(lines.columns)
+    return lines.select(*lines.columns,
+                        *[F.lit(None).cast("string").alias(c) for c in schemas.ALL_FEED_FIELDS
+                          if c not in present], F.lit(layout).alias("layout"))
+
 
-    Extra columns of ``lines`` (such as a sensor rank) are carried through.
+def parse_tagged(lines: DataFrame) -> DataFrame:
+    """Typed rows plus ``reject_reason`` from raw lines carrying a ``layout`` column.
+
+    One projection serves both layouts, so a union of feeds is parsed (and code
+    generated) once. Extra columns of ``lines`` (such as a sensor rank) are carried.
     """
-    present = set(lines.columns)
-    extra = [c for c in lines.columns if c not in META and c not in RAW_TEXT]
-    src = lines.select(*lines.columns,
-                       *[F.lit(None).cast("string").alias(c) for c in schemas.ALL_FEED_FIELDS
-                         if c not in present])
-    typed = typed_fields(layout)
-    return src.select(*META, *extra, *[typed[c].alias(c) for c in PARSED_COLUMNS],
-                      reject_reason().alias("reject_reason"))
+    extra = [c for c in lines.columns if c not in META and c not in RAW_TEXT and c != "layout"]
+    typed = typed_fields(F.col("layout"))
+    return lines.select(*META, *extra, *[typed[c].alias(c) for c in PARSED_COLUMNS],
+                        reject_reason().alias("reject_reason"))
+
+
+def parse_lines(lines: DataFrame, layout: str) -> DataFrame:
+    """Typed rows of one layout plus ``reject_reason`` (NULL for lines that are kept)."""
+    return parse_tagged(with_layout(lines, layout))
 
 
 def kept(parsed: DataFrame) -> DataFrame:
@@ -98,12 +104,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def parse_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    return parse_lines(feed_table(spark, tables_dir, layout), layout)
+    return parse_tagged(spread(with_layout(feed_table(spark, tables_dir, layout), layout)))
 
 
 def parse_both(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed rows (with reject reasons) of both feed tables."""
-    return parse_feed(spark, tables_dir, "VIIRS").unionByName(parse_feed(spark, tables_dir, "MODIS"))
+    """Parsed rows (with reject reasons) of both feed tables, parsed in one projection."""
+    tagged = [with_layout(as_raw(feed_table(spark, tables_dir, layout)), layout) for layout in ("VIIRS", "MODIS")]
+    return parse_tagged(spread(tagged[0].unionByName(tagged[1])))
 
 
 def normalize(parsed: DataFrame, as_of=None) -> DataFrame:

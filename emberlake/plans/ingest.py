@@ -30,10 +30,11 @@ from pyspark.sql import functions as F
 
 from ..clock import check_days, resolve_ingest_as_of
 from ..session import scratch_path
-from ..sources.feeds import FEED_TABLES, FeedLayoutError, read_feed_lines, select_sensor_lines, unique_sensors
+from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, read_feed_lines, select_sensors_lines,
+                             spread, unique_sensors)
 from ..sources.tables import conform, read_store, table_path
-from ..functions.fields import sensor_family
-from ..operators.feed_parse import normalize, parse_lines
+from ..functions.fields import resolve_sensor, sensor_family
+from ..operators.feed_parse import normalize, parse_tagged, with_layout
 from ..operators.keys import KEY, dense_ids, max_id
 
 REPORT_FIELDS = ["rank", "sensor", "fetched", "inserted", "duplicates", "rejected", "repeated", "success"]
@@ -71,6 +72,13 @@ def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple
     return readable, failed
 
 
+def as_raw_with(lines: DataFrame, extra: list[str]) -> DataFrame:
+    """Lines in the raw shape (absent fields NULL), keeping the ``extra`` columns."""
+    present = set(lines.columns)
+    return lines.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c)
+                          for c in RAW_COLUMNS], *extra)
+
+
 def classify(spark: SparkSession, readable, stored: DataFrame, country: str, days: int, as_of) -> DataFrame:
     """Every read line of the run with its fate.
 
@@ -79,16 +87,27 @@ def classify(spark: SparkSession, readable, stored: DataFrame, country: str, day
     (rank, source_file, line_no) for keys not stored before).
     """
     parts = []
-    for rank, name, layout, lines in readable:
-        chosen = select_sensor_lines(lines, name, days, as_of, country)
-        chosen = chosen.withColumn("sensor", F.lit(name)).withColumn("rank", F.lit(rank).cast("int"))
-        parts.append(parse_lines(chosen, layout))
+    for layout in ("VIIRS", "MODIS"):
+        mine = [(rank, name, lines) for rank, name, lay, lines in readable if lay == layout]
+        if not mine:
+            continue
+        # One scan per layout serves every listed sensor of that layout.
+        resolved = resolve_sensor(F.col("sensor"))
+        rank = F.lit(None).cast("int")
+        for r, name, _ in mine:
+            rank = F.when(resolved == F.lit(name), F.lit(r)).otherwise(rank)
+        chosen = select_sensors_lines(mine[0][2], [name for _, name, _ in mine], days, as_of, country)
+        chosen = chosen.withColumn("rank", rank.cast("int")).withColumn("sensor", resolved)
+        parts.append(with_layout(as_raw_with(chosen, ["rank"]), layout))
     if not parts:
         return None
-    parsed = parts[0]
+    lines = parts[0]
     for p in parts[1:]:
-        parsed = parsed.unionByName(p)
-    rows = normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull())
+        lines = lines.unionByName(p)
+    parsed = parse_tagged(spread(lines))
+    # Staged once: the batch feeds three branches below (hits, first rows, report).
+    rows = normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull()) \
+        .checkpoint(eager=True)
     valid = rows.filter(~F.col("rejected") & F.col("acq_date").isNotNull())
     hits = (stored.select(*KEY).join(valid.select(*KEY), KEY, "left_semi").distinct()
             .withColumn("stored_before", F.lit(True)))

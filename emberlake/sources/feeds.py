@@ -48,6 +48,20 @@ def check_layout(columns: list[str], layout: str, with_meta: bool = True) -> Non
         raise FeedLayoutError(f"{layout} feed layout mismatch: missing {missing}, unexpected {extra}")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that came out narrower than the session's parallelism.
+
+    Feed parsing is CPU-bound per line; a feed stored in a few large row groups would
+    otherwise be parsed by a few tasks while the other cores idle. Applied after any
+    filters and just before parsing. A scan that already has enough partitions (any
+    large input) is returned unchanged, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= target:
+        return df.repartition(target)
+    return df
+
+
 def read_feed_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a feed line table with the layout's explicit schema, checking its columns."""
     check_layout(spark.read.parquet(path).columns, layout)
@@ -139,12 +153,18 @@ def in_landing_window(days: int, as_of) -> Column:
     return (F.col("landed_at") >= F.lit(lo)) & (F.col("landed_at") < F.lit(hi))
 
 
-def select_sensor_lines(lines: DataFrame, sensor: str, days: int, as_of, country: str | None = None) -> DataFrame:
-    """Lines of one sensor (folder resolved) landed in the window, optionally one country."""
+def select_sensors_lines(lines: DataFrame, sensors: list[str], days: int, as_of,
+                         country: str | None = None) -> DataFrame:
+    """Lines of the given sensors (folder resolved) landed in the window, optionally one country."""
     df = lines.filter(in_landing_window(days, as_of))
     if country is not None:
         df = df.filter(country_predicate(country))
-    return df.filter(resolve_sensor(F.col("sensor")) == F.lit(canonical_sensor(sensor)))
+    return df.filter(resolve_sensor(F.col("sensor")).isin([canonical_sensor(s) for s in sensors]))
+
+
+def select_sensor_lines(lines: DataFrame, sensor: str, days: int, as_of, country: str | None = None) -> DataFrame:
+    """Lines of one sensor (folder resolved) landed in the window, optionally one country."""
+    return select_sensors_lines(lines, [sensor], days, as_of, country)
 
 
 def sensor_lines(spark: SparkSession, tables_dir: str, sensor: str, days: int, as_of,
