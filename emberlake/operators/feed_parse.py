@@ -15,6 +15,8 @@ from .. import schemas
 from ..clock import resolve_as_of
 from ..functions import fields as fx
 from ..sources.feeds import as_raw, feed_table, spread
+from ..sources.feeds import sql_number as _sql_num
+from ..sources.feeds import sql_stripped as _sql_strip
 
 # Columns of a parsed feed row, after the landing metadata.
 PARSED_COLUMNS = ["latitude", "longitude", "bright_ti4", "bright_ti5", "brightness", "bright_t31",
@@ -250,19 +252,6 @@ def normalize_detections(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 # helpers below write one SQL expression each; the constants are complete queries
 # over the views ``viirs_feed`` and ``modis_feed``.
 
-def _sql_strip(c: str) -> str:
-    return rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
-
-
-def _sql_num(c: str) -> str:
-    s = _sql_strip(c)
-    return (f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
-            f"THEN TRY_CAST({s} AS DOUBLE) "
-            f"WHEN regexp_full_match(lower({s}), '[+-]?nan') THEN CAST('nan' AS DOUBLE) "
-            f"WHEN regexp_full_match(lower({s}), '[+-]?inf(inity)?') THEN "
-            f"(CASE WHEN {s} LIKE '-%' THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END) END)")
-
-
 def _sql_int(c: str) -> str:
     s = _sql_strip(c)
     return f"(CASE WHEN regexp_full_match({s}, '[+-]?[0-9]+') THEN TRY_CAST({s} AS INTEGER) END)"

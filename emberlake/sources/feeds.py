@@ -228,3 +228,73 @@ def resolve_sensor_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = (feed_table(spark, tables_dir, "VIIRS").select("sensor")
              .unionByName(feed_table(spark, tables_dir, "MODIS").select("sensor")).distinct())
     return names.select("sensor", resolve_sensor(F.col("sensor")).alias("resolved"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the default parameters: VIIRS_SNPP_NRT, ARG, 10 landing dates ending on
+# 2025-07-30, and the home viewport for the area read.
+
+def sql_stripped(c: str) -> str:
+    """DuckDB SQL: text with surrounding white space removed."""
+    return rf"regexp_replace({c}, '^\s+|\s+$', '', 'g')"
+
+
+def sql_number(c: str) -> str:
+    """DuckDB SQL: text read as a number by the rule of ``read_number``, else NULL."""
+    s = sql_stripped(c)
+    return (f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+            f"THEN TRY_CAST({s} AS DOUBLE) "
+            f"WHEN regexp_full_match(lower({s}), '[+-]?nan') THEN CAST('nan' AS DOUBLE) "
+            f"WHEN regexp_full_match(lower({s}), '[+-]?inf(inity)?') THEN "
+            f"(CASE WHEN {s} LIKE '-%' THEN CAST('-inf' AS DOUBLE) ELSE CAST('inf' AS DOUBLE) END) END)")
+
+
+def _sql_resolved(c: str = "sensor") -> str:
+    known = ", ".join(f"'{s}'" for s in ("VIIRS_SNPP_NRT", "VIIRS_NOAA20_NRT", "VIIRS_NOAA21_NRT", "MODIS_NRT"))
+    return (f"(CASE WHEN upper({c}) IN ({known}) THEN upper({c}) WHEN upper({c}) = 'VIIRS' THEN 'VIIRS_SNPP_NRT' "
+            f"WHEN upper({c}) = 'MODIS' THEN 'MODIS_NRT' ELSE {c} END)")
+
+
+_SQL_WINDOW = ("landed_at >= TIMESTAMPTZ '2025-07-21 00:00:00+00' "
+               "AND landed_at < TIMESTAMPTZ '2025-07-31 00:00:00+00'")
+
+_SQL_VIIRS_RAW = """source_file, line_no, sensor, country, landed_at, latitude, longitude, bright_ti4,
+  bright_ti5, CAST(NULL AS VARCHAR) AS brightness, CAST(NULL AS VARCHAR) AS bright_t31, scan, track,
+  acq_date, acq_time, satellite, instrument, confidence, version, frp, daynight, CAST(NULL AS VARCHAR) AS type"""
+
+_SQL_MODIS_RAW = """source_file, line_no, sensor, country, landed_at, latitude, longitude,
+  CAST(NULL AS VARCHAR) AS bright_ti4, CAST(NULL AS VARCHAR) AS bright_ti5, brightness, bright_t31, scan,
+  track, acq_date, acq_time, satellite, instrument, confidence, version, frp, daynight, type"""
+
+COUNTRY_FEED_LINES_SQL = f"""
+SELECT {_SQL_VIIRS_RAW} FROM viirs_feed
+WHERE upper(country) = 'ARG' AND {_SQL_WINDOW} AND {_sql_resolved()} = 'VIIRS_SNPP_NRT'
+"""
+
+
+def _area_sql() -> str:
+    return f"""
+SELECT source_file, line_no, sensor, country, landed_at, latitude, longitude, acq_date, acq_time, satellite, frp
+FROM viirs_feed
+WHERE {_SQL_WINDOW} AND {_sql_resolved()} = 'VIIRS_SNPP_NRT'
+  AND {sql_number('latitude')} BETWEEN -56.0 AND -21.0 AND {sql_number('longitude')} BETWEEN -74.0 AND -53.0
+"""
+
+
+AREA_FEED_LINES_SQL = _area_sql()
+
+SENSOR_UNION_SQL = f"""
+SELECT {_sql_resolved()} AS sensor,
+       CAST(CASE {_sql_resolved()} WHEN 'VIIRS_SNPP_NRT' THEN 1 ELSE 2 END AS INTEGER) AS rank,
+       source_file, line_no, acq_date, latitude, longitude
+FROM viirs_feed WHERE upper(country) = 'ARG' AND {_SQL_WINDOW}
+  AND {_sql_resolved()} IN ('VIIRS_SNPP_NRT', 'VIIRS_NOAA20_NRT')
+UNION ALL
+SELECT 'MODIS_NRT', CAST(3 AS INTEGER), source_file, line_no, acq_date, latitude, longitude
+FROM modis_feed WHERE upper(country) = 'ARG' AND {_SQL_WINDOW} AND {_sql_resolved()} = 'MODIS_NRT'
+"""
+
+RESOLVED_SENSORS_SQL = f"""
+SELECT sensor, {_sql_resolved()} AS resolved FROM (
+  SELECT sensor FROM viirs_feed UNION SELECT sensor FROM modis_feed)
+"""

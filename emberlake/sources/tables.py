@@ -67,3 +67,13 @@ def read_store(spark: SparkSession, paths: list[str], table: str = "hotspots", a
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table as stored, without conforming."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_conform(spark: SparkSession, tables_dir: str, table: str = "hotspots", as_of=None) -> DataFrame:
+    """A stored table read to its declared columns, order and types, absent columns defaulted."""
+    return read_table(spark, tables_dir, table, as_of)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+CONFORMED_HOTSPOTS_SQL = "SELECT " + ", ".join(schemas.column_names("hotspots")) + " FROM hotspots"
