@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clock import resolve_as_of
+from ..functions.fields import resolve_sensor
 from ..sources.tables import read_table
 from .feed_parse import normalized_both
 from .weather import fwi_daily
@@ -45,6 +46,30 @@ def frp_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           for i, q in enumerate(QUANTILES)])
 
 
+# A feed line is late when it lands this many days or more after its acquisition.
+LATE_AFTER_DAYS = 3
+
+
+def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed delivery delay per sensor and landing date, for feed monitoring.
+
+    Over kept, dated lines of both feeds: lines, late lines (landed ``LATE_AFTER_DAYS``
+    or more days after acquisition) and the approximate median and 95th percentile of
+    hours from acquisition to landing.
+    """
+    rows = normalized_both(spark, tables_dir).filter(F.col("acquired_at").isNotNull())
+    hours = (F.unix_timestamp("landed_at") - F.unix_timestamp("acquired_at")) / 3600.0
+    late = hours >= LATE_AFTER_DAYS * 24
+    return (rows.select(resolve_sensor(F.col("sensor")).alias("sensor"),
+                        F.to_date("landed_at").alias("landed_date"), hours.alias("hours"), late.alias("late"))
+            .groupBy("sensor", "landed_date")
+            .agg(F.count(F.lit(1)).cast("long").alias("lines"),
+                 F.count(F.when(F.col("late"), 1)).cast("long").alias("late_lines"),
+                 F.percentile_approx("hours", [0.5, 0.95], PERCENTILE_ACCURACY).alias("q"))
+            .select("sensor", "landed_date", "lines", "late_lines",
+                    F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p95_hours")))
+
+
 def dashboard_figures(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Headline figures for the clock's day.
 

@@ -204,8 +204,19 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
 def _run(spark, tables_dir, country, days, as_of, sensors, append_path, write):
     as_of = resolve_ingest_as_of(as_of, spark)
     append_path = append_path or scratch_path(spark, "hotspots-appended")
-    return ingest(spark, FeedSources.in_folder(tables_dir), [table_path(tables_dir, "hotspots")],
-                  append_path, country, days, as_of, sensors, write=write)
+    run_dir = scratch_path(spark, "ingest-run") if write else None
+    result = ingest(spark, FeedSources.in_folder(tables_dir), [table_path(tables_dir, "hotspots")],
+                    append_path, country, days, as_of, sensors, write=write,
+                    quarantine_path=f"{run_dir}/rejects" if write else None)
+    if write:
+        write_run_report(result.report, run_dir)
+    return result
+
+
+def write_run_report(report: DataFrame, run_dir: str) -> None:
+    """Keep a run's per-sensor report and its totals next to its quarantined lines."""
+    report.write.mode("errorifexists").parquet(f"{run_dir}/report")
+    totals(report.select(*REPORT_FIELDS)).write.mode("errorifexists").parquet(f"{run_dir}/totals")
 
 
 def ingest_all_sensors(spark: SparkSession, tables_dir: str, country: str = "ARG", days: int = 10,
