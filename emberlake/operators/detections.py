@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..clock import as_of_date, check_days, date_window
+from ..session import literal_rows
 from ..sources.tables import read_table
 
 MAX_PAGE_SIZE = 1000
@@ -166,7 +167,7 @@ def dimension_counts(df: DataFrame, dims: list[tuple[str, Column]], period_days:
               for name, key in dims]
     exploded = df.select(F.inline(F.array(*pairs))).withColumn("n", F.lit(1).cast("long"))
     spark = df.sparkSession
-    zero = spark.createDataFrame([("total", None, 0)], "dimension string, key string, n long")
+    zero = literal_rows(spark, [("total", None, 0)], "dimension string, key string, n long")
     counted = (exploded.unionByName(zero).groupBy("dimension", "key")
                .agg(F.sum("n").cast("long").alias("n")))
     return counted.select("dimension", "key", "n", F.lit(period_days).cast("int").alias("period_days"))

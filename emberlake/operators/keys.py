@@ -56,7 +56,10 @@ def not_stored(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def max_id(stored: DataFrame) -> int:
-    """The largest stored id, or 0 for an empty table (one aggregate, one value)."""
+    """The largest stored id, or 0 for an empty table (one aggregate, one value).
+
+    On a plain Parquet table the maximum is read from file footers (aggregate pushdown).
+    """
     value = stored.agg(F.max("id")).first()[0]
     return int(value or 0)
 

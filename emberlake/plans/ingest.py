@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clock import check_days, resolve_ingest_as_of
-from ..session import scratch_path
+from ..session import literal_rows, scratch_path
 from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, read_feed_lines, select_sensors_lines,
                              spread, unique_sensors)
 from ..sources.tables import conform, read_store, table_path
@@ -133,7 +133,7 @@ def report_rows(classified: DataFrame, sensors: list[tuple[int, str]], failed) -
         F.count(F.when(own, 1)).alias("own"),
         F.count_distinct(F.when(winner, F.struct(*KEY))).alias("inserted"))
     failed_ranks = {rank: error for rank, _, error in failed}
-    listed = spark.createDataFrame(
+    listed = literal_rows(spark, 
         [(rank, name, rank not in failed_ranks, failed_ranks.get(rank)) for rank, name in sensors],
         "rank int, sensor string, success boolean, error string")
     zero = F.lit(0).cast("long")
@@ -174,7 +174,7 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
     stored = read_store(spark, store_paths + [append_path], "hotspots", as_of)
     classified = classify(spark, readable, stored, country, days, as_of)
     if classified is None:
-        empty = spark.createDataFrame([], "rank int, rejected boolean, stored_before boolean, "
+        empty = literal_rows(spark, [], "rank int, rejected boolean, stored_before boolean, "
                                           "acq_date date, external_id string, source_file string, "
                                           "line_no bigint, first struct<rank:int,source_file:string,line_no:bigint>")
         staged = empty

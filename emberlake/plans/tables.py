@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clock import resolve_ingest_as_of
-from ..session import scratch_path
+from ..session import literal_rows, scratch_path
 from ..sources.tables import conform, read_store, read_table, table_path
 from ..operators.keys import KEY, dense_ids, feed_batch, first_per_key, max_id, not_stored
 from ..operators.feed_parse import NORMALIZED_COLUMNS
@@ -54,7 +54,7 @@ def hotspots_append(spark: SparkSession, tables_dir: str, append_path: str | Non
                           [c for c in NORMALIZED_COLUMNS if c not in KEY] + ["sensor"])
     stored = read_store(spark, [table_path(tables_dir, "hotspots"), append_path], "hotspots", as_of)
     written = append_new(batch, stored, append_path, as_of)
-    return spark.createDataFrame([(written,)], "written long")
+    return literal_rows(spark, [(written,)], "written long")
 
 
 def hotspots_partitioned_write(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

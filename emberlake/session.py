@@ -12,7 +12,9 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -23,6 +25,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # MIN/MAX/COUNT over whole Parquet tables (such as the largest stored id) from footers.
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
@@ -92,3 +96,21 @@ def ensure_parent(path: str) -> None:
     if "://" in path and not path.startswith("file:"):
         return
     os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
+
+
+def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A small table of literal rows built in the JVM (no Python workers are started).
+
+    ``schema`` is a DDL string such as ``"rank int, sensor string"``; an empty ``rows``
+    gives an empty table of that schema.
+    """
+    fields = T.StructType.fromDDL(schema) if hasattr(T.StructType, "fromDDL") else _parse_ddl(spark, schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
+def _parse_ddl(spark: SparkSession, schema: str) -> T.StructType:
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {part.split(None, 1)[1]}) AS {part.split(None, 1)[0]}"
+                                       for part in schema.split(",")]).schema

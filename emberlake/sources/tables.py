@@ -60,7 +60,8 @@ def read_store(spark: SparkSession, paths: list[str], table: str = "hotspots", a
 
     parts = [conform(spark.read.parquet(p), table, as_of) for p in paths if path_exists(spark, p)]
     if not parts:
-        return spark.createDataFrame([], schemas.schema_of(table))
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                       for f in schemas.schema_of(table)])
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
