@@ -25,8 +25,6 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
-    # MIN/MAX/COUNT over whole Parquet tables (such as the largest stored id) from footers.
-    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 
