@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import resolve_sensor, sensor_rank
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_path
 from .feed_parse import NORMALIZED_ROWS_SQL as _NORMALIZED
 from .feed_parse import normalized_both
 
@@ -61,6 +61,41 @@ def max_id(stored: DataFrame) -> int:
     return int(value or 0)
 
 
+_V1_SOURCES = "spark.sql.sources.useV1SourceList"
+_AGG_PUSHDOWN = "spark.sql.parquet.aggregatePushdown"
+
+
+def footer_max(spark: SparkSession, path: str, column: str = "id"):
+    """Largest value of a Parquet column, read from file footers when they carry statistics.
+
+    Only this aggregate uses the V2 Parquet reader with aggregate pushdown, so a table of
+    any size answers without scanning the column; without statistics it falls back to
+    an ordinary scan.
+    """
+    saved = {key: spark.conf.get(key) for key in (_V1_SOURCES, _AGG_PUSHDOWN)}
+    v1 = [s for s in saved[_V1_SOURCES].split(",") if s.strip().lower() != "parquet"]
+    try:
+        spark.conf.set(_V1_SOURCES, ",".join(v1))
+        spark.conf.set(_AGG_PUSHDOWN, "true")
+        return spark.read.parquet(path).agg(F.max(column)).first()[0]
+    except Exception as exc:  # footers without statistics: scan the column instead
+        if "statistic" not in str(exc).lower() and "min/max" not in str(exc).lower():
+            raise
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    return spark.read.parquet(path).agg(F.max(column)).first()[0]
+
+
+def stored_max_id(spark: SparkSession, paths: list[str], column: str = "id") -> int:
+    """The largest id over a store kept as several Parquet folders, or 0 when empty."""
+    from ..session import path_exists
+
+    values = [footer_max(spark, p, column) for p in paths if path_exists(spark, p)]
+    values = [v for v in values if v is not None]
+    return int(max(values)) if values else 0
+
+
 def dense_ids(df: DataFrame, order: list[str], base: int, id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """Number rows ``base + 1, base + 2, ...`` in ``order`` without a single-task sort.
@@ -115,7 +150,8 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids above every stored id for the new keys, increasing with date and key."""
     stored = read_table(spark, tables_dir, "hotspots")
     keys = not_stored(feed_batch(spark, tables_dir).select(*KEY).distinct(), stored)
-    return dense_ids(keys, KEY, max_id(stored)).select(*KEY, "id")
+    base = stored_max_id(spark, [table_path(tables_dir, "hotspots")])
+    return dense_ids(keys, KEY, base).select(*KEY, "id")
 
 
 def key_columns() -> list[Column]:

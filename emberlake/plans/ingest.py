@@ -35,7 +35,7 @@ from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, read_fee
 from ..sources.tables import conform, read_store, table_path
 from ..functions.fields import resolve_sensor, sensor_family
 from ..operators.feed_parse import normalize, parse_tagged, with_layout
-from ..operators.keys import KEY, dense_ids, max_id
+from ..operators.keys import KEY, dense_ids, stored_max_id
 
 REPORT_FIELDS = ["rank", "sensor", "fetched", "inserted", "duplicates", "rejected", "repeated", "success"]
 
@@ -190,7 +190,7 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
     written = 0
     if write and classified is not None:
         fresh = new_rows(staged)
-        base = max_id(stored)
+        base = stored_max_id(spark, store_paths + [append_path])
         numbered = dense_ids(fresh, KEY, base)
         out = conform(numbered, "hotspots", as_of)
         written = out.count()

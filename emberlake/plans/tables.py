@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..clock import resolve_ingest_as_of
 from ..session import literal_rows, scratch_path
 from ..sources.tables import conform, read_store, read_table, table_path
-from ..operators.keys import KEY, dense_ids, feed_batch, first_per_key, max_id, not_stored
+from ..operators.keys import KEY, dense_ids, feed_batch, first_per_key, max_id, not_stored, stored_max_id
 from ..operators.feed_parse import NORMALIZED_COLUMNS
 
 
@@ -27,14 +27,15 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "append", tie: str =
     laid.write.mode(mode).partitionBy("acq_date").parquet(path)
 
 
-def append_new(batch: DataFrame, stored: DataFrame, append_path: str, as_of) -> int:
+def append_new(batch: DataFrame, stored: DataFrame, append_path: str, as_of, base_id: int | None = None) -> int:
     """Append batch rows whose key is not stored, with dense new ids; returns rows written.
 
     ``batch`` must hold one row per key. The new rows are staged (checkpointed) and
     counted before the write, so the count does not see the rows it wrote.
     """
     fresh = not_stored(batch, stored)
-    numbered = conform(dense_ids(fresh, KEY, max_id(stored)), "hotspots", as_of)
+    base = max_id(stored) if base_id is None else base_id
+    numbered = conform(dense_ids(fresh, KEY, base), "hotspots", as_of)
     written = numbered.count()
     if written:
         write_partitioned(numbered, append_path)
@@ -52,8 +53,9 @@ def hotspots_append(spark: SparkSession, tables_dir: str, append_path: str | Non
     append_path = append_path or scratch_path(spark, "hotspots-appended")
     batch = first_per_key(feed_batch(spark, tables_dir, as_of),
                           [c for c in NORMALIZED_COLUMNS if c not in KEY] + ["sensor"])
-    stored = read_store(spark, [table_path(tables_dir, "hotspots"), append_path], "hotspots", as_of)
-    written = append_new(batch, stored, append_path, as_of)
+    paths = [table_path(tables_dir, "hotspots"), append_path]
+    stored = read_store(spark, paths, "hotspots", as_of)
+    written = append_new(batch, stored, append_path, as_of, stored_max_id(spark, paths))
     return literal_rows(spark, [(written,)], "written long")
 
 
