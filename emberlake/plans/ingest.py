@@ -264,3 +264,68 @@ def ingest_totals(spark: SparkSession, tables_dir: str, country: str = "ARG", da
     result = _run(spark, tables_dir, country, days, as_of, sensors, None, False)
     return totals(result.report.select(*REPORT_FIELDS))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL of the per-sensor report for the default run: ARG, 10 landing dates ending
+# on 2025-08-03, and the given sensor list in order.
+
+def _report_sql(sensors: list[str]) -> str:
+    from ..operators.feed_parse import _SQL_LINES, _sql_date, _sql_key, _sql_reason
+    from ..sources.feeds import _sql_resolved, sql_number
+
+    ranks = " ".join(f"WHEN '{name}' THEN {i}" for i, name in enumerate(sensors, start=1))
+    listed = ", ".join(f"'{name}'" for name in sensors)
+    listed_rows = " UNION ALL ".join(f"SELECT {i} AS rank, '{name}' AS sensor" for i, name in enumerate(sensors, 1))
+    key = _sql_key(sql_number("latitude"), sql_number("longitude"), "acq_date", "acq_time", "satellite")
+    return f"""
+WITH lines AS ({_SQL_LINES}),
+sel AS (
+  SELECT *, CASE {_sql_resolved()} {ranks} END AS rank FROM lines
+  WHERE upper(country) = 'ARG' AND landed_at >= TIMESTAMPTZ '2025-07-25 00:00:00+00'
+    AND landed_at < TIMESTAMPTZ '2025-08-04 00:00:00+00' AND {_sql_resolved()} IN ({listed})),
+typed AS (
+  SELECT rank, source_file, line_no, {_sql_reason()} AS reason, {_sql_date('acq_date')} AS d, {key} AS k FROM sel),
+valid AS (
+  SELECT t.*, EXISTS (SELECT 1 FROM hotspots h WHERE h.acq_date = t.d AND h.external_id = t.k) AS stored
+  FROM typed t WHERE reason IS NULL AND d IS NOT NULL),
+firsts AS (
+  SELECT d, k, min({{'r': rank, 's': source_file, 'l': line_no}}) AS f FROM valid WHERE NOT stored GROUP BY d, k),
+fate AS (SELECT v.*, f.f FROM valid v LEFT JOIN firsts f USING (d, k)),
+counts AS (
+  SELECT s.rank,
+    (SELECT count(*) FROM typed t WHERE t.rank = s.rank AND t.reason IS NULL) AS fetched,
+    (SELECT count(*) FROM typed t WHERE t.rank = s.rank AND t.reason IS NOT NULL) AS rejected,
+    (SELECT count(DISTINCT (d, k)) FROM fate x WHERE x.rank = s.rank AND (x.stored OR x.f.r < x.rank)) AS duplicates,
+    (SELECT count(*) FROM fate x WHERE x.rank = s.rank AND NOT x.stored AND x.f.r = x.rank) AS own,
+    (SELECT count(DISTINCT (d, k)) FROM fate x WHERE x.rank = s.rank AND NOT x.stored AND x.f.r = x.rank
+       AND x.f.s = x.source_file AND x.f.l = x.line_no) AS inserted
+  FROM ({listed_rows}) s)
+SELECT CAST(s.rank AS INTEGER) AS rank, s.sensor, CAST(c.fetched AS BIGINT) AS fetched,
+       CAST(c.inserted AS BIGINT) AS inserted, CAST(c.duplicates AS BIGINT) AS duplicates,
+       CAST(c.rejected AS BIGINT) AS rejected, CAST(c.own - c.inserted AS BIGINT) AS repeated, true AS success
+FROM ({listed_rows}) s JOIN counts c USING (rank)
+"""
+
+
+INGEST_REPORT_SQL = _report_sql(["VIIRS_SNPP_NRT", "VIIRS_NOAA20_NRT", "MODIS_NRT"])
+
+INGEST_ALL_SENSORS_SQL = f"""
+SELECT rank, sensor, 'ARG' AS country, CAST(10 AS INTEGER) AS days, fetched, inserted, duplicates, rejected,
+       repeated, success, CAST(NULL AS VARCHAR) AS error FROM ({INGEST_REPORT_SQL})
+"""
+
+INGEST_ONE_SENSOR_SQL = f"""
+SELECT sensor, 'ARG' AS country, CAST(10 AS INTEGER) AS days, fetched, inserted, duplicates, rejected,
+       repeated, success, CAST(NULL AS VARCHAR) AS error FROM ({_report_sql(["VIIRS_SNPP_NRT"])})
+"""
+
+INGEST_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS INTEGER) AS sensors_run, CAST(count(*) FILTER (WHERE success) AS INTEGER) AS sensors_ok,
+       CAST(sum(fetched) AS BIGINT) AS fetched, CAST(sum(inserted) AS BIGINT) AS inserted,
+       CAST(sum(duplicates) AS BIGINT) AS duplicates, CAST(sum(rejected) AS BIGINT) AS rejected,
+       CAST(sum(repeated) AS BIGINT) AS repeated,
+       list({{'rank': rank, 'sensor': sensor, 'fetched': fetched, 'inserted': inserted, 'duplicates': duplicates,
+              'rejected': rejected, 'repeated': repeated, 'success': success}} ORDER BY rank) AS results
+FROM ({INGEST_REPORT_SQL})
+"""
