@@ -70,3 +70,12 @@ def hotspots_partitioned_write(spark: SparkSession, tables_dir: str, out_path: s
 # ---------------------------------------------------------------- reference SQL
 
 ROWS_PER_DATE_SQL = "SELECT acq_date, CAST(count(*) AS BIGINT) AS n FROM hotspots GROUP BY acq_date"
+
+
+def _written_sql() -> str:
+    from ..operators.keys import NEW_KEY_IDS_SQL
+
+    return f"SELECT CAST(count(*) AS BIGINT) AS written FROM ({NEW_KEY_IDS_SQL})"
+
+
+NEW_KEYS_WRITTEN_SQL = _written_sql()
