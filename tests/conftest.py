@@ -27,12 +27,11 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    ckpt = tempfile.mkdtemp(prefix="emberlake-test-ckpt-")
     session = build_session(master="local[4]", app_name="emberlake-tests", shuffle_partitions=4,
-                            extra={"spark.checkpoint.dir": ckpt, "spark.driver.memory": "4g"})
+                            extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(ckpt)
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="emberlake-test-ckpt-"))
     yield session
 
 
