@@ -9,7 +9,6 @@ filters (and as partition filters on a table partitioned by ``acq_date``). Pages
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -293,10 +292,6 @@ def hotspots_summary(spark: SparkSession, tables_dir: str, days: int = 7, as_of=
     return summarize(_hotspots(spark, tables_dir, as_of), days, as_of)
 
 
-def pages_for(total: int, page_size: int) -> int:
-    return math.ceil(total / page_size)
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL stating what each job returns with its default parameters (clock
 # 2025-07-30T12:00:00Z), over views named after the stored tables. Used by tests.

@@ -12,7 +12,7 @@ a million times costs no more shuffle than one seen once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import resolve_sensor, sensor_rank
@@ -154,10 +154,6 @@ def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dense_ids(keys, KEY, base).select(*KEY, "id")
 
 
-def key_columns() -> list[Column]:
-    return [F.col(c) for c in KEY]
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB SQL over the normalized feed rows (see feed_parse) and the stored table.
 

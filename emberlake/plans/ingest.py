@@ -39,9 +39,6 @@ from ..operators.keys import KEY, dense_ids, stored_max_id
 
 REPORT_FIELDS = ["rank", "sensor", "fetched", "inserted", "duplicates", "rejected", "repeated", "success"]
 
-REPORT_SCHEMA = ("rank int, sensor string, fetched bigint, inserted bigint, duplicates bigint, "
-                 "rejected bigint, repeated bigint, success boolean, error string")
-
 
 @dataclass
 class FeedSources:
