@@ -45,6 +45,17 @@ def stored_keys(stored: DataFrame) -> DataFrame:
     return stored.select(*KEY).filter(F.col("external_id").isNotNull())
 
 
+def on_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows on the batch's acquisition dates only.
+
+    The distinct dates of a batch are few (one per day it covers), so they are listed and
+    applied as a plain filter: on a store partitioned by ``acq_date`` only those folders
+    are read, whatever join strategy follows.
+    """
+    dates = [r[0] for r in batch.select("acq_date").filter(F.col("acq_date").isNotNull()).distinct().collect()]
+    return stored.filter(F.col("acq_date").isin(dates)) if dates else stored.limit(0)
+
+
 def existing(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct batch keys that are already stored."""
     return batch.select(*KEY).distinct().join(stored_keys(stored), KEY, "left_semi")

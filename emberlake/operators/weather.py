@@ -196,12 +196,11 @@ def daily_noon_weather(weather: DataFrame) -> DataFrame:
     """One row per observation point and UTC day: the reading nearest local solar noon
     (UTC hour ~ 12 - lon/15) and the day's precipitation total. Repeated readings of a
     point and time count once."""
-    # Partitioned once by observation point: the three groupings below (point and time,
-    # point and day, point) all reuse it, so the job shuffles once.
+    # Both groupings combine map-side, so repeated readings of a busy point are reduced
+    # before they shuffle.
     obs = (weather.select(F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat"),
                           "observation_time", "id", "temperature_2m", "relative_humidity_2m",
                           "wind_speed_10m", "precipitation")
-           .repartition("lon", "lat")
            .groupBy("lon", "lat", "observation_time")
            .agg(F.min_by(F.struct("temperature_2m", "relative_humidity_2m", "wind_speed_10m",
                                   "precipitation"), F.col("id")).alias("o")))

@@ -35,7 +35,7 @@ from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, read_fee
 from ..sources.tables import conform, read_store, table_path
 from ..functions.fields import resolve_sensor, sensor_family
 from ..operators.feed_parse import normalize, parse_tagged, with_layout
-from ..operators.keys import KEY, dense_ids, stored_max_id
+from ..operators.keys import KEY, dense_ids, on_dates, stored_max_id
 
 REPORT_FIELDS = ["rank", "sensor", "fetched", "inserted", "duplicates", "rejected", "repeated", "success"]
 
@@ -106,7 +106,7 @@ def classify(spark: SparkSession, readable, stored: DataFrame, country: str, day
     rows = normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull()) \
         .checkpoint(eager=True)
     valid = rows.filter(~F.col("rejected") & F.col("acq_date").isNotNull())
-    hits = (stored.select(*KEY).join(valid.select(*KEY), KEY, "left_semi").distinct()
+    hits = (on_dates(stored, valid).select(*KEY).join(valid.select(*KEY), KEY, "left_semi").distinct()
             .withColumn("stored_before", F.lit(True)))
     candidates = valid.join(hits, KEY, "left_anti")
     firsts = candidates.groupBy(*KEY).agg(
