@@ -139,7 +139,8 @@ def test_fire_events_match_brute_force(spark):
     points = [(i, rng.uniform(-64.3, -64.0), rng.uniform(-31.3, -31.0), base + dt.timedelta(days=rng.randint(0, 6)))
               for i in range(300)]
     df = spark.createDataFrame(points, "hotspot_id long, lon double, lat double, day date").withColumn(
-        "acquired_at", F.col("day").cast("timestamp")).withColumn("frp", F.lit(1.0))
+        "acquired_at", F.col("day").cast("timestamp")).withColumn("frp", F.lit(1.0)).withColumn(
+        "status", F.lit("active"))
     clustered = events.cluster(df, 0.05, 1).groupBy("label").agg(F.sort_array(F.collect_list("hotspot_id")).alias("ids"))
     got = sorted(sorted(r.ids) for r in clustered.collect())
     assert got == _brute_components(points, 0.05, 1)
