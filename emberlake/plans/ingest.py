@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 
 from ..clock import check_days, resolve_ingest_as_of
 from ..session import literal_rows, scratch_path
-from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, read_feed_lines, select_sensors_lines,
-                             spread, unique_sensors)
+from .. import schemas
+from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, glob_matches, read_feed_csv, read_feed_lines,
+                             select_sensors_lines, sensor_csv_glob, spread, unique_sensors)
 from ..sources.tables import conform, read_store, table_path
 from ..functions.fields import resolve_sensor, sensor_family
 from ..operators.feed_parse import normalize, parse_tagged, with_layout
@@ -42,29 +43,57 @@ REPORT_FIELDS = ["rank", "sensor", "fetched", "inserted", "duplicates", "rejecte
 
 @dataclass
 class FeedSources:
-    """Where each layout's landed lines are read from (line tables)."""
+    """Where landed lines are read from: one line table per layout, or a folder of
+    landed CSV files laid out ``<SENSOR>/<COUNTRY>/<file>.csv`` (``csv_root``)."""
 
-    viirs: str
-    modis: str
+    viirs: str | None = None
+    modis: str | None = None
+    csv_root: str | None = None
 
     @classmethod
     def in_folder(cls, tables_dir: str) -> "FeedSources":
         return cls(table_path(tables_dir, FEED_TABLES["VIIRS"]), table_path(tables_dir, FEED_TABLES["MODIS"]))
 
+    @classmethod
+    def landed_csv(cls, root: str) -> "FeedSources":
+        return cls(csv_root=root)
+
     def path(self, layout: str) -> str:
         return self.viirs if layout == "VIIRS" else self.modis
 
 
+def _read_sensor(spark: SparkSession, sources: FeedSources, name: str, layout: str) -> DataFrame:
+    """One sensor's landed lines. For CSV, a sensor with no folder has no lines, and the
+    first file's header is checked here (every other header is checked as it is read)."""
+    if sources.csv_root is None:
+        return read_feed_lines(spark, sources.path(layout), layout)
+    pattern = sensor_csv_glob(sources.csv_root, name)
+    if not glob_matches(spark, pattern):
+        return literal_rows(spark, [], ", ".join(
+            [f"{n} {t.simpleString()}" for n, t in schemas.FEED_META] + [f"{f} string" for f in schemas.LAYOUTS[layout]]))
+    lines = read_feed_csv(spark, pattern, layout)
+    lines.limit(1).collect()
+    return lines
+
+
 def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple[int, str]]):
-    """Split listed sensors into readable ones (with their line tables) and failures."""
+    """Split listed sensors into readable ones (with their lines) and failures.
+
+    Each source is checked on its own, so one unreadable source fails only its sensor.
+    """
     readable, failed = [], []
     for rank, name in sensors:
         layout = sensor_family(name)
         try:
-            lines = read_feed_lines(spark, sources.path(layout), layout)
+            lines = _read_sensor(spark, sources, name, layout)
         except (FeedLayoutError, OSError, ValueError, RuntimeError) as exc:
             failed.append((rank, name, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
             continue
+        except Exception as exc:  # Spark analysis or read errors of this source only
+            if type(exc).__module__.startswith(("pyspark", "py4j")):
+                failed.append((rank, name, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
+                continue
+            raise
         readable.append((rank, name, layout, lines))
     return readable, failed
 
@@ -76,7 +105,8 @@ def as_raw_with(lines: DataFrame, extra: list[str]) -> DataFrame:
                           for c in RAW_COLUMNS], *extra)
 
 
-def classify(spark: SparkSession, readable, stored: DataFrame, country: str, days: int, as_of) -> DataFrame:
+def classify(spark: SparkSession, readable, stored: DataFrame, country: str, days: int, as_of,
+             sources_are_tables: bool = True) -> DataFrame:
     """Every read line of the run with its fate.
 
     Columns: rank, sensor, the stored-detection columns, ``source_file``, ``line_no``,
@@ -93,7 +123,13 @@ def classify(spark: SparkSession, readable, stored: DataFrame, country: str, day
         rank = F.lit(None).cast("int")
         for r, name, _ in mine:
             rank = F.when(resolved == F.lit(name), F.lit(r)).otherwise(rank)
-        chosen = select_sensors_lines(mine[0][2], [name for _, name, _ in mine], days, as_of, country)
+        if sources_are_tables:
+            source = mine[0][2]
+        else:
+            source = mine[0][2]
+            for _, _, more in mine[1:]:
+                source = source.unionByName(more)
+        chosen = select_sensors_lines(source, [name for _, name, _ in mine], days, as_of, country)
         chosen = chosen.withColumn("rank", rank.cast("int")).withColumn("sensor", resolved)
         parts.append(with_layout(as_raw_with(chosen, ["rank"]), layout))
     if not parts:
@@ -169,7 +205,7 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
     listed = unique_sensors(sensors)
     readable, failed = check_sources(spark, sources, listed)
     stored = read_store(spark, store_paths + [append_path], "hotspots", as_of)
-    classified = classify(spark, readable, stored, country, days, as_of)
+    classified = classify(spark, readable, stored, country, days, as_of, sources.csv_root is None)
     if classified is None:
         empty = literal_rows(spark, [], "rank int, rejected boolean, stored_before boolean, "
                                           "acq_date date, external_id string, source_file string, "

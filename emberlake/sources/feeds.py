@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..clock import as_of_date, clamp_days
-from ..functions.fields import (DEFAULT_SENSORS, canonical_sensor, read_number, resolve_sensor,
+from ..functions.fields import (DEFAULT_SENSORS, SENSOR_ALIASES, canonical_sensor, read_number, resolve_sensor,
                                 sensor_family)
 from .tables import table_path
 
@@ -104,6 +104,23 @@ def read_feed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
         *cols)
 
 
+def sensor_csv_glob(root: str, sensor: str) -> str:
+    """Glob of one sensor's landed CSV files: its folder in any letter case, aliases too."""
+    canon = canonical_sensor(sensor)
+    names = [canon] + [alias for alias, target in SENSOR_ALIASES.items() if target == canon]
+    spelled = ["".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in n) for n in names]
+    return f"{root.rstrip('/')}/{{{','.join(spelled)}}}/*/*.csv"
+
+
+def glob_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file-system glob matches at least one path."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jpath)
+    return found is not None and len(found) > 0
+
+
 def feed_table(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
     return read_feed_lines(spark, table_path(tables_dir, FEED_TABLES[layout]), layout)
 

@@ -122,3 +122,42 @@ def test_geojson_collection_parses_and_is_newest_first(spark, small_dir):
                                                      "frp", "confidence", "status"}
     empty = layers.geojson_collection(spark, small_dir, start_date="1990-01-01", end_date="1990-01-02").first()
     assert json.loads(empty.collection)["features"] == [] and empty.total == 0
+
+
+def test_ingest_from_landed_csv_files(spark, tmp_path):
+    header = ("latitude,longitude,bright_ti4,scan,track,acq_date,acq_time,satellite,instrument,"
+              "confidence,version,bright_ti5,frp,daynight")
+
+    def land(folder, name, lines):
+        os.makedirs(folder, exist_ok=True)
+        (folder / name).write_text("\n".join(lines) + "\n")
+
+    # Made-up landed feed files for the test.
+    root = tmp_path / "landing"
+    land(root / "VIIRS_SNPP_NRT" / "ARG", "p00_20250802T0600.csv", [
+        header,
+        "-31.40000,-64.20000,330.1,0.4,0.4,2025-08-01,0342,N,VIIRS,n,2.0NRT,290.1,5.5,N",
+        "-31.40000,-64.20000,330.1,0.4,0.4,2025-08-01,0342,N,VIIRS,n,2.0NRT,290.1,5.5,N",
+        "abc,-64.3,330.1,0.4,0.4,2025-08-01,0343,N,VIIRS,n,2.0NRT,290.1,5.5,N",
+        "-31.6,-64.4,330.1,0.4,0.4,2025-02-30,0344,N,VIIRS,n,2.0NRT,290.1,5.5,N"])
+    land(root / "viirs_noaa20_nrt" / "arg", "p00_20250802T0900.csv", [
+        header,
+        "-31.40000,-64.20000,330.1,0.4,0.4,2025-08-01,0342,N,VIIRS,n,2.0NRT,290.1,5.5,N",
+        "-32.00000,-65.00000,331.0,0.4,0.4,2025-08-01,0400,N20,VIIRS,h,2.0NRT,291.0,7.5,N"])
+    land(root / "MODIS_NRT" / "ARG", "p00_20250802T0600.csv", ["lat,lon", "1,2"])
+    store = str(tmp_path / "store.parquet")
+    spark.range(1).selectExpr("CAST(5 AS BIGINT) AS id", "CAST(NULL AS DATE) AS acq_date",
+                              "CAST(NULL AS STRING) AS external_id").write.parquet(store)
+    append = str(tmp_path / "appended")
+    result = ingest.ingest(spark, ingest.FeedSources.landed_csv(str(root)), [store], append, country="ARG",
+                           days=3, as_of="2025-08-02T12:00:00Z",
+                           sensors=["VIIRS_SNPP_NRT", "VIIRS_NOAA20_NRT", "MODIS_NRT"])
+    rows = {r.sensor: r for r in result.report.collect()}
+    snpp, noaa20, modis = rows["VIIRS_SNPP_NRT"], rows["VIIRS_NOAA20_NRT"], rows["MODIS_NRT"]
+    assert (snpp.fetched, snpp.rejected, snpp.inserted, snpp.repeated, snpp.duplicates) == (3, 1, 1, 1, 0)
+    assert (noaa20.fetched, noaa20.inserted, noaa20.duplicates, noaa20.repeated) == (2, 1, 1, 0)
+    assert not modis.success and modis.error
+    stored = spark.read.parquet(append).orderBy("id").collect()
+    assert [r.id for r in stored] == [6, 7]
+    assert [r.external_id for r in stored] == ["-31.40000_-64.20000_2025-08-01_0342_N",
+                                               "-32.00000_-65.00000_2025-08-01_0400_N20"]
