@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..clock import as_of_date, clamp_days
-from ..functions.fields import (DEFAULT_SENSORS, SENSOR_ALIASES, canonical_sensor, read_number, resolve_sensor,
-                                sensor_family)
+from ..functions.fields import (DEFAULT_SENSORS, SENSOR_ALIASES, SENSORS as SENSOR_ORDER, canonical_sensor,
+                                read_number, resolve_sensor, sensor_family)
 from .tables import table_path
 
 FEED_TABLES = {"VIIRS": "viirs_feed", "MODIS": "modis_feed"}
@@ -77,16 +77,25 @@ def read_feed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
     and country come from the folder names, the landing time from the file name's
     ``yyyyMMddTHHmm`` stamp, and ``line_no`` is left NULL (CSV scans carry no row index).
     """
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+    return csv_lines(_csv_reader(spark.read, layout).csv(path), layout)
+
+
+def _csv_reader(reader, layout: str):
+    """A batch or stream reader set up for one layout's CSV files."""
     fields = schemas.LAYOUTS[layout]
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
                           + [T.StructField("_corrupt_record", T.StringType())])
-    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("enforceSchema", False)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-           .option("nullValue", "\u0000").option("emptyValue", "")
-           .csv(path)
-           .withColumn("_path", F.col("_metadata.file_path")))
+    return (reader.schema(schema)
+            .option("header", True).option("enforceSchema", False)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
+            .option("nullValue", "\u0000").option("emptyValue", ""))
+
+
+def csv_lines(raw: DataFrame, layout: str) -> DataFrame:
+    """Rows of a CSV scan (batch or stream) in the line-table shape."""
+    fields = schemas.LAYOUTS[layout]
+    raw = raw.withColumn("_path", F.col("_metadata.file_path"))
     carried = F.when(F.col("_corrupt_record").isNull(), F.lit(len(fields))).otherwise(
         F.size(F.split(F.col("_corrupt_record"), ",")))
     cols = [F.when(F.col(f).isNull() & (F.lit(i) < carried), F.lit("")).otherwise(F.col(f)).alias(f)
@@ -104,14 +113,34 @@ def read_feed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
         *cols)
 
 
-def sensor_csv_glob(root: str, sensor: str) -> str:
-    """Glob of one sensor's landed CSV files: its folder in any letter case, aliases too."""
-    canon = canonical_sensor(sensor)
-    names = [canon] + [alias for alias, target in SENSOR_ALIASES.items() if target == canon]
+def sensor_csv_glob(root: str, sensor: str | list[str]) -> str:
+    """Glob of sensors' landed CSV files: their folders in any letter case, aliases too."""
+    names = []
+    for one in [sensor] if isinstance(sensor, str) else sensor:
+        canon = canonical_sensor(one)
+        names += [canon] + [alias for alias, target in SENSOR_ALIASES.items() if target == canon]
     spelled = ["".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in n) for n in names]
     return f"{root.rstrip('/')}/{{{','.join(spelled)}}}/*/*.csv"
 
 
+def csv_landing_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of landed CSV lines of both layouts, with a ``layout`` column.
+
+    Files are found under ``<root>/<SENSOR>/<COUNTRY>/``; each layout's sensor folders
+    are read with that layout's fixed all-text schema and header check.
+    """
+    spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
+    parts = []
+    for layout in ("VIIRS", "MODIS"):
+        sensors = [s for s in SENSOR_ORDER if sensor_family(s) == layout]
+        reader = _csv_reader(spark.readStream, layout)
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+        lines = csv_lines(reader.csv(sensor_csv_glob(root, sensors)), layout)
+        parts.append(as_raw(lines).withColumn("layout", F.lit(layout)))
+    return parts[0].unionByName(parts[1])
+
+
 def glob_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether a file-system glob matches at least one path."""
     jvm = spark.sparkContext._jvm
