@@ -241,8 +241,10 @@ def square(lon_col, lat_col, half: float):
 
 def weather_for_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each detection with its latest linked observation at or before acquisition."""
+    # Repeated detection rows give identical pairs, which the grouped max absorbs, so the
+    # detections are not de-duplicated (a full shuffle) first.
     hs = (read_table(spark, tables_dir, "hotspots").filter(F.col("acquired_at").isNotNull())
-          .select(F.col("id").alias("hotspot_id"), "acquired_at").distinct())
+          .select(F.col("id").alias("hotspot_id"), "acquired_at"))
     wx = read_table(spark, tables_dir, "weather_data").filter(F.col("hotspot_id").isNotNull())
     pairs = wx.join(hs, "hotspot_id").filter(F.col("observation_time") <= F.col("acquired_at"))
     best = pairs.groupBy("hotspot_id").agg(F.max(F.struct(
