@@ -48,6 +48,16 @@ def build_session(master: str | None = None, app_name: str = "emberlake",
     return spark
 
 
+def ensure_utc(spark: SparkSession) -> None:
+    """Evaluate dates and times in UTC: days, hours and weeks of instants are UTC ones.
+
+    Every reader calls this, so a job gives the same result whatever time zone the
+    session was created with.
+    """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

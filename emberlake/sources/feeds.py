@@ -26,6 +26,7 @@ from .. import schemas
 from ..clock import as_of_date, clamp_days
 from ..functions.fields import (DEFAULT_SENSORS, SENSOR_ALIASES, SENSORS as SENSOR_ORDER, canonical_sensor,
                                 read_number, resolve_sensor, sensor_family)
+from ..session import ensure_utc
 from .tables import table_path
 
 FEED_TABLES = {"VIIRS": "viirs_feed", "MODIS": "modis_feed"}
@@ -64,6 +65,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def read_feed_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a feed line table with the layout's explicit schema, checking its columns."""
+    ensure_utc(spark)
     check_layout(spark.read.parquet(path).columns, layout)
     return spark.read.schema(schemas.feed_line_schema(layout)).parquet(path)
 
@@ -77,6 +79,7 @@ def read_feed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
     and country come from the folder names, the landing time from the file name's
     ``yyyyMMddTHHmm`` stamp, and ``line_no`` is left NULL (CSV scans carry no row index).
     """
+    ensure_utc(spark)
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     return csv_lines(_csv_reader(spark.read, layout).csv(path), layout)
 
@@ -129,6 +132,7 @@ def csv_landing_stream(spark: SparkSession, root: str, files_per_trigger: int |
     Files are found under ``<root>/<SENSOR>/<COUNTRY>/``; each layout's sensor folders
     are read with that layout's fixed all-text schema and header check.
     """
+    ensure_utc(spark)
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
     parts = []
     for layout in ("VIIRS", "MODIS"):

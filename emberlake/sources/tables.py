@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..clock import resolve_as_of
+from ..session import ensure_utc
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -44,6 +45,7 @@ def conform(df: DataFrame, table: str, as_of=None) -> DataFrame:
 
 def read_table(spark: SparkSession, tables_dir: str, table: str, as_of=None) -> DataFrame:
     """Read ``<tables_dir>/<table>.parquet`` conformed to the table's schema."""
+    ensure_utc(spark)
     df = spark.read.parquet(table_path(tables_dir, table))
     if table in schemas.TABLE_COLUMNS:
         return conform(df, table, as_of)
@@ -58,6 +60,7 @@ def read_store(spark: SparkSession, paths: list[str], table: str = "hotspots", a
     """
     from ..session import path_exists
 
+    ensure_utc(spark)
     parts = [conform(spark.read.parquet(p), table, as_of) for p in paths if path_exists(spark, p)]
     if not parts:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)

@@ -66,8 +66,8 @@ def _norm(value):
             return "inf" if value > 0 else "-inf"
         return float(f"{value:.9g}")
     if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        # Spark hands back naive local times; DuckDB hands back aware instants.
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
