@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..clock import resolve_as_of
+from ..session import scratch_path
 from ..functions import fields as fx
 from ..sources.feeds import as_raw, feed_table, spread
 from ..sources.feeds import sql_number as _sql_num
@@ -179,9 +180,16 @@ def feed_parse_modis(spark: SparkSession, tables_dir: str) -> DataFrame:
         "confidence", "confidence_pct", "version", "daynight", "type")
 
 
-def feed_reject_malformed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines of both feeds that cannot become a detection, with the reason."""
-    return rejected(parse_both(spark, tables_dir))
+def feed_reject_malformed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Lines of both feeds that cannot become a detection, with the reason.
+
+    They are written to ``quarantine_path`` (partitioned by reason), apart from the kept
+    lines, and returned as read back.
+    """
+    quarantine_path = quarantine_path or scratch_path(spark, "feed-rejects")
+    rejected(parse_both(spark, tables_dir)).write.mode("errorifexists").partitionBy("reason").parquet(
+        quarantine_path)
+    return spark.read.parquet(quarantine_path).select("source_file", "line_no", "sensor", "reason")
 
 
 def feed_drop_invalid_date(spark: SparkSession, tables_dir: str) -> DataFrame:
