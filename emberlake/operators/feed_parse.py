@@ -187,9 +187,9 @@ def feed_reject_malformed(spark: SparkSession, tables_dir: str, quarantine_path:
     lines, and returned as read back.
     """
     quarantine_path = quarantine_path or scratch_path(spark, "feed-rejects")
-    rejected(parse_both(spark, tables_dir)).write.mode("errorifexists").partitionBy("reason").parquet(
-        quarantine_path)
-    return spark.read.parquet(quarantine_path).select("source_file", "line_no", "sensor", "reason")
+    rows = rejected(parse_both(spark, tables_dir))
+    rows.write.mode("errorifexists").partitionBy("reason").parquet(quarantine_path)
+    return spark.read.schema(rows.schema).parquet(quarantine_path).select("source_file", "line_no", "sensor", "reason")
 
 
 def feed_drop_invalid_date(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -111,7 +111,7 @@ def quality_audit(spark: SparkSession, tables_dir: str, out_path: str | None = N
     audit = _union([constraint_violations(spark, tables_dir), orphan_references(spark, tables_dir),
                     duplicate_keys(spark, tables_dir)])
     audit.write.mode("errorifexists").partitionBy("table_name").parquet(out_path)
-    return spark.read.parquet(out_path).select(*VIOLATION_COLUMNS)
+    return spark.read.schema(audit.schema).parquet(out_path).select(*VIOLATION_COLUMNS)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -132,8 +132,9 @@ def stamp_updated_at(spark: SparkSession, tables_dir: str, as_of=None, out_path:
     out_path = out_path or scratch_path(spark, "users")
     users = read_table(spark, tables_dir, "users", as_of)
     requests = spark.read.parquet(table_path(tables_dir, "user_requests"))
-    stamp_profiles(users, requests, as_of).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).select("id", *PROFILE_FIELDS, "updated_at")
+    stamped = stamp_profiles(users, requests, as_of)
+    stamped.write.mode("errorifexists").parquet(out_path)
+    return spark.read.schema(stamped.schema).parquet(out_path).select("id", *PROFILE_FIELDS, "updated_at")
 
 
 # ---------------------------------------------------------------- new users

@@ -282,7 +282,7 @@ def risk_zone_levels(spark: SparkSession, tables_dir: str, as_of=None, half_cell
         F.lit("fwi-weekly-max").alias("model_version"), F.lit(clock).cast("timestamp").alias("created_at"))
     out_path = out_path or scratch_path(spark, "risk-zones")
     zones.write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path).select(*schemas.column_names("risk_zones"))
+    return spark.read.schema(zones.schema).parquet(out_path).select(*schemas.column_names("risk_zones"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -62,8 +62,9 @@ def hotspots_append(spark: SparkSession, tables_dir: str, append_path: str | Non
 def hotspots_partitioned_write(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Rewrite the stored detections partitioned by date; per-date counts read back."""
     out_path = out_path or scratch_path(spark, "hotspots-by-date")
-    write_partitioned(read_table(spark, tables_dir, "hotspots"), out_path, mode="errorifexists")
-    back = spark.read.parquet(out_path)
+    stored = read_table(spark, tables_dir, "hotspots")
+    write_partitioned(stored, out_path, mode="errorifexists")
+    back = spark.read.schema(stored.schema).parquet(out_path)
     return back.groupBy("acq_date").agg(F.count(F.lit(1)).cast("long").alias("n"))
 
 
