@@ -64,13 +64,16 @@ def acquisition_date(c) -> Column:
     return F.when(shaped & (F.year(parsed) >= 1), parsed)
 
 
-def acquisition_time(c) -> Column:
+def acquisition_time(c, pad_short_times: bool = False) -> Column:
     """``HHMM`` text to ``HH:mm:00``, reading only the first four characters.
 
     Text shorter than four characters is NULL (no padding first), as are hours over 23
-    and minutes over 59.
+    and minutes over 59. With ``pad_short_times`` a one- to three-digit time is first
+    left-padded with zeros, so ``342`` reads as 03:42.
     """
     text = _col(c)
+    if pad_short_times:
+        text = F.when(text.rlike(r"^[0-9]{1,3}$"), F.lpad(text, 4, "0")).otherwise(text)
     hh = F.substring(text, 1, 2)
     mm = F.substring(text, 3, 2)
     shaped = (F.length(text) >= 4) & hh.rlike(r"^[0-9]{2}$") & mm.rlike(r"^[0-9]{2}$")

@@ -116,14 +116,15 @@ def parse_both(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_tagged(spread(tagged[0].unionByName(tagged[1])))
 
 
-def normalize(parsed: DataFrame, as_of=None) -> DataFrame:
+def normalize(parsed: DataFrame, as_of=None, pad_short_times: bool = False) -> DataFrame:
     """Stored-detection columns from parsed rows; landing metadata and extras are kept.
 
-    The key is built from the raw date, time and satellite texts before they are typed.
+    The key is built from the raw date, time and satellite texts before they are typed
+    (so padding a short time changes the time, not the key).
     """
     clock = resolve_as_of(as_of)
     acq_date = fx.acquisition_date("acq_date")
-    acq_time = fx.acquisition_time("acq_time")
+    acq_time = fx.acquisition_time("acq_time", pad_short_times)
     carried = [c for c in parsed.columns if c not in PARSED_COLUMNS]
     with_parts = parsed.select(
         *carried, *[c for c in PARSED_COLUMNS],

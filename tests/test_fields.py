@@ -41,6 +41,12 @@ def test_acquisition_time(spark):
     assert got == ["03:42:00", "00:00:00", "03:42:00", None, None, None, None, None, "23:59:00", None]
 
 
+def test_short_times_can_be_padded(spark):
+    df = spark.createDataFrame([("342",), ("7",), ("0342",), ("",), (None,), ("34a",)], "v string")
+    got = [r[0] for r in df.select(fx.acquisition_time(F.col("v"), pad_short_times=True)).collect()]
+    assert got == ["03:42:00", "00:07:00", "03:42:00", None, None, None]
+
+
 def test_detection_key_rounding(spark):
     # Values whose 5-decimal rounding depends on the exact binary value.
     values = [-31.4, -64.2, -0.000005, 0.000005, 0.015625, 12.345675, -0.0, 1e10, float("nan")]
