@@ -222,13 +222,12 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
         rejects = quarantine_path
     written = 0
     if write and classified is not None:
+        written = int(report.agg(F.sum("inserted")).first()[0] or 0)
+    if written:
         fresh = new_rows(staged)
         base = stored_max_id(spark, store_paths + [append_path])
-        numbered = dense_ids(fresh, KEY, base)
-        out = conform(numbered, "hotspots", as_of)
-        written = out.count()
-        if written:
-            out.write.mode("append").partitionBy("acq_date").parquet(append_path)
+        out = conform(dense_ids(fresh, KEY, base), "hotspots", as_of)
+        out.write.mode("append").partitionBy("acq_date").parquet(append_path)
     return IngestResult(report, written, append_path, rejects)
 
 
