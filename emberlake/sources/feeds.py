@@ -258,10 +258,23 @@ def unique_sensors(sensors: list[str] | None) -> list[tuple[int, str]]:
 
 def union_sensors(spark: SparkSession, tables_dir: str, country: str, days: int, as_of,
                   sensors: list[str] | None = None) -> DataFrame:
-    """Raw lines of each listed sensor tagged with its resolved name and list rank."""
-    parts = [as_raw(sensor_lines(spark, tables_dir, name, days, as_of, country))
-             .withColumn("sensor", F.lit(name)).withColumn("rank", F.lit(rank).cast("int"))
-             for rank, name in unique_sensors(sensors)]
+    """Raw lines of each listed sensor tagged with its resolved name and list rank.
+
+    Each feed table is scanned once for all its listed sensors.
+    """
+    listed = unique_sensors(sensors)
+    parts = []
+    for layout in ("VIIRS", "MODIS"):
+        mine = [(rank, name) for rank, name in listed if sensor_family(name) == layout]
+        if not mine:
+            continue
+        resolved = resolve_sensor(F.col("sensor"))
+        rank = F.lit(None).cast("int")
+        for r, name in mine:
+            rank = F.when(resolved == F.lit(name), F.lit(r)).otherwise(rank)
+        lines = select_sensors_lines(feed_table(spark, tables_dir, layout), [n for _, n in mine], days, as_of,
+                                     country)
+        parts.append(as_raw(lines).withColumn("rank", rank.cast("int")).withColumn("sensor", resolved))
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
