@@ -99,12 +99,24 @@ def check_page(page: int, page_size: int) -> None:
         raise ValueError(f"page_size must be in 1..{MAX_PAGE_SIZE}")
 
 
-def slice_ordered(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataFrame:
+# Beyond this many leading rows a page is cut from a distributed sort instead of a top-k.
+DEEP_SLICE_ROWS = 100_000
+
+
+def slice_ordered(df: DataFrame, order: list[Column], skip: int, limit: int,
+                  deep_rows: int = DEEP_SLICE_ROWS) -> DataFrame:
     """Rows ``skip+1 .. skip+limit`` in ``order`` with their 1-based overall position.
 
-    A global top-k keeps at most ``skip + limit`` rows per partition; the position is
-    numbered over the kept rows only.
+    Near the top, a global top-k keeps at most ``skip + limit`` rows per partition and
+    the position is numbered over the kept rows only. Deep slices would make every task
+    hold ``skip + limit`` rows, so they are cut from a range-partitioned sort numbered
+    with per-partition offsets instead (no task holds more than its own partition).
     """
+    if skip + limit > deep_rows:
+        from .keys import dense_ids
+
+        numbered = dense_ids(df, order, 0, id_col="position")
+        return numbered.filter(F.col("position").between(skip + 1, skip + limit))
     kept = df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
     numbered = kept.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long")
                                + F.lit(skip))

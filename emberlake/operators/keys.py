@@ -107,7 +107,7 @@ def stored_max_id(spark: SparkSession, paths: list[str], column: str = "id") ->
     return int(max(values)) if values else 0
 
 
-def dense_ids(df: DataFrame, order: list[str], base: int, id_col: str = "id",
+def dense_ids(df: DataFrame, order: list, base: int, id_col: str = "id",
               partitions: int | None = None) -> DataFrame:
     """Number rows ``base + 1, base + 2, ...`` in ``order`` without a single-task sort.
 
@@ -119,7 +119,7 @@ def dense_ids(df: DataFrame, order: list[str], base: int, id_col: str = "id",
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) for c in order]
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
     staged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_mono", F.monotonically_increasing_id())

@@ -66,6 +66,16 @@ def test_pages_are_disjoint_and_cover(spark, small_dir):
     assert sorted(seen) == list(range(1, total + 1))
 
 
+def test_deep_slices_match_top_k(spark, small_dir):
+    hs = det.public(det.read_table(spark, small_dir, "hotspots"), "hotspots")
+    for skip, limit in ((0, 25), (40, 30), (600, 100)):
+        top = det.slice_ordered(hs, det.newest_first(), skip, limit).collect()
+        deep = det.slice_ordered(hs, det.newest_first(), skip, limit, deep_rows=0).collect()
+        key = lambda r: r.position
+        assert [tuple(r) for r in sorted(top, key=key)] == [
+            tuple(r[c] for c in top[0].__fields__) for r in sorted(deep, key=key)] if top else not deep
+
+
 def test_box_edges_and_errors(spark, small_dir):
     with pytest.raises(ValueError):
         det.hotspots_bbox(spark, small_dir, min_lat=1, max_lat=0, min_lon=0, max_lon=1)
