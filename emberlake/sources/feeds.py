@@ -18,7 +18,7 @@ import datetime as dt
 import itertools
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,11 +77,31 @@ def read_feed_csv(spark: SparkSession, path: str, layout: str) -> DataFrame:
     blank field reads as '' and a field missing from a cut-off line as NULL: lines the
     parser marks as short are split again to see how many fields they carried. Sensor
     and country come from the folder names, the landing time from the file name's
-    ``yyyyMMddTHHmm`` stamp, and ``line_no`` is left NULL (CSV scans carry no row index).
+    ``yyyyMMddTHHmm`` stamp, and ``line_no`` is the 1-based data line (``number_lines``).
     """
     ensure_utc(spark)
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
-    return csv_lines(_csv_reader(spark.read, layout).csv(path), layout)
+    return csv_lines(number_lines(_csv_reader(spark.read, layout).csv(path)), layout)
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Add ``_line``, the 1-based data line of each row within its file.
+
+    A file may be read in several splits. Rows keep file order within a split, so a
+    row's place in its split comes from ``monotonically_increasing_id``; the rows of
+    earlier splits of the same file are added from a table with one row per split.
+    Blank lines, which the CSV reader skips, are not counted.
+    """
+    tagged = (raw.withColumn("_file", F.col("_metadata.file_path"))
+              .withColumn("_split", F.col("_metadata.file_block_start"))
+              .withColumn("_mono", F.monotonically_increasing_id()))
+    splits = tagged.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
+    earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_split", "_first",
+                            F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    numbered = tagged.join(offsets, ["_file", "_split"])
+    return numbered.withColumn("_line", (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("long")) \
+        .withColumnRenamed("_file", "_path").drop("_split", "_mono", "_first", "_offset")
 
 
 def _csv_reader(reader, layout: str):
@@ -98,7 +118,9 @@ def _csv_reader(reader, layout: str):
 def csv_lines(raw: DataFrame, layout: str) -> DataFrame:
     """Rows of a CSV scan (batch or stream) in the line-table shape."""
     fields = schemas.LAYOUTS[layout]
-    raw = raw.withColumn("_path", F.col("_metadata.file_path"))
+    if "_path" not in raw.columns:
+        raw = raw.withColumn("_path", F.col("_metadata.file_path"))
+    line_no = F.col("_line") if "_line" in raw.columns else F.lit(None).cast("long")
     carried = F.when(F.col("_corrupt_record").isNull(), F.lit(len(fields))).otherwise(
         F.size(F.split(F.col("_corrupt_record"), ",")))
     cols = [F.when(F.col(f).isNull() & (F.lit(i) < carried), F.lit("")).otherwise(F.col(f)).alias(f)
@@ -109,7 +131,7 @@ def csv_lines(raw: DataFrame, layout: str) -> DataFrame:
     return raw.select(
         F.concat_ws("/", F.element_at(parts, n - 2), F.element_at(parts, n - 1),
                     F.element_at(parts, -1)).alias("source_file"),
-        F.lit(None).cast("long").alias("line_no"),
+        line_no.alias("line_no"),
         F.element_at(parts, n - 2).alias("sensor"),
         F.element_at(parts, n - 1).alias("country"),
         F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmm")).alias("landed_at"),

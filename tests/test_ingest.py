@@ -91,6 +91,7 @@ def test_csv_reader_keeps_blank_and_missing_apart(spark, tmp_path):
     (folder / "p00_20250105T0600.csv").write_text("\n".join(lines) + "\n")
     rows = read_feed_csv(spark, str(tmp_path / "*" / "*" / "*.csv"), "VIIRS").orderBy("latitude").collect()
     assert [r.sensor for r in rows] == ["VIIRS_SNPP_NRT"] * 3
+    assert [r.line_no for r in rows] == [1, 2, 3]
     assert rows[0].country == "ARG" and str(rows[0].landed_at) == "2025-01-05 06:00:00"
     assert rows[1].instrument == "" and rows[2].instrument is None and rows[2].acq_date == "2025-01-05"
     assert rows[2].acq_time is None
@@ -161,3 +162,23 @@ def test_ingest_from_landed_csv_files(spark, tmp_path):
     assert [r.id for r in stored] == [6, 7]
     assert [r.external_id for r in stored] == ["-31.40000_-64.20000_2025-08-01_0342_N",
                                                "-32.00000_-65.00000_2025-08-01_0400_N20"]
+
+
+def test_csv_line_numbers_across_splits(spark, tmp_path):
+    folder = tmp_path / "VIIRS_NOAA20_NRT" / "BRA"
+    os.makedirs(folder)
+    header = ("latitude,longitude,bright_ti4,scan,track,acq_date,acq_time,satellite,instrument,"
+              "confidence,version,bright_ti5,frp,daynight")
+    # Made-up feed lines for the test, enough to be read in several splits.
+    lines = [f"-{10 + i / 1000:.5f},-50.00000,330.1,0.4,0.4,2025-08-01,0342,N20,VIIRS,n,2.0NRT,290.1,{i},N"
+             for i in range(4000)]
+    (folder / "p00_20250801T0600.csv").write_text("\n".join([header] + lines) + "\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        df = read_feed_csv(spark, str(tmp_path / "*" / "*" / "*.csv"), "VIIRS")
+        rows = df.select("line_no", "frp").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(r.line_no for r in rows) == list(range(1, 4001))
+    assert all(int(r.frp) == r.line_no - 1 for r in rows)
