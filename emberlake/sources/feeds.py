@@ -90,11 +90,13 @@ def number_lines(raw: DataFrame) -> DataFrame:
     A file may be read in several splits. Rows keep file order within a split, so a
     row's place in its split comes from ``monotonically_increasing_id``; the rows of
     earlier splits of the same file are added from a table with one row per split.
-    Blank lines, which the CSV reader skips, are not counted.
+    Blank lines, which the CSV reader skips, are not counted. ``raw`` is a file scan, or
+    rows already carrying ``_file`` and ``_split`` in scan order.
     """
-    tagged = (raw.withColumn("_file", F.col("_metadata.file_path"))
-              .withColumn("_split", F.col("_metadata.file_block_start"))
-              .withColumn("_mono", F.monotonically_increasing_id()))
+    if "_file" not in raw.columns:
+        raw = (raw.withColumn("_file", F.col("_metadata.file_path"))
+               .withColumn("_split", F.col("_metadata.file_block_start")))
+    tagged = raw.withColumn("_mono", F.monotonically_increasing_id())
     splits = tagged.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
     earlier = Window.partitionBy("_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_split", "_first",
@@ -115,8 +117,8 @@ def _csv_reader(reader, layout: str):
             .option("nullValue", "\u0000").option("emptyValue", ""))
 
 
-def csv_lines(raw: DataFrame, layout: str) -> DataFrame:
-    """Rows of a CSV scan (batch or stream) in the line-table shape."""
+def csv_lines(raw: DataFrame, layout: str, keep: list[str] | None = None) -> DataFrame:
+    """Rows of a CSV scan (batch or stream) in the line-table shape (plus ``keep``)."""
     fields = schemas.LAYOUTS[layout]
     if "_path" not in raw.columns:
         raw = raw.withColumn("_path", F.col("_metadata.file_path"))
@@ -135,7 +137,7 @@ def csv_lines(raw: DataFrame, layout: str) -> DataFrame:
         F.element_at(parts, n - 2).alias("sensor"),
         F.element_at(parts, n - 1).alias("country"),
         F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmm")).alias("landed_at"),
-        *cols)
+        *cols, *[F.col(c) for c in keep or []])
 
 
 def sensor_csv_glob(root: str, sensor: str | list[str]) -> str:
@@ -152,7 +154,9 @@ def csv_landing_stream(spark: SparkSession, root: str, files_per_trigger: int |
     """A file stream of landed CSV lines of both layouts, with a ``layout`` column.
 
     Files are found under ``<root>/<SENSOR>/<COUNTRY>/``; each layout's sensor folders
-    are read with that layout's fixed all-text schema and header check.
+    are read with that layout's fixed all-text schema and header check. Rows carry their
+    file and split (``_file``, ``_split``) so each micro-batch can number its lines with
+    ``number_lines``.
     """
     ensure_utc(spark)
     spark.conf.set("spark.sql.csv.parser.columnPruning.enabled", "false")
@@ -162,8 +166,14 @@ def csv_landing_stream(spark: SparkSession, root: str, files_per_trigger: int |
         reader = _csv_reader(spark.readStream, layout)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        lines = csv_lines(reader.csv(sensor_csv_glob(root, sensors)), layout)
-        parts.append(as_raw(lines).withColumn("layout", F.lit(layout)))
+        raw = reader.csv(sensor_csv_glob(root, sensors))
+        raw = (raw.withColumn("_path", F.col("_metadata.file_path"))
+               .withColumn("_split", F.col("_metadata.file_block_start")))
+        lines = csv_lines(raw, layout, keep=["_path", "_split"])
+        present = set(lines.columns)
+        parts.append(lines.select(*[F.col(c) if c in present else F.lit(None).cast("string").alias(c)
+                                    for c in RAW_COLUMNS],
+                                  F.lit(layout).alias("layout"), F.col("_path").alias("_file"), "_split"))
     return parts[0].unionByName(parts[1])
 
 
