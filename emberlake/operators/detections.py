@@ -2,8 +2,9 @@
 
 Filters are plain predicates on scanned columns, so Parquet receives them as pushed
 filters (and as partition filters on a table partitioned by ``acq_date``). Pages and
-"newest k" use a global top-k (``TakeOrderedAndProject``), never a full sort, and the
-1-based position is numbered only over the at most 10,000 rows kept.
+"newest k" use a global top-k (``TakeOrderedAndProject``) and number the 1-based
+position only over the rows kept; only a page deeper than ``DEEP_SLICE_ROWS`` rows is
+cut from a distributed sort instead.
 """
 
 from __future__ import annotations
