@@ -1,8 +1,9 @@
 """Detection keys against the stored table: dedup, lookups and id assignment.
 
 A detection's key is ``(acq_date, external_id)``. The date is part of the key, so on a
-store partitioned by ``acq_date`` the key joins below prune to the batch's dates
-(dynamic partition pruning), and no key lookup goes through the driver.
+store partitioned by ``acq_date`` the key joins prune to the batch's dates (``on_dates``
+lists a batch's distinct dates, a short list; dynamic partition pruning does the same
+inside a join). Keys themselves never go through the driver.
 
 Within a batch one row per key survives: the lowest sensor rank, then the smallest
 ``source_file``, then the smallest ``line_no``. It is chosen with ``min`` over a struct
