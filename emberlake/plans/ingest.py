@@ -278,6 +278,19 @@ def ingest_report(spark: SparkSession, tables_dir: str, country: str = "ARG", da
     return result.report.select(*REPORT_FIELDS)
 
 
+QUARANTINE_SCHEMA = "source_file string, line_no bigint, sensor string, rank int, reason string"
+
+
+def ingest_quarantine(spark: SparkSession, tables_dir: str, country: str = "ARG", days: int = 10,
+                      as_of=None, sensors: list[str] | None = None,
+                      append_path: str | None = None) -> DataFrame:
+    """Run an ingest and return the malformed lines it set aside, as written, with reasons."""
+    result = _run(spark, tables_dir, country, days, as_of, sensors, append_path, True)
+    if result.rejects_path is None:
+        return literal_rows(spark, [], QUARANTINE_SCHEMA)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(result.rejects_path)
+
+
 def totals(report: DataFrame) -> DataFrame:
     """One row summing a per-sensor report, with the report rows in rank order."""
     sums = [F.sum(c).cast("long").alias(c) for c in ["fetched", "inserted", "duplicates", "rejected", "repeated"]]
@@ -361,3 +374,24 @@ SELECT CAST(count(*) AS INTEGER) AS sensors_run, CAST(count(*) FILTER (WHERE suc
               'rejected': rejected, 'repeated': repeated, 'success': success}} ORDER BY rank) AS results
 FROM ({INGEST_REPORT_SQL})
 """
+
+
+def _quarantine_sql() -> str:
+    from ..operators.feed_parse import _SQL_LINES, _sql_reason
+    from ..sources.feeds import _sql_resolved
+
+    sensors = ["VIIRS_SNPP_NRT", "VIIRS_NOAA20_NRT", "MODIS_NRT"]
+    ranks = " ".join(f"WHEN '{name}' THEN {i}" for i, name in enumerate(sensors, start=1))
+    listed = ", ".join(f"'{name}'" for name in sensors)
+    return f"""
+WITH lines AS ({_SQL_LINES}),
+sel AS (
+  SELECT *, CASE {_sql_resolved()} {ranks} END AS rank, {_sql_resolved()} AS resolved FROM lines
+  WHERE upper(country) = 'ARG' AND landed_at >= TIMESTAMPTZ '2025-07-25 00:00:00+00'
+    AND landed_at < TIMESTAMPTZ '2025-08-04 00:00:00+00' AND {_sql_resolved()} IN ({listed}))
+SELECT source_file, line_no, resolved AS sensor, CAST(rank AS INTEGER) AS rank, {_sql_reason()} AS reason
+FROM sel WHERE {_sql_reason()} IS NOT NULL
+"""
+
+
+QUARANTINED_LINES_SQL = _quarantine_sql()
