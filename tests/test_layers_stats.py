@@ -71,3 +71,28 @@ def test_dashboard_figures_one_row(spark, small_dir):
     assert len(rows) == 1
     r = rows[0]
     assert r.active_fires >= 0 and r.alerts_today >= 0 and r.provinces_affected <= max(r.active_fires, 1)
+
+
+def test_risk_zone_levels_follow_the_daily_index(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    zones = weather.risk_zone_levels(spark, small_dir, out_path=str(tmp_path / "zones")).collect()
+    daily = [r for r in weather.fire_weather_index(spark, small_dir).collect() if r.fwi is not None]
+    weekly = {}
+    for r in daily:
+        monday = r.day - dt.timedelta(days=r.day.weekday())
+        key = (r.lon, r.lat, monday)
+        weekly[key] = max(weekly.get(key, float("-inf")), r.fwi)
+    assert len(zones) == len(weekly)
+    levels = [name for name, _ in weather.RISK_LEVELS]
+    starts = [start for _, start in weather.RISK_LEVELS]
+    stored_max = max(r.id for r in read_table(spark, small_dir, "risk_zones").collect())
+    assert sorted(z.id for z in zones) == list(range(stored_max + 1, stored_max + 1 + len(zones)))
+    for z in zones:
+        ring = z.geometry[0]
+        lon = (ring[0].lon + ring[2].lon) / 2
+        lat = (ring[0].lat + ring[2].lat) / 2
+        key = min(weekly, key=lambda k: abs(k[0] - lon) + abs(k[1] - lat) + abs((k[2] - z.valid_from.date()).days))
+        assert abs(z.fwi_value - weekly[key]) < 1e-9
+        assert z.risk_level == levels[max(i for i, s in enumerate(starts) if z.fwi_value >= s)]
+        assert z.valid_to - z.valid_from == dt.timedelta(days=7) and z.valid_from.weekday() == 0
