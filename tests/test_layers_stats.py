@@ -96,3 +96,36 @@ def test_risk_zone_levels_follow_the_daily_index(spark, small_dir, tmp_path):
         assert abs(z.fwi_value - weekly[key]) < 1e-9
         assert z.risk_level == levels[max(i for i, s in enumerate(starts) if z.fwi_value >= s)]
         assert z.valid_to - z.valid_from == dt.timedelta(days=7) and z.valid_from.weekday() == 0
+
+
+def test_fire_weather_index_matches_direct_daily_run(spark, small_dir):
+    import pandas as pd
+
+    raw = read_table(spark, small_dir, "weather_data").collect()
+    readings = {}
+    for r in sorted(raw, key=lambda r: r.id):
+        key = (r.location.lon, r.location.lat, r.observation_time)
+        readings.setdefault(key, r)
+    days = {}
+    for (lon, lat, t), r in readings.items():
+        days.setdefault((lon, lat, t.date()), []).append((t, r))
+    rows = []
+    for (lon, lat, day), obs in days.items():
+        noon = (12.0 - lon / 15.0) % 24.0
+
+        def gap(t):
+            d = abs(t.hour + t.minute / 60.0 - noon)
+            return min(d, 24.0 - d)
+        best = min(obs, key=lambda o: gap(o[0]))[1]
+        rain = sum(o[1].precipitation for o in obs if o[1].precipitation is not None)
+        rows.append((lon, lat, day, best.temperature_2m, best.relative_humidity_2m, best.wind_speed_10m, rain))
+    frame = pd.DataFrame(rows, columns=["lon", "lat", "day", "temperature", "humidity", "wind", "rain"])
+    want = {}
+    for _, group in frame.groupby(["lon", "lat"]):
+        for r in weather.fwi_series(group).itertuples(index=False):
+            want[(r.lon, r.lat, r.day)] = r.fwi
+    got = {(r.lon, r.lat, r.day): r.fwi for r in weather.fire_weather_index(spark, small_dir).collect()}
+    assert set(got) == set(want)
+    for key, value in got.items():
+        other = want[key]
+        assert (value is None and (other is None or other != other)) or abs(value - other) < 1e-9
