@@ -85,3 +85,47 @@ def test_crews_and_areas_on_small_tables(spark, tmp_path):
     assert near == {(1, 10), (2, 12)}
     areas = {(r.user_id, r.hotspot_id) for r in spatial.detections_in_user_area(spark, d).collect()}
     assert areas == {(3, 10), (3, 13)}
+
+
+def _haversine(lon1, lat1, lon2, lat2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
+    return 2 * EARTH_RADIUS_KM * math.asin(min(1.0, math.sqrt(a)))
+
+
+def test_crews_and_areas_match_brute_force_on_tables(spark):
+    import os
+
+    from emberlake.sources.tables import read_table
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    kwargs = dict(start_date="2025-07-20", end_date="2025-07-30")
+    users = read_table(spark, d, "users").collect()
+    hs = read_table(spark, d, "hotspots").filter(F.col("acq_date").between("2025-07-20", "2025-07-30")).collect()
+
+    got = {(r.user_id, r.hotspot_id) for r in spatial.crews_near_fire(spark, d, radius_km=150.0, **kwargs).collect()}
+    want = set()
+    for u in users:
+        if u.role != "brigadier" or u.last_known_location is None:
+            continue
+        for h in hs:
+            if h.status != "active" or h.location.lon != h.location.lon or h.location.lat != h.location.lat:
+                continue
+            dist = _haversine(u.last_known_location.lon, u.last_known_location.lat, h.location.lon, h.location.lat)
+            if abs(dist - 150.0) > 1e-6 and dist <= 150.0:
+                want.add((u.id, h.id))
+    assert want and want <= got and all(
+        abs(_haversine(u.last_known_location.lon, u.last_known_location.lat, h.location.lon, h.location.lat) - 150.0) < 1e-6
+        for u in users for h in hs if (u.id, h.id) in got - want)
+
+    got = {(r.user_id, r.hotspot_id) for r in spatial.detections_in_user_area(spark, d, **kwargs).collect()}
+    want = set()
+    for u in users:
+        if not u.area_of_interest:
+            continue
+        rings = [[(p.lon, p.lat) for p in ring] for ring in u.area_of_interest]
+        for h in hs:
+            x, y = h.location.lon, h.location.lat
+            if x == x and y == y and brute_inside(rings, x, y):
+                want.add((u.id, h.id))
+    assert got == want and got
