@@ -115,13 +115,8 @@ def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
     ``schema`` is a DDL string such as ``"rank int, sensor string"``; an empty ``rows``
     gives an empty table of that schema.
     """
-    fields = T.StructType.fromDDL(schema) if hasattr(T.StructType, "fromDDL") else _parse_ddl(spark, schema)
+    fields = T.StructType.fromDDL(schema)
     if not rows:
         return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
     structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
     return spark.range(1).select(F.inline(F.array(*structs)))
-
-
-def _parse_ddl(spark: SparkSession, schema: str) -> T.StructType:
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {part.split(None, 1)[1]}) AS {part.split(None, 1)[0]}"
-                                       for part in schema.split(",")]).schema
