@@ -29,49 +29,61 @@ def winnow(texts: DataFrame, span: int, gram: int) -> DataFrame:
 
     Of each ``span`` words in a row, the leftmost smallest hash of ``gram`` words is
     selected; a gram that several windows select is given once. ``at`` is its first
-    word's position and ``near`` holds the words that can lie in a span with it.
+    word's position; ``near`` holds the words that can lie in a span with it, of which it
+    is number ``middle``.
     """
     windows, reach = span - gram + 1, span - gram
-    gap = F.array_repeat(F.lit(None).cast("string"), span)
+    # A gram's place in its window takes the lowest bits of its hash, so that one minimum
+    # gives the smallest hash and, among equal ones, the leftmost.
+    places = 1 << (windows - 1).bit_length()
     grams = (texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
              .withColumn("grams", F.transform("hashes", lambda h, i: F.xxhash64(
-                 h, *[F.get(F.col("hashes"), i + j) for j in range(1, gram)])))
-             .withColumn("padded", F.concat(gap, "words", gap)))
-    placed = (grams.filter(F.size("words") >= span)
-              .select("row_id", "row_hash", "padded", "grams",
-                      F.explode(F.sequence(F.lit(0), F.size("words") - span)).alias("start")))
-    # The smallest (hash, place) pair is the leftmost smallest hash.
-    chosen = placed.withColumn("least", F.array_min(F.array(*[
-        F.struct(F.get(F.col("grams"), F.col("start") + j).alias("mark"), F.lit(j).alias("offset"))
-        for j in range(windows)])))
-    new = ((F.col("start") == 0) | (F.col("least.offset") == windows - 1)
-           | (F.get(F.col("grams"), F.col("start") - 1) <= F.col("least.mark")))
-    return (chosen.filter(new)
-            .select("row_id", "row_hash", "padded", F.col("least.mark").alias("mark"),
-                    (F.col("start") + F.col("least.offset")).alias("at"))
-            .select("row_id", "row_hash", "mark", "at",
-                    F.slice("padded", F.col("at") + (span - reach + 1), reach + span).alias("near")))
+                 h, *[F.get(F.col("hashes"), i + j) for j in range(1, gram)]).bitwiseAND(F.lit(-places)))))
+    starts = F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span))
+
+    def pick(start: Column) -> Column:
+        own = [F.get(F.col("grams"), start + j) + j for j in range(windows)]
+        return F.least(*own) if windows > 1 else own[0]
+
+    def place(value: Column, start: Column) -> Column:
+        return start + value.bitwiseAND(F.lit(places - 1)).cast("int")
+
+    picks = grams.withColumn("picks", F.transform(starts, pick))
+    new = picks.withColumn("new", F.filter(
+        F.transform("picks", lambda v, i: F.struct(
+            v.bitwiseAND(F.lit(-places)).alias("mark"), place(v, i).alias("at"),
+            ((i > 0) & (place(F.get(F.col("picks"), i - 1), i - 1) == place(v, i))).alias("again"))),
+        lambda x: ~x["again"]))
+    # An inner explode would first compute the whole array again, per element, to skip empty ones.
+    return (new.select("row_id", "row_hash", "words", F.explode_outer("new").alias("new"))
+            .filter(F.col("new").isNotNull())
+            .select("row_id", "row_hash", F.col("new.mark").alias("mark"), F.col("new.at").alias("at"),
+                    F.slice("words", F.greatest(F.col("new.at") - reach, F.lit(0)) + 1, reach + span).alias("near"),
+                    F.least(F.col("new.at"), F.lit(reach)).alias("middle")))
 
 
 def _matching_run(step: int, first: int, length: int) -> Column:
-    """How many words in a row agree between both sides, going ``step`` from ``first``."""
+    """How many words in a row agree between both sides, going by ``step`` from the word
+    ``first`` places after the fingerprint's."""
     run = F.lit(0)
     for j in reversed(range(length)):
         here = first + step * j
-        run = F.when(F.get(F.col("d.near"), F.lit(here)) == F.get(F.col("i.near"), F.lit(here)), run + 1).otherwise(0)
+        run = F.when(F.get(F.col("d.near"), F.col("d.middle") + here)
+                     == F.get(F.col("i.near"), F.col("i.middle") + here), run + 1).otherwise(0)
     return run
 
 
 def _hits(docs: DataFrame, items: DataFrame, span: int, gram: int) -> DataFrame:
     """Spans ``[first, last)`` of document words proven to occur in an item."""
     reach = span - gram
-    marks = common.stage(winnow(items, span, gram).select(F.col("row_id").alias("item_id"), "mark", "near"), "item-marks")
+    marks = common.stage(winnow(items, span, gram).select(F.col("row_id").alias("item_id"), "mark", "near", "middle"),
+                         "item-marks")
     if marks.count() <= SMALL_FINGERPRINTS:
         marks = F.broadcast(marks)
     return (winnow(docs, span, gram).alias("d").join(marks.alias("i"), "mark")
             .select("d.row_id", "d.row_hash", "i.item_id", "d.at",
-                    _matching_run(-1, reach - 1, reach).alias("before"),
-                    _matching_run(1, reach, span).alias("after"))
+                    _matching_run(-1, -1, reach).alias("before"),
+                    _matching_run(1, 0, span).alias("after"))
             .filter((F.col("after") >= gram) & (F.col("before") + F.col("after") >= span))
             .select("row_id", "row_hash", "item_id", (F.col("at") - F.col("before")).alias("first"),
                     (F.col("at") + F.col("after")).alias("last")))

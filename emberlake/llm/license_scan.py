@@ -81,11 +81,12 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     words = common.keyed_texts(docs, id_col, text_col).select(
         "row_id", "row_hash", common.word_array(F.col("text")).alias("words"))
     placed = (words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-              .select("row_id", "row_hash", "words", "hashes", F.posexplode("hashes").alias("at", "own")))
+              .select("row_id", "row_hash", "words", "hashes", F.posexplode_outer("hashes").alias("at", "own"))
+              .filter(F.col("own").isNotNull()))
     marks = F.array(*[_mark(k, [F.col("own"), *[F.get("hashes", F.col("at") + j) for j in range(1, k)]])
                       for k in GRAM_SIZES])
     # The templates are the constants above, a few hundred grams.
-    votes = (placed.select("row_id", "row_hash", "words", "at", F.explode(marks).alias("mark"))
+    votes = (placed.select("row_id", "row_hash", "words", "at", F.explode_outer(marks).alias("mark"))
              .join(F.broadcast(_templates(docs.sparkSession)), "mark")
              .filter(F.slice("words", F.col("at") + 1, F.col("size")) == F.col("gram")))
     template = ["row_id", "row_hash", "template", "label", "base", "length", "size"]
