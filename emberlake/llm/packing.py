@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.llm import common
-from emberlake.llm.tokens import TextEncoder
+from emberlake.llm.tokens import shared_encoder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
@@ -158,7 +158,7 @@ def _pieces(tokenizer_file: str, capacity: int, end_id: int):
     """Texts to pieces of at most ``capacity`` ids, numbered per length within the task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        encoder = TextEncoder(tokenizer_file, keeps_spaces=True)
+        encoder = shared_encoder(tokenizer_file, keeps_spaces=True)
         seen: dict[int, int] = defaultdict(int)
         for batch in batches:
             ids, ends = encoder.encode(batch.column(2))

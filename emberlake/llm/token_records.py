@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.llm import common
-from emberlake.llm.tokens import TextEncoder
+from emberlake.llm.tokens import shared_encoder
 from emberlake.session import scratch_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -88,7 +88,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, keeps_spaces: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = TaskContext.get()
         name = f"part-{context.partitionId():06d}"
-        encoder = TextEncoder(tokenizer_file, keeps_spaces)
+        encoder = shared_encoder(tokenizer_file, keeps_spaces)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         offsets, tokens, at = [], 0, 0
 

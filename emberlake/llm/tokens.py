@@ -8,6 +8,8 @@ text with unusual white space, where pieces might differ, is encoded whole.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -84,3 +86,9 @@ class TextEncoder:
         for i in whole:
             parts[i] = np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32)
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(p) for p in parts])])
+
+
+@lru_cache(maxsize=4)
+def shared_encoder(tokenizer_file: str, keeps_spaces: bool) -> TextEncoder:
+    """The worker process's own encoder, which keeps what it learned from task to task."""
+    return TextEncoder(tokenizer_file, keeps_spaces)
