@@ -26,10 +26,8 @@ INGEST_AS_OF_CONF = "emberlake.ingest_as_of"
 def resolve_as_of(as_of=None, spark: SparkSession | None = None) -> dt.datetime:
     """Return ``as_of`` as an aware UTC datetime (str, date or datetime accepted)."""
     if as_of is None:
-        conf_value = None
-        if spark is not None:
-            conf_value = spark.conf.get(AS_OF_CONF, None)
-        as_of = conf_value or DEFAULT_AS_OF
+        spark = spark or SparkSession.getActiveSession()
+        as_of = (spark.conf.get(AS_OF_CONF, None) if spark else None) or DEFAULT_AS_OF
     if isinstance(as_of, str):
         text = as_of.strip().replace("Z", "+00:00")
         value = dt.datetime.fromisoformat(text)
@@ -46,6 +44,7 @@ def resolve_as_of(as_of=None, spark: SparkSession | None = None) -> dt.datetime:
 
 def resolve_ingest_as_of(as_of=None, spark: SparkSession | None = None) -> dt.datetime:
     """The clock of a feed ingest: given, else ``emberlake.ingest_as_of``, else the default."""
+    spark = spark or SparkSession.getActiveSession()
     if as_of is None and spark is not None:
         as_of = spark.conf.get(INGEST_AS_OF_CONF, None)
     return resolve_as_of(as_of or DEFAULT_INGEST_AS_OF, spark)

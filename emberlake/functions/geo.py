@@ -66,13 +66,13 @@ def polygon_bounds(polygon_col) -> Column:
                     F.array_min(lats).alias("min_lat"), F.array_max(lats).alias("max_lat"))
 
 
-def cell_of(x_col, y_col, cell_deg: float) -> Column:
+def cell_of(x_col, y_col, cell_deg: float | Column) -> Column:
     """Grid cell of a point: struct(cx, cy) with square cells of ``cell_deg`` degrees."""
     return F.struct(F.floor(_col(x_col) / F.lit(cell_deg)).cast("long").alias("cx"),
                     F.floor(_col(y_col) / F.lit(cell_deg)).cast("long").alias("cy"))
 
 
-def covering_cells(bounds: Column, cell_deg: float) -> Column:
+def covering_cells(bounds: Column, cell_deg: float | Column) -> Column:
     """Every grid cell a bounding box touches, as an array of struct(cx, cy)."""
     c = F.lit(cell_deg)
     xs = F.sequence(F.floor(bounds["min_lon"] / c).cast("long"), F.floor(bounds["max_lon"] / c).cast("long"))
@@ -82,7 +82,9 @@ def covering_cells(bounds: Column, cell_deg: float) -> Column:
 
 def usable_point(x_col, y_col) -> Column:
     x, y = _col(x_col), _col(y_col)
-    return x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y) & (F.abs(x) < 1e6) & (F.abs(y) < 1e6)
+    infinite = F.lit(float("inf"))
+    # NaN sorts above infinity, so one comparison leaves out both.
+    return x.isNotNull() & y.isNotNull() & (F.abs(x) < infinite) & (F.abs(y) < infinite)
 
 
 def great_circle_km(lon1, lat1, lon2, lat2) -> Column:

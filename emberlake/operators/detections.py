@@ -3,8 +3,7 @@
 Filters are plain predicates on scanned columns, so Parquet receives them as pushed
 filters (and as partition filters on a table partitioned by ``acq_date``). Pages and
 "newest k" use a global top-k (``TakeOrderedAndProject``) and number the 1-based
-position only over the rows kept; only a page deeper than ``DEEP_SLICE_ROWS`` rows is
-cut from a distributed sort instead.
+position only over the rows kept.
 """
 
 from __future__ import annotations
@@ -100,24 +99,13 @@ def check_page(page: int, page_size: int) -> None:
         raise ValueError(f"page_size must be in 1..{MAX_PAGE_SIZE}")
 
 
-# Beyond this many leading rows a page is cut from a distributed sort instead of a top-k.
-DEEP_SLICE_ROWS = 100_000
-
-
-def slice_ordered(df: DataFrame, order: list[Column], skip: int, limit: int,
-                  deep_rows: int = DEEP_SLICE_ROWS) -> DataFrame:
+def slice_ordered(df: DataFrame, order: list[Column], skip: int, limit: int) -> DataFrame:
     """Rows ``skip+1 .. skip+limit`` in ``order`` with their 1-based overall position.
 
-    Near the top, a global top-k keeps at most ``skip + limit`` rows per partition and
-    the position is numbered over the kept rows only. Deep slices would make every task
-    hold ``skip + limit`` rows, so they are cut from a range-partitioned sort numbered
-    with per-partition offsets instead (no task holds more than its own partition).
+    Spark takes a top-k or, for deep slices, a distributed sort by itself
+    (``spark.sql.execution.topKSortFallbackThreshold``); positions are numbered over the
+    kept rows only.
     """
-    if skip + limit > deep_rows:
-        from .keys import dense_ids
-
-        numbered = dense_ids(df, order, 0, id_col="position")
-        return numbered.filter(F.col("position").between(skip + 1, skip + limit))
     kept = df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
     numbered = kept.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long")
                                + F.lit(skip))
@@ -214,7 +202,7 @@ def hotspots_bbox(spark: SparkSession, tables_dir: str, min_lat=DEFAULT_VIEWPORT
 
 
 def hotspots_by_attributes(spark: SparkSession, tables_dir: str, satellite=None, confidence=None,
-                           status="active") -> DataFrame:
+                           status=None) -> DataFrame:
     """Stored detections matching exact satellite, confidence and status values."""
     df = filter_attributes(_hotspots(spark, tables_dir), satellite, confidence, status)
     return df.select("id", "satellite", "confidence", "status")
@@ -320,7 +308,7 @@ WHERE latitude > -56.0 AND latitude < -21.0 AND longitude > -74.0 AND longitude
   AND NOT isnan(latitude) AND NOT isnan(longitude)
 """
 
-ACTIVE_HOTSPOTS_SQL = "SELECT id, satellite, confidence, status FROM hotspots WHERE status = 'active'"
+HOTSPOT_ATTRIBUTES_SQL = "SELECT id, satellite, confidence, status FROM hotspots"
 
 HOTSPOTS_AT_LEAST_50_MW_SQL = "SELECT id, frp FROM hotspots WHERE frp >= 50.0"
 

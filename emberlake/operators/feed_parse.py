@@ -15,7 +15,7 @@ from .. import schemas
 from ..clock import resolve_as_of
 from ..session import scratch_path
 from ..functions import fields as fx
-from ..sources.feeds import as_raw, feed_table, spread
+from ..sources.feeds import as_raw, feed_table
 from ..sources.feeds import sql_number as _sql_num
 from ..sources.feeds import sql_stripped as _sql_strip
 
@@ -107,13 +107,13 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def parse_feed(spark: SparkSession, tables_dir: str, layout: str) -> DataFrame:
-    return parse_tagged(spread(with_layout(feed_table(spark, tables_dir, layout), layout)))
+    return parse_tagged(with_layout(feed_table(spark, tables_dir, layout), layout))
 
 
 def parse_both(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed rows (with reject reasons) of both feed tables, parsed in one projection."""
     tagged = [with_layout(as_raw(feed_table(spark, tables_dir, layout)), layout) for layout in ("VIIRS", "MODIS")]
-    return parse_tagged(spread(tagged[0].unionByName(tagged[1])))
+    return parse_tagged(tagged[0].unionByName(tagged[1]))
 
 
 def normalize(parsed: DataFrame, as_of=None, pad_short_times: bool = False) -> DataFrame:

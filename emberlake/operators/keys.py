@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.fields import resolve_sensor, sensor_rank
+from ..session import checkpointed
 from ..sources.tables import read_table, table_path
 from .feed_parse import NORMALIZED_ROWS_SQL as _NORMALIZED
 from .feed_parse import normalized_both
@@ -121,10 +122,9 @@ def dense_ids(df: DataFrame, order: list, base: int, id_col: str = "id",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    staged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    staged = checkpointed(df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_mono", F.monotonically_increasing_id()))
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mono").alias("_first"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first",

@@ -25,7 +25,7 @@ VIOLATION_COLUMNS = ["table_name", "row_id", "rule", "column_name"]
 
 # Username length floor and the e-mail shape: local@domain with a dot inside the domain.
 MIN_USERNAME = 3
-EMAIL_SHAPE = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
+EMAIL_SHAPE = r"^[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
 # Keys that must be unique: (table, key columns, reported column).
 UNIQUE_KEYS = [

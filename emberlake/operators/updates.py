@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..clock import resolve_as_of
-from ..session import scratch_path
+from ..session import checkpointed, scratch_path
 from ..sources.tables import conform, read_store, read_table, table_path
 from .keys import dense_ids
 
@@ -68,7 +68,7 @@ def apply_read_marks(spark: SparkSession, alerts_path: str, marks: DataFrame,
     marked = stored.join(latest_marks(marks).select(F.col("alert_id").alias("id")), "id", "left_semi")
     touched = marked.select(F.col("created_date").alias("_day")).distinct()
     rows = stored.join(touched, stored["created_date"].eqNullSafe(touched["_day"]), "left_semi")
-    updated = mark_read(rows, marks).checkpoint(eager=True)
+    updated = checkpointed(mark_read(rows, marks))
     if unknown_path:
         unknown_marks(stored, marks).write.mode("append").parquet(unknown_path)
     n = updated.select("created_date").distinct().count()
@@ -179,7 +179,7 @@ def users_insert_if_absent(spark: SparkSession, tables_dir: str, as_of=None,
     paths = [table_path(tables_dir, "users"), append_path]
     users = read_store(spark, paths, "users", as_of)
     requests = spark.read.parquet(table_path(tables_dir, "user_requests"))
-    inserted = new_users(requests, users, as_of).checkpoint(eager=True)
+    inserted = checkpointed(new_users(requests, users, as_of))
     if inserted.count():
         inserted.write.mode("append").parquet(append_path)
     return inserted.select("id", "email", "username", "role", "is_active", "is_verified",

@@ -24,8 +24,8 @@ def _users(spark, tables_dir) -> DataFrame:
     return read_table(spark, tables_dir, "users")
 
 
-def users_filter(spark: SparkSession, tables_dir: str, role=None, is_active=True) -> DataFrame:
-    """Users with an optional role and active flag (default: active users)."""
+def users_filter(spark: SparkSession, tables_dir: str, role=None, is_active=None) -> DataFrame:
+    """Users with an optional role and active flag."""
     return filter_users(_users(spark, tables_dir), role, is_active).select("id", "role", "is_active")
 
 
@@ -34,7 +34,7 @@ def user_by_id(spark: SparkSession, tables_dir: str, user_id: int = 1) -> DataFr
     return public(_users(spark, tables_dir).filter(F.col("id") == F.lit(user_id)), "users")
 
 
-def users_page(spark: SparkSession, tables_dir: str, role=None, is_active=True, skip: int = 0,
+def users_page(spark: SparkSession, tables_dir: str, role=None, is_active=None, skip: int = 0,
                limit: int = 100) -> DataFrame:
     """A slice of the filtered users in id order with public columns."""
     check_slice(skip, limit)
@@ -44,16 +44,16 @@ def users_page(spark: SparkSession, tables_dir: str, role=None, is_active=True,
 
 
 # ---------------------------------------------------------------- reference SQL
-# DuckDB SQL for the default parameters (active users, first 100 by id).
+# DuckDB SQL for the default parameters (all users, first 100 by id).
 
 _USER_PUBLIC = ", ".join(schemas.public_column_names("users"))
 
-ACTIVE_USERS_SQL = "SELECT id, role, is_active FROM users WHERE is_active = true"
+USERS_SQL = "SELECT id, role, is_active FROM users"
 
 USER_1_SQL = f"SELECT {_USER_PUBLIC} FROM users WHERE id = 1"
 
-ACTIVE_USERS_FIRST_PAGE_SQL = f"""
+USERS_FIRST_PAGE_SQL = f"""
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS position, {_USER_PUBLIC}
-  FROM users WHERE is_active = true) WHERE position <= 100
+  FROM users) WHERE position <= 100
 """

@@ -25,14 +25,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clock import check_days, resolve_ingest_as_of
-from ..session import literal_rows, scratch_path
+from ..session import checkpointed, literal_rows, scratch_path
 from .. import schemas
 from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, glob_matches, read_feed_csv, read_feed_lines,
-                             select_sensors_lines, sensor_csv_glob, spread, unique_sensors)
+                             select_sensors_lines, sensor_csv_glob, unique_sensors)
 from ..sources.tables import conform, read_store, table_path
 from ..functions.fields import resolve_sensor, sensor_family
 from ..operators.feed_parse import normalize, parse_tagged, with_layout
@@ -41,6 +43,10 @@ from ..operators.keys import KEY, dense_ids, on_dates, stored_max_id
 REPORT_FIELDS = ["rank", "sensor", "fetched", "inserted", "duplicates", "rejected", "repeated", "success"]
 
 
+# What a read of damaged or missing data raises.
+SPARK_ERRORS = (PySparkException, Py4JError)
+
+
 @dataclass
 class FeedSources:
     """Where landed lines are read from: one line table per layout, or a folder of
@@ -63,17 +69,43 @@ class FeedSources:
 
 
 def _read_sensor(spark: SparkSession, sources: FeedSources, name: str, layout: str) -> DataFrame:
-    """One sensor's landed lines. For CSV, a sensor with no folder has no lines, and the
-    first file's header is checked here (every other header is checked as it is read)."""
+    """One sensor's landed lines. For CSV, a sensor with no folder has no lines; headers
+    are checked as files are read."""
     if sources.csv_root is None:
         return read_feed_lines(spark, sources.path(layout), layout)
     pattern = sensor_csv_glob(sources.csv_root, name)
     if not glob_matches(spark, pattern):
         return literal_rows(spark, [], ", ".join(
             [f"{n} {t.simpleString()}" for n, t in schemas.FEED_META] + [f"{f} string" for f in schemas.LAYOUTS[layout]]))
-    lines = read_feed_csv(spark, pattern, layout)
-    lines.limit(1).collect()
-    return lines
+    return read_feed_csv(spark, pattern, layout)
+
+
+def root_cause(exc: Exception) -> str:
+    """The innermost cause that an error names, in full."""
+    lines = [line.strip() for line in str(exc).splitlines() if line.strip()]
+    causes = [line.removeprefix("Caused by: ") for line in lines if line.startswith("Caused by: ")]
+    return f"{type(exc).__name__}: {(causes or lines or [''])[-1 if causes else 0]}"
+
+
+def stage_readable(readable: list, stage) -> tuple[DataFrame | None, list]:
+    """``stage(readable)``, and the sources left out of it as ``(rank, sensor, error)``.
+
+    Damaged data shows only while it is read. Where the run fails, each source is staged
+    alone to find the damaged ones, and the others are staged without them.
+    """
+    try:
+        return stage(readable), []
+    except SPARK_ERRORS:
+        sound, failed = [], []
+        for source in readable:
+            try:
+                stage([source])
+                sound.append(source)
+            except SPARK_ERRORS as exc:
+                failed.append((source[0], source[1], root_cause(exc)))
+        if not failed:
+            raise
+        return stage(sound), failed
 
 
 def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple[int, str]]):
@@ -87,13 +119,11 @@ def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple
         try:
             lines = _read_sensor(spark, sources, name, layout)
         except (FeedLayoutError, OSError, ValueError, RuntimeError) as exc:
-            failed.append((rank, name, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
+            failed.append((rank, name, root_cause(exc)))
+            continue
+        except SPARK_ERRORS as exc:
+            failed.append((rank, name, root_cause(exc)))
             continue
-        except Exception as exc:  # Spark analysis or read errors of this source only
-            if type(exc).__module__.startswith(("pyspark", "py4j")):
-                failed.append((rank, name, f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"))
-                continue
-            raise
         readable.append((rank, name, layout, lines))
     return readable, failed
 
@@ -137,10 +167,9 @@ def classify(spark: SparkSession, readable, stored: DataFrame, country: str, day
     lines = parts[0]
     for p in parts[1:]:
         lines = lines.unionByName(p)
-    parsed = parse_tagged(spread(lines))
+    parsed = parse_tagged(lines)
     # Staged once: the batch feeds three branches below (hits, first rows, report).
-    rows = normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull()) \
-        .checkpoint(eager=True)
+    rows = checkpointed(normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull()))
     valid = rows.filter(~F.col("rejected") & F.col("acq_date").isNotNull())
     hits = (on_dates(stored, valid).select(*KEY).join(valid.select(*KEY), KEY, "left_semi").distinct()
             .withColumn("stored_before", F.lit(True)))
@@ -205,15 +234,21 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
     listed = unique_sensors(sensors)
     readable, failed = check_sources(spark, sources, listed)
     stored = read_store(spark, store_paths + [append_path], "hotspots", as_of)
-    classified = classify(spark, readable, stored, country, days, as_of, sources.csv_root is None)
+
+    def stage(chosen: list) -> DataFrame | None:
+        rows = classify(spark, chosen, stored, country, days, as_of, sources.csv_root is None)
+        return None if rows is None else checkpointed(rows)
+
+    classified, damaged = stage_readable(readable, stage)
+    failed += damaged
     if classified is None:
         empty = literal_rows(spark, [], "rank int, rejected boolean, stored_before boolean, "
                                           "acq_date date, external_id string, source_file string, "
                                           "line_no bigint, first struct<rank:int,source_file:string,line_no:bigint>")
         staged = empty
     else:
-        staged = classified.checkpoint(eager=True)
-    report = report_rows(staged, listed, failed).checkpoint(eager=True)
+        staged = classified
+    report = checkpointed(report_rows(staged, listed, failed))
     rejects = None
     if classified is not None and quarantine_path:
         (staged.filter(F.col("rejected")).select("source_file", "line_no", "sensor", "rank",

@@ -8,7 +8,6 @@ the session runs in local mode and names none.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -83,17 +82,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/emberlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file-system calls."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any Hadoop-compatible file system."""
     jvm = spark.sparkContext._jvm
@@ -102,13 +102,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def ensure_parent(path: str) -> None:
-    """Create the parent folder of a local path (no-op for remote paths)."""
-    if "://" in path and not path.startswith("file:"):
-        return
-    os.makedirs(os.path.dirname(local_path(path)) or ".", exist_ok=True)
-
-
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A small table of literal rows built in the JVM (no Python workers are started).
 

@@ -15,7 +15,6 @@ not match the layout. Values are not parsed or trimmed here.
 from __future__ import annotations
 
 import datetime as dt
-import itertools
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -49,20 +48,6 @@ def check_layout(columns: list[str], layout: str, with_meta: bool = True) -> Non
         raise FeedLayoutError(f"{layout} feed layout mismatch: missing {missing}, unexpected {extra}")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that came out narrower than the session's parallelism.
-
-    Feed parsing is CPU-bound per line; a feed stored in a few large row groups would
-    otherwise be parsed by a few tasks while the other cores idle. Applied after any
-    filters and just before parsing. A scan that already has enough partitions (any
-    large input) is returned unchanged, with no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
-        return df.repartition(target)
-    return df
-
-
 def read_feed_lines(spark: SparkSession, path: str, layout: str) -> DataFrame:
     """Read a feed line table with the layout's explicit schema, checking its columns."""
     ensure_utc(spark)
@@ -203,22 +188,9 @@ def all_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         as_raw(feed_table(spark, tables_dir, "MODIS")))
 
 
-def case_variants(text: str, limit: int = 64) -> list[str] | None:
-    """All upper/lower-case spellings of a short text (for a pushable IN filter)."""
-    options = [sorted({ch.lower(), ch.upper()}) for ch in text]
-    count = 1
-    for o in options:
-        count *= len(o)
-    if count > limit:
-        return None
-    return ["".join(p) for p in itertools.product(*options)]
-
-
 def country_predicate(country: str) -> Column:
     """Country folder equal to ``country`` ignoring case."""
-    variants = case_variants(country)
-    same = F.upper(F.col("country")) == F.lit(country.upper())
-    return F.col("country").isin(variants) & same if variants else same
+    return F.upper(F.col("country")) == F.lit(country.upper())
 
 
 def landing_window(days: int, as_of) -> tuple[dt.datetime, dt.datetime]:

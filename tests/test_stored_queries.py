@@ -13,7 +13,7 @@ from .conftest import assert_same_rows
 CASES = [
     (det.hotspots_date_range, det.HOTSPOTS_IN_DEFAULT_RANGE_SQL),
     (det.hotspots_bbox, det.HOTSPOTS_IN_VIEWPORT_SQL),
-    (det.hotspots_by_attributes, det.ACTIVE_HOTSPOTS_SQL),
+    (det.hotspots_by_attributes, det.HOTSPOT_ATTRIBUTES_SQL),
     (det.hotspots_min_frp, det.HOTSPOTS_AT_LEAST_50_MW_SQL),
     (det.hotspot_by_id, det.HOTSPOT_1_SQL),
     (det.public_columns, det.HOTSPOTS_PUBLIC_SQL),
@@ -32,9 +32,9 @@ CASES = [
     (al.alerts_by_severity, al.ALERTS_PER_SEVERITY_SQL),
     (al.alerts_by_status, al.ALERTS_PER_STATUS_SQL),
     (al.alerts_summary, al.ALERTS_SUMMARY_SQL),
-    (us.users_filter, us.ACTIVE_USERS_SQL),
+    (us.users_filter, us.USERS_SQL),
     (us.user_by_id, us.USER_1_SQL),
-    (us.users_page, us.ACTIVE_USERS_FIRST_PAGE_SQL),
+    (us.users_page, us.USERS_FIRST_PAGE_SQL),
 ]
 
 
@@ -66,14 +66,13 @@ def test_pages_are_disjoint_and_cover(spark, small_dir):
     assert sorted(seen) == list(range(1, total + 1))
 
 
-def test_deep_slices_match_top_k(spark, small_dir):
+def test_slices_continue_each_other(spark, small_dir):
     hs = det.public(det.read_table(spark, small_dir, "hotspots"), "hotspots")
+    whole = sorted(det.slice_ordered(hs, det.newest_first(), 0, 200_000).collect(), key=lambda r: r.position)
+    assert len(whole) == hs.count()
     for skip, limit in ((0, 25), (40, 30), (600, 100)):
-        top = det.slice_ordered(hs, det.newest_first(), skip, limit).collect()
-        deep = det.slice_ordered(hs, det.newest_first(), skip, limit, deep_rows=0).collect()
-        key = lambda r: r.position
-        assert [tuple(r) for r in sorted(top, key=key)] == [
-            tuple(r[c] for c in top[0].__fields__) for r in sorted(deep, key=key)] if top else not deep
+        part = sorted(det.slice_ordered(hs, det.newest_first(), skip, limit).collect(), key=lambda r: r.position)
+        assert part == whole[skip:skip + limit]
 
 
 def test_box_edges_and_errors(spark, small_dir):
