@@ -137,9 +137,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs = marks.join(firsts, "mark").filter("place > first").select("place", "first").distinct()
     later = sheets.select(place.alias("place"), F.col("lines").alias("later"), F.col("words").alias("later_words"))
     earlier = sheets.select(place.alias("first"), F.col("lines").alias("earlier"), F.col("words").alias("earlier_words"))
-    cuts = (pairs.join(later.dropDuplicates(["place"]), "place").join(earlier.dropDuplicates(["first"]), "first")
-            .select("place.row_id", "place.row_hash", "later", "earlier", "later_words", "earlier_words")
-            .mapInArrow(_alignments(min_words), f"row_id {id_type}, row_hash long, cut array<int>"))
+    # Staged, so that the join can split a document that very many others repeat.
+    cuts = common.stage(
+        pairs.join(later.dropDuplicates(["place"]), "place").join(earlier.dropDuplicates(["first"]), "first")
+        .select("place.row_id", "place.row_hash", "later", "earlier", "later_words", "earlier_words")
+        .mapInArrow(_alignments(min_words), f"row_id {id_type}, row_hash long, cut array<int>"), "cuts")
     return (cuts.groupBy("row_id", "row_hash").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))
             .filter(F.size("cut") > 0))
 
