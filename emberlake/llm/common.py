@@ -21,6 +21,7 @@ LOWER = "abcdefghijklmnopqrstuvwxyz"
 
 # Everything that separates words: ASCII characters other than letters and digits.
 WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+ANY_CASE_WORD_BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 # Rows per Arrow batch for texts: long documents must not add up to huge batches.
 TEXT_BATCH_ROWS = 2000
@@ -62,6 +63,11 @@ def word_array(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(text), WORD_BREAK), "")
 
 
+def word_count(text: Column) -> Column:
+    """The number of words, which letter case does not change."""
+    return F.size(F.array_remove(F.split(text, ANY_CASE_WORD_BREAK), "")).cast("long")
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to the shared work folder and read it back.
 

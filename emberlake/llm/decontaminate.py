@@ -122,7 +122,8 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
     found = hits.groupBy("row_id", "row_hash").agg(
         covered["words"].cast("long").alias("n_hit"), F.collect_set("item_id").alias("items"),
         F.array_sort(F.collect_set(F.struct("first", "last"))).alias("spans"))
-    sizes = doc_words.select("row_id", "row_hash", F.size("words").cast("long").alias("n_words"))
+    rows = common.keyed_texts(docs, id_col, text_col)
+    sizes = rows.select("row_id", "row_hash", common.word_count(F.col("text")).alias("n_words"))
     return (sizes.join(found, common.same_row(sizes, found), "left")
             .select(sizes["row_id"], sizes["row_hash"], "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast(found.schema["items"].dataType)).alias("items"),
