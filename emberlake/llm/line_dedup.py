@@ -158,7 +158,8 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("c.cut"))
     kept = F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
     key = F.col(f"d.`{id_col}`").eqNullSafe(F.col("c.row_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("c.row_hash"))
-    return docs.alias("d").join(cuts.alias("c"), key, "left").select(*[
+    # The deletions grow with the corpus, so they are merged in at any size, never broadcast.
+    return docs.alias("d").join(cuts.alias("c").hint("merge"), key, "left").select(*[
         F.when(F.col("c.cut").isNull(), text).otherwise(kept).alias(c) if c == text_col else F.col(f"d.`{c}`")
         for c in docs.columns])
 
