@@ -36,30 +36,43 @@ def winnow(texts: DataFrame, span: int, gram: int) -> DataFrame:
     # A gram's place in its window takes the lowest bits of its hash, so that one minimum
     # gives the smallest hash and, among equal ones, the leftmost.
     places = 1 << (windows - 1).bit_length()
-    grams = (texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-             .withColumn("grams", F.transform("hashes", lambda h, i: F.xxhash64(
-                 h, *[F.get(F.col("hashes"), i + j) for j in range(1, gram)]).bitwiseAND(F.lit(-places)))))
+    # One row per window, so that the rest is compiled code instead of array functions,
+    # which Spark interprets element by element.
     starts = F.when(F.size("words") >= span, F.sequence(F.lit(0), F.size("words") - span))
+    rows = (texts.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
+            .select("row_id", "row_hash", "words", "hashes", F.explode_outer(starts).alias("start"))
+            .filter(F.col("start").isNotNull()))
 
-    def pick(start: Column) -> Column:
-        own = [F.get(F.col("grams"), start + j) + j for j in range(windows)]
+    def with_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+        return df.select("row_id", "row_hash", "words", "start", *[c.alias(name) for name, c in columns.items()])
+
+    def gram_hash(first: int) -> Column:
+        mixed = F.col(f"word{first}")
+        for j in range(1, gram):
+            mixed = mixed.bitwiseXOR(F.shiftleft(f"word{first + j}", j))
+        return mixed.bitwiseAND(F.lit(-places))
+
+    def smallest(first: int) -> Column:
+        own = [F.col(f"gram{first + j}").bitwiseOR(F.lit(j)) for j in range(windows)]
         return F.least(*own) if windows > 1 else own[0]
 
-    def place(value: Column, start: Column) -> Column:
-        return start + value.bitwiseAND(F.lit(places - 1)).cast("int")
-
-    picks = grams.withColumn("picks", F.transform(starts, pick))
-    new = picks.withColumn("new", F.filter(
-        F.transform("picks", lambda v, i: F.struct(
-            v.bitwiseAND(F.lit(-places)).alias("mark"), place(v, i).alias("at"),
-            ((i > 0) & (place(F.get(F.col("picks"), i - 1), i - 1) == place(v, i))).alias("again"))),
-        lambda x: ~x["again"]))
-    # An inner explode would first compute the whole array again, per element, to skip empty ones.
-    return (new.select("row_id", "row_hash", "words", F.explode_outer("new").alias("new"))
-            .filter(F.col("new").isNotNull())
-            .select("row_id", "row_hash", F.col("new.mark").alias("mark"), F.col("new.at").alias("at"),
-                    F.slice("words", F.greatest(F.col("new.at") - reach, F.lit(0)) + 1, reach + span).alias("near"),
-                    F.least(F.col("new.at"), F.lit(reach)).alias("middle")))
+    def place(value: str) -> Column:
+        return F.col(value).bitwiseAND(F.lit(places - 1)).cast("int")
+
+    # Word and gram 0 are those just before the window: they tell what the last window selected.
+    rows = with_columns(rows, {f"word{j}": F.get("hashes", F.col("start") + (j - 1)) for j in range(span + 1)})
+    rows = with_columns(rows, {f"gram{j}": gram_hash(j) for j in range(windows + 1)})
+    rows = with_columns(rows, {"last": smallest(0), "pick": smallest(1)})
+    # A filter on "last" and "pick" would be moved below them with all they are made of, in
+    # a method too large to compile; one on a generated column stays here.
+    again = (F.col("start") > 0) & (place("last") == place("pick") + 1)
+    rows = (rows.select("row_id", "row_hash", "words", "start",
+                        F.explode_outer(F.array(F.when(~again, F.col("pick")))).alias("pick"))
+            .filter(F.col("pick").isNotNull()))
+    at = F.col("start") + place("pick")
+    return rows.select("row_id", "row_hash", F.col("pick").bitwiseAND(F.lit(-places)).alias("mark"), at.alias("at"),
+                       F.slice("words", F.greatest(at - reach, F.lit(0)) + 1, reach + span).alias("near"),
+                       F.least(at, F.lit(reach)).alias("middle"))
 
 
 def _matching_run(step: int, first: int, length: int) -> Column:
