@@ -33,8 +33,8 @@ from pyspark.sql import functions as F
 from ..clock import check_days, resolve_ingest_as_of
 from ..session import checkpointed, literal_rows, scratch_path
 from .. import schemas
-from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, glob_matches, read_feed_csv, read_feed_lines,
-                             select_sensors_lines, sensor_csv_glob, unique_sensors)
+from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, glob_matches, landing_window, read_feed_csv,
+                             read_feed_lines, select_sensors_lines, sensor_csv_glob, unique_sensors)
 from ..sources.tables import conform, read_store, table_path
 from ..functions.fields import resolve_sensor, sensor_family
 from ..operators.feed_parse import normalize, parse_tagged, with_layout
@@ -68,12 +68,13 @@ class FeedSources:
         return self.viirs if layout == "VIIRS" else self.modis
 
 
-def _read_sensor(spark: SparkSession, sources: FeedSources, name: str, layout: str) -> DataFrame:
-    """One sensor's landed lines. For CSV, a sensor with no folder has no lines; headers
-    are checked as files are read."""
+def _read_sensor(spark: SparkSession, sources: FeedSources, name: str, layout: str, country: str | None,
+                 landed: tuple | None) -> DataFrame:
+    """One sensor's landed lines. For CSV, only files of the country and landing dates are
+    read, a sensor without any has no lines, and headers are checked as files are read."""
     if sources.csv_root is None:
         return read_feed_lines(spark, sources.path(layout), layout)
-    pattern = sensor_csv_glob(sources.csv_root, name)
+    pattern = sensor_csv_glob(sources.csv_root, name, country, landed)
     if not glob_matches(spark, pattern):
         return literal_rows(spark, [], ", ".join(
             [f"{n} {t.simpleString()}" for n, t in schemas.FEED_META] + [f"{f} string" for f in schemas.LAYOUTS[layout]]))
@@ -108,7 +109,8 @@ def stage_readable(readable: list, stage) -> tuple[DataFrame | None, list]:
         return stage(sound), failed
 
 
-def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple[int, str]]):
+def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple[int, str]],
+                  country: str | None = None, landed: tuple | None = None):
     """Split listed sensors into readable ones (with their lines) and failures.
 
     Each source is checked on its own, so one unreadable source fails only its sensor.
@@ -117,7 +119,7 @@ def check_sources(spark: SparkSession, sources: FeedSources, sensors: list[tuple
     for rank, name in sensors:
         layout = sensor_family(name)
         try:
-            lines = _read_sensor(spark, sources, name, layout)
+            lines = _read_sensor(spark, sources, name, layout, country, landed)
         except (FeedLayoutError, OSError, ValueError, RuntimeError) as exc:
             failed.append((rank, name, root_cause(exc)))
             continue
@@ -232,7 +234,7 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
     """Run an ingest of ``sensors`` for ``country`` over ``days`` landing dates."""
     days = check_days(days, 1, 10)
     listed = unique_sensors(sensors)
-    readable, failed = check_sources(spark, sources, listed)
+    readable, failed = check_sources(spark, sources, listed, country, landing_window(days, as_of))
     stored = read_store(spark, store_paths + [append_path], "hotspots", as_of)
 
     def stage(chosen: list) -> DataFrame | None:

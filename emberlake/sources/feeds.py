@@ -125,14 +125,29 @@ def csv_lines(raw: DataFrame, layout: str, keep: list[str] | None = None) -> Dat
         *cols, *[F.col(c) for c in keep or []])
 
 
-def sensor_csv_glob(root: str, sensor: str | list[str]) -> str:
-    """Glob of sensors' landed CSV files: their folders in any letter case, aliases too."""
+def any_case(name: str) -> str:
+    """Glob of a folder name in any letter case; signs with a meaning in globs match any character."""
+    return "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() and len(c.lower() + c.upper()) == 2
+                   else c if c.isalnum() or c in "_- " else "?" for c in name)
+
+
+def sensor_csv_glob(root: str, sensor: str | list[str], country: str | None = None,
+                    landed: tuple[dt.datetime, dt.datetime] | None = None) -> str:
+    """Glob of sensors' landed CSV files: their folders in any letter case, aliases too.
+
+    With a ``country`` and the bounds of a ``landing_window``, files of other countries
+    and landing dates are not matched, so they are never opened.
+    """
     names = []
     for one in [sensor] if isinstance(sensor, str) else sensor:
         canon = canonical_sensor(one)
         names += [canon] + [alias for alias, target in SENSOR_ALIASES.items() if target == canon]
-    spelled = ["".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in n) for n in names]
-    return f"{root.rstrip('/')}/{{{','.join(spelled)}}}/*/*.csv"
+    files = "*.csv"
+    if landed is not None:
+        days = [landed[0] + dt.timedelta(days=i) for i in range((landed[1] - landed[0]).days)]
+        files = f"*_{{{','.join(day.strftime('%Y%m%d') for day in days)}}}T????.csv"
+    folder = "*" if country is None else any_case(country)
+    return f"{root.rstrip('/')}/{{{','.join(map(any_case, names))}}}/{folder}/{files}"
 
 
 def csv_landing_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None) -> DataFrame:

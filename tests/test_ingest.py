@@ -146,6 +146,9 @@ def test_ingest_from_landed_csv_files(spark, tmp_path):
         "-31.40000,-64.20000,330.1,0.4,0.4,2025-08-01,0342,N,VIIRS,n,2.0NRT,290.1,5.5,N",
         "-32.00000,-65.00000,331.0,0.4,0.4,2025-08-01,0400,N20,VIIRS,h,2.0NRT,291.0,7.5,N"])
     land(root / "MODIS_NRT" / "ARG", "p00_20250802T0600.csv", ["lat,lon", "1,2"])
+    # Damaged files of another country and of an old date are not opened.
+    land(root / "VIIRS_SNPP_NRT" / "BRA", "p00_20250802T0600.csv", ["lat,lon", "1,2"])
+    land(root / "VIIRS_SNPP_NRT" / "ARG", "p00_20200802T0600.csv", ["lat,lon", "1,2"])
     store = str(tmp_path / "store.parquet")
     spark.range(1).selectExpr("CAST(5 AS BIGINT) AS id", "CAST(NULL AS DATE) AS acq_date",
                               "CAST(NULL AS STRING) AS external_id").write.parquet(store)
