@@ -1,9 +1,10 @@
 """Repeated passages deleted from later documents by aligning pairs of documents.
 
-Candidate pairs come from rare line hashes: from every line on, the hash of as many
-whole lines as make up ``min_words`` words, long enough not to repeat by chance. Each
-such hash pairs its later holders with its first one, so a passage in very many documents
-gives one pair per document. A pair's lines are aligned by patience diff (lines unique on
+Candidate pairs come from rare line hashes: from every line on and up to every line, the
+hash of as many whole lines as make up ``min_words`` words, long enough not to repeat by
+chance. Each such hash pairs its later holders with its first one, so a passage in very
+many documents gives one pair per document, and every line of a passage lies in some hash
+whose first holder has that line too. A pair's lines are aligned by patience diff (lines unique on
 both sides, in the longest common order, grown over equal neighbours), and aligned blocks
 of at least ``min_words`` words are deleted from the later document. Blocks that moved or
 repeat, which an alignment cannot hold, are then looked up by their hashes.
@@ -26,20 +27,32 @@ from emberlake.llm import common
 MIN_WORDS = 50
 
 
-def passage_marks(lines: list[int], words: list[int], min_words: int) -> dict[int, int]:
-    """Start line -> hash of the fewest lines from there on that hold ``min_words`` words."""
-    marks, end, held = {}, 0, 0
-    raw = np.array(lines, np.int64).tobytes()
+def passage_marks(lines: list[int], words: list[int], min_words: int) -> dict[tuple[int, int], int]:
+    """``(start, end)`` -> hash of the lines between, for the fewest lines that hold
+    ``min_words`` words from each line on and up to each line.
+
+    Every line of a longer passage lies in one of the passage's own marks: in the one that
+    starts with it or, near the passage's end, in the one that ends with the passage.
+    """
+    spans, end, held = set(), 0, 0
     for start in range(len(lines)):
         while end < len(lines) and held < min_words:
             held += words[end]
             end += 1
         if held < min_words:
             break
-        if words[start]:
-            marks[start] = xxhash.xxh64_intdigest(raw[8 * start:8 * end]) - (1 << 63)
+        spans.add((start, end))
         held -= words[start]
-    return marks
+    start, held = 0, 0
+    for end in range(1, len(lines) + 1):
+        held += words[end - 1]
+        while start < end and held - words[start] >= min_words:
+            held -= words[start]
+            start += 1
+        if held >= min_words:
+            spans.add((start, end))
+    raw = np.array(lines, np.int64).tobytes()
+    return {(start, end): xxhash.xxh64_intdigest(raw[8 * start:8 * end]) - (1 << 63) for start, end in sorted(spans)}
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -79,13 +92,12 @@ def repeated_lines(later: list[int], earlier: list[int], words: list[int], earli
     for a, b in _longest_rising([(a, place[line]) for a, line in enumerate(later) if count_a[line] == 1 and line in place]):
         if a >= done:
             done = grow(a, b)
-    moved = {}
-    for b, mark in passage_marks(earlier, earlier_words, min_words).items():
+    moved: dict[int, int] = {}
+    for (b, _), mark in passage_marks(earlier, earlier_words, min_words).items():
         moved.setdefault(mark, b)
-    done = 0
-    for a, mark in passage_marks(later, words, min_words).items():
-        if a >= done and mark in moved and a not in cut:
-            done = grow(a, moved[mark])
+    for (a, end), mark in passage_marks(later, words, min_words).items():
+        if mark in moved and not cut.issuperset(range(a, end)):
+            grow(a, moved[mark])
     return cut
 
 

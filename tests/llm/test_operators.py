@@ -177,6 +177,26 @@ def test_repeated_passages_leave_one_copy(spark):
                    None: lone[7]}
 
 
+def test_every_line_of_a_repeated_passage_goes(spark):
+    rng = random.Random(3)
+    shared, tail = prose(rng, 60), prose(rng, 10)
+    pool = [prose(rng, n) for n in (0, 4, 9, 17, 26, 33, 48, 55, 70)]
+    rows = [(0, shared), (1, f"{shared}\n{tail}"), (2, f"{shared}\n{tail}"), (3, f"{tail}\n{shared}\n{tail}")]
+    for i in range(4, 60):
+        start = rng.randrange(len(pool))
+        rows.append((i, "\n".join([*pool[start:start + rng.randint(1, 4)], *rng.choices(pool, k=rng.randint(0, 4))])))
+    want, earlier = {}, set()
+    for i, text in rows:
+        lines = text.split("\n")
+        runs = {(a, b): tuple(lines[a:b]) for a, b in itertools.combinations(range(len(lines) + 1), 2)
+                if len(" ".join(lines[a:b]).split()) >= 50}
+        cut = {n for (a, b), run in runs.items() if run in earlier for n in range(a, b)}
+        want[i] = "\n".join(line for n, line in enumerate(lines) if n not in cut)
+        earlier.update(runs.values())
+    assert want[1] == tail and want[2] == ""
+    assert {r.doc_id: r.text for r in line_dedup.without_repeats(frame(spark, rows)).collect()} == want
+
+
 def test_line_dedup_keeps_columns_and_rows(spark, texts):
     got = line_dedup.without_repeats(frame(spark, texts))
     assert got.columns == ["doc_id", "text", "row_id", "words", "score"] and got.count() == len(texts)
