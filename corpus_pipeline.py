@@ -29,9 +29,16 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = simhash.near_duplicates(docs).filter("kept").select("row_id", "row_hash")
-    return common.rows_matching(docs, kept, "left_semi")
+    """Keep one row of each group of near duplicates, also where rows repeat both id and text."""
+    kept = (simhash.near_duplicates(docs).filter("kept").groupBy("row_id", "row_hash")
+            .agg(F.count(F.lit(1)).alias("rows")))
+    kept = common.stage(kept, "kept-documents")
+    once = common.rows_matching(docs, kept.filter("rows = 1"), "left_semi")
+    repeated = kept.filter("rows > 1")
+    if repeated.isEmpty():
+        return once
+    rows = common.rows_matching(docs, repeated, "left_semi").withColumn("row_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return once.union(rows.dropDuplicates(["doc_id", "row_hash"]).drop("row_hash"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

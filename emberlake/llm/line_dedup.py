@@ -137,11 +137,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hash. Null and empty texts repeat nothing, and rows that repeat both id and text are
     one document. Passages that a document repeats only within itself stay.
     """
+    return _passages_to_cut(_staged_sheets(docs, id_col, text_col, min_words), min_words)
+
+
+def _staged_sheets(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
     common.text_batches(docs.sparkSession)
     id_type = docs.schema[id_col].dataType.simpleString()
-    sheets = common.stage(common.keyed_texts(docs, id_col, text_col).mapInArrow(
+    return common.stage(common.keyed_texts(docs, id_col, text_col).mapInArrow(
         _sheets(min_words),
         f"row_id {id_type}, row_hash long, lines array<long>, words array<int>, marks array<long>"), "lines")
+
+
+def _passages_to_cut(sheets: DataFrame, min_words: int) -> DataFrame:
+    id_type = sheets.schema["row_id"].dataType.simpleString()
     place = F.struct(F.col("row_id").isNull().alias("missing"), "row_id", "row_hash")
     marks = sheets.select(place.alias("place"), F.explode("marks").alias("mark"))
     firsts = (marks.groupBy("mark").agg(F.min("place").alias("first"), F.max("place").alias("last"))
@@ -158,13 +166,35 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             .filter(F.size("cut") > 0))
 
 
+def _text_in_one_row(docs: DataFrame, repeated: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` with the text of each document in ``repeated`` left in one of its rows, empty in the others."""
+    once = common.rows_matching(docs, repeated, "left_anti", id_col, text_col)
+    # Staged, so that a row keeps its number however often it is read.
+    rows = common.stage(
+        common.rows_matching(docs, repeated, "left_semi", id_col, text_col)
+        .select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                F.monotonically_increasing_id().alias("number")), "repeated-rows")
+    text = F.col(f"row.`{text_col}`")
+    firsts = (rows.groupBy(F.col(f"row.`{id_col}`").alias("row_id"), F.xxhash64(text).alias("row_hash"))
+              .agg(F.min("number").alias("number")).select("number", F.lit(True).alias("first")))
+    return once.union(rows.join(firsts, "number", "left").select(*[
+        F.when(F.col("first"), text).otherwise("").alias(c) if c == text_col else F.col(f"row.`{c}`")
+        for c in docs.columns]))
+
+
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_words: int = MIN_WORDS) -> DataFrame:
     """All rows and columns of ``docs``, with repeated passages deleted from the texts.
 
-    A document that only repeats earlier ones is left with an empty text.
+    A document that only repeats earlier ones is left with an empty text. So are, but for
+    one, rows that repeat both id and text, if the text is long enough to be a passage.
     """
-    cuts = repeated_passages(docs, id_col, text_col, min_words)
+    sheets = _staged_sheets(docs, id_col, text_col, min_words)
+    cuts = _passages_to_cut(sheets, min_words)
+    repeated = common.stage(sheets.filter(F.size("marks") > 0).groupBy("row_id", "row_hash").count()
+                            .filter("count > 1").select("row_id", "row_hash"), "repeated-documents")
+    if not repeated.isEmpty():
+        docs = _text_in_one_row(docs, repeated, id_col, text_col)
     text = F.col(f"d.`{text_col}`")
     lines = F.split(text, "\n")
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("c.cut"))

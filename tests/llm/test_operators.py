@@ -20,6 +20,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from emberlake.llm import (common, decontaminate, exact_dedup, license_scan, line_dedup, packing, quality, simhash,
                            token_records, tokens, toxicity, warc)
 
@@ -111,6 +112,15 @@ def test_near_duplicates(spark, texts):
     assert {r.component_id for r in got if r.kept} == set(least.values())
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark, texts):
+    rows = [r for r in texts if r[1] is None or len(r[1]) < 5000]
+    rows += [(None, "no id, three times")] * 3 + [(None, ""), (None, None)]
+    got = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows), "")
+    assert got.columns == ["doc_id", "text", "row_id", "words", "score"]
+    root = components_by_hand({fingerprint_by_hand(t) for _, t in rows})
+    assert Counter(root[fingerprint_by_hand(r.text)] for r in got.collect()) == Counter(set(root.values()))
+
+
 @pytest.mark.parametrize("crowded", [4096, 3])
 def test_close_fingerprints_lose_no_pair(spark, monkeypatch, crowded):
     monkeypatch.setattr(simhash, "CROWDED", crowded)
@@ -197,6 +207,17 @@ def test_every_line_of_a_repeated_passage_goes(spark):
     assert {r.doc_id: r.text for r in line_dedup.without_repeats(frame(spark, rows)).collect()} == want
 
 
+def test_repeated_rows_keep_a_passage_once(spark):
+    rng = random.Random(6)
+    first, second, third = (prose(rng, 60) for _ in range(3))
+    rows = [(1, first), (2, f"{first}\n{second}\nend"), (2, f"{first}\n{second}\nend"), (None, third), (None, third),
+            (None, third), (3, "short"), (3, "short"), (None, None), (None, None)]
+    got = line_dedup.without_repeats(frame(spark, rows)).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter(
+        [(1, first), (2, f"{second}\nend"), (2, ""), (None, third), (None, ""), (None, ""), (3, "short"), (3, "short"),
+         (None, None), (None, None)])
+
+
 def test_line_dedup_keeps_columns_and_rows(spark, texts):
     got = line_dedup.without_repeats(frame(spark, texts))
     assert got.columns == ["doc_id", "text", "row_id", "words", "score"] and got.count() == len(texts)
