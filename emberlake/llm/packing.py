@@ -28,10 +28,10 @@ from emberlake.llm.tokens import shared_encoder
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-SIZE_GROUPS = 256
+SIZE_GROUPS = 1024
 
 # Pieces shorter than this part of a sequence are placed last, by best fit.
-SHORT_PART = 16
+SHORT_PART = 3
 
 
 def _size_groups(counts: dict[int, int], groups: int) -> list[list[list[int]]]:

@@ -300,7 +300,7 @@ def test_packing_plan_is_tight():
         for n in lengths:
             used[n] += times
     assert used == counts
-    assert sum(t for _, t in plan) <= 1.02 * sum(n * c for n, c in counts.items()) / 2048
+    assert sum(t for _, t in plan) <= 1.001 * sum(n * c for n, c in counts.items()) / 2048
 
 
 def test_archives_round_trip(spark, tmp_path):
