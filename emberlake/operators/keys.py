@@ -2,8 +2,8 @@
 
 A detection's key is ``(acq_date, external_id)``. The date is part of the key, so on a
 store partitioned by ``acq_date`` the key joins prune to the batch's dates (``on_dates``
-lists a batch's distinct dates, a short list; dynamic partition pruning does the same
-inside a join). Keys themselves never go through the driver.
+joins the store to them, and dynamic partition pruning picks the folders). Keys
+themselves never go through the driver.
 
 Within a batch one row per key survives: the lowest sensor rank, then the smallest
 ``source_file``, then the smallest ``line_no``. It is chosen with ``min`` over a struct
@@ -50,12 +50,12 @@ def stored_keys(stored: DataFrame) -> DataFrame:
 def on_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored rows on the batch's acquisition dates only.
 
-    The distinct dates of a batch are few (one per day it covers), so they are listed and
-    applied as a plain filter: on a store partitioned by ``acq_date`` only those folders
-    are read, whatever join strategy follows.
+    A semi-join on the distinct dates: on a store partitioned by ``acq_date`` only those
+    folders are read. That pruning needs a broadcast, which the number of days from year 1
+    to 9999 bounds, and a comparison on the dates' side, which every date passes.
     """
-    dates = [r[0] for r in batch.select("acq_date").filter(F.col("acq_date").isNotNull()).distinct().collect()]
-    return stored.filter(F.col("acq_date").isin(dates)) if dates else stored.limit(0)
+    dates = batch.filter(F.col("acq_date") >= F.lit("0001-01-01").cast("date")).select(F.col("acq_date").alias("batch_date"))
+    return stored.join(F.broadcast(dates.distinct()), F.col("acq_date") == F.col("batch_date"), "left_semi")
 
 
 def existing(batch: DataFrame, stored: DataFrame) -> DataFrame:

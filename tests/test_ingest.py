@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from emberlake.plans import ingest
 from emberlake.plans.tables import hotspots_append
 from emberlake.operators import keys
+from emberlake.session import checkpointed
 from emberlake.sources.feeds import read_feed_csv
 from emberlake.sources.tables import table_path
 
@@ -53,6 +54,18 @@ def test_valid_rows_split_into_inserted_repeated_and_stored(spark, small_dir):
         assert n_valid == row.inserted + row.repeated + n_stored
 
 
+def test_batch_dates_prune_the_store_without_a_list(spark, tmp_path):
+    days = spark.range(40).selectExpr("id", "date_add(date'2025-07-01', int(id)) AS acq_date")
+    days.write.partitionBy("acq_date").parquet(str(tmp_path / "store"))
+    stored = spark.read.parquet(str(tmp_path / "store"))
+    batch = checkpointed(days.filter("id % 20 = 3").union(spark.sql("SELECT 0L, CAST(NULL AS date)")))
+    found = keys.on_dates(stored.union(stored), batch)
+    assert sorted(r.id for r in found.collect()) == [3, 3, 23, 23]
+    plan = found._jdf.queryExecution().toString()
+    assert "dynamicpruning" in plan and "2025-07-04" not in plan
+    assert keys.on_dates(stored, batch.limit(0)).count() == 0
+
+
 def test_failing_source_does_not_stop_the_rest(spark, small_dir, tmp_path):
     bad = str(tmp_path / "bad_modis.parquet")
     spark.createDataFrame([("x",)], "something string").write.parquet(bad)
