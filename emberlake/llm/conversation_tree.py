@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.llm import common
+from emberlake.llm.counters import counters_above, read_bits
 from emberlake.session import checkpointed
 
 # A prefix's digest is a polynomial of its turns' digests modulo this prime.
@@ -35,7 +36,6 @@ BASE = 0x5851F42D4C957F2D14057B7EF767814F
 
 SKETCH_ROWS = 2
 SKETCH_WIDTH = 1 << 24
-_BLOCK = 4096
 
 # A key with more than this share of the rows is joined by broadcast, not by shuffle.
 HOT_SHARE = 1000
@@ -149,50 +149,16 @@ def _slots(nodes: pa.Array) -> np.ndarray:
                      for r in range(SKETCH_ROWS)]).astype(np.int64)
 
 
-def _sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counters of one task, each 0, 1 or 2 for more, in blocks; untouched blocks are left out."""
-    counts = np.zeros(SKETCH_ROWS * SKETCH_WIDTH, np.uint8)
-    for batch in batches:
-        if batch.num_rows:
-            slot, times = np.unique(_slots(batch.column(0)), return_counts=True)
-            counts[slot] = np.minimum(counts[slot] + times, 2)
-    blocks = counts.reshape(-1, _BLOCK)
-    for at in np.array_split(np.flatnonzero(blocks.any(axis=1)), 16):
-        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array([blocks[b].tobytes() for b in at], pa.binary())],
-                                         names=["block", "counts"])
-
-
-def _merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted blocks added up; of each, one bit per counter says whether it exceeds one."""
-    block, total, found = None, None, []
-    for batch in batches:
-        for at, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            if at != block:
-                found.append((block, total))
-                block, total = at, np.zeros(_BLOCK, np.uint8)
-            total = np.minimum(total + np.frombuffer(counts, np.uint8), 2)
-    found = [(b, np.packbits(t > 1).tobytes()) for b, t in [*found, (block, total)] if b is not None]
-    yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in found], pa.int32()), pa.array([t for _, t in found], pa.binary())],
-                                     names=["block", "many"])
-
-
 def screened(rows: DataFrame) -> DataFrame:
     """``rows`` with ``single``, true only where the node has certainly one member, and
     ``tail``, true only where the node above has one, too."""
-    merged = (rows.select("node").mapInArrow(_sketch_task, "block int, counts binary").repartition("block")
-              .sortWithinPartitions("block").mapInArrow(_merge_blocks, "block int, many binary"))
-    bits = np.zeros((SKETCH_ROWS * SKETCH_WIDTH // _BLOCK, _BLOCK // 8), np.uint8)
-    # The sketch has a fixed size: SKETCH_ROWS * SKETCH_WIDTH bits.
-    for block, many in merged.collect():
-        bits[block] = np.frombuffer(many, np.uint8)
-    shared = rows.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    bits = counters_above(rows.select("node"), lambda batch: _slots(batch.column(0)), SKETCH_ROWS * SKETCH_WIDTH, 1)
+    shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                slots = _slots(batch.column("node"))
-                many = shared.value[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8) & 1
-                single = ~many.astype(bool).all(axis=0)
+                single = ~read_bits(shared.value, _slots(batch.column("node"))).all(axis=0)
                 # A conversation's rows follow one another.
                 tail = single & np.append(False, single[:-1]) & (batch.column("depth").to_numpy() > 0)
                 yield batch.append_column("single", pa.array(single)).append_column("tail", pa.array(tail))
