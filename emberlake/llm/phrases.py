@@ -2,21 +2,20 @@
 
 Each text is hashed once, byte by byte, into running sums of a polynomial; the fingerprint
 of any word sequence is then a difference of two sums (Rabin-Karp). Tasks count equal
-fingerprints and pass on, for each, its count and one place where it occurs. Only frequent
-ones are looked up in the texts, so rare sequences never become strings.
+fingerprints and pass on, for each, its count and a pointer to a text that has it. Only
+frequent ones are looked up in their texts, so rare sequences never become strings.
 
 A fingerprint is taken modulo 2^64. A second one, modulo a prime, travels with it: where
 sequences share the first but not the second, both texts are looked up and counted apart.
 
-A sequence can only be frequent if both sequences one word shorter are. Longer ones are
-therefore screened with a bitmap of the frequent shorter ones. Its size is fixed; where it
+A sequence can only be frequent if both sequences one word shorter are. Each length is
+therefore screened with a bitmap of the frequent sequences before it. Its size is fixed; where it
 fills up, more rare sequences are counted and the result stays the same.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -36,14 +35,14 @@ TOP = 2000
 ABSORBED_PERCENT = 80
 UNKNOWN_LANGUAGE = "und"
 
-SCREEN_BITS = 1 << 27
+SCREEN_BITS = 1 << 26
 
 _BASE = 0x9E3779B97F4A7C15
 _PRIME = (1 << 31) - 1
 _PRIME_BASE = 1_103_515_245
 
 # Texts are hashed in parts of about this many bytes, and counted in groups of sequences.
-_PART_BYTES = 1 << 20
+_PART_BYTES = 1 << 17
 _GROUP_ROWS = 2_000_000
 _BATCH_ROWS = 200_000
 
@@ -55,10 +54,12 @@ _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _STOP
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
-_COUNTED = "lang string, size int, print long, check int, times long, doc long, at long"
+_COUNTED = "print long, check int, times long, doc long"
+# The check value of rows that count all words of a language.
+_ALL_WORDS = -1
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Powers of both bases and of their inverses."""
     def wrapping(base: int) -> np.ndarray:
@@ -84,27 +85,29 @@ class HashedWords:
         kinds = _KINDS[raw]
         is_word = np.concatenate([[False], kinds == _WORD, [False]])
         edges = np.flatnonzero(is_word[1:] != is_word[:-1])
-        self.starts, ends = edges[::2], edges[1::2]
+        self.starts, self.ends = edges[::2], edges[1::2]
         self.pieces = np.searchsorted(np.flatnonzero(kinds == _STOP), self.starts)
         # Words in lower case, each with one space after it, whatever stood between them.
         kept = is_word[1:-1] | is_word[:-2]
         joined = np.where(kinds[kept] == _WORD, _LOWER[raw[kept]], 32).astype(np.uint64) + np.uint64(1)
-        if len(ends) and ends[-1] == len(raw):
+        if len(self.ends) and self.ends[-1] == len(raw):
             joined = np.append(joined, np.uint64(33))
-        self.places = np.concatenate([[0], np.cumsum(ends - self.starts + 1)])
-        size = 1 << max(20, int(len(joined)).bit_length())
-        self.powers = _powers(size)
+        self.places = np.concatenate([[0], np.cumsum(self.ends - self.starts + 1)])
+        self.powers = _powers(1 << max(18, len(joined).bit_length()))
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(joined * self.powers[0][:len(joined)])])
-        self.prime_sums = np.concatenate(
-            [np.zeros(1, np.uint64), np.cumsum(joined * self.powers[2][:len(joined)] % np.uint64(_PRIME))])
+        terms = joined * self.powers[2][:len(joined)]
+        if len(joined) >= 1 << 24:
+            # Only here could the sum of the terms themselves pass 64 bits.
+            terms %= np.uint64(_PRIME)
+        self.prime_sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms)])
 
     def __len__(self) -> int:
         return len(self.starts)
 
     def sequences(self, size: int) -> np.ndarray:
         """The first words of all sequences of ``size`` words within one piece."""
-        first = np.arange(max(0, len(self) - size + 1))
-        return first[self.pieces[first] == self.pieces[first + size - 1]]
+        last = max(0, len(self) - size + 1)
+        return np.flatnonzero(self.pieces[:last] == self.pieces[size - 1:size - 1 + last])
 
     def prints(self, first: np.ndarray, size: int) -> np.ndarray:
         start, end = self.places[first], self.places[first + size] - 1
@@ -113,114 +116,125 @@ class HashedWords:
     def checks(self, first: np.ndarray, size: int) -> np.ndarray:
         start, end = self.places[first], self.places[first + size] - 1
         prime = np.uint64(_PRIME)
-        return (self.prime_sums[end] - self.prime_sums[start]) % prime * self.powers[3][start] % prime
+        return ((self.prime_sums[end] - self.prime_sums[start]) % prime * self.powers[3][start] % prime).astype(np.int32)
 
 
-def _parts(text: bytes) -> Iterator[tuple[int, bytes]]:
-    """A text in parts that end where no word sequence goes on, and where they start."""
+def _parts(text: bytes) -> Iterator[bytes]:
+    """A text in parts that end where no word sequence goes on."""
     at = 0
     while len(text) - at > _PART_BYTES and (found := _BREAK.search(text, at + _PART_BYTES)):
-        yield at, text[at:found.end()]
+        yield text[at:found.end()]
         at = found.end()
-    yield at, text[at:]
+    yield text[at:]
 
 
-def _screen_slots(prints: np.ndarray, lang: str) -> np.ndarray:
-    """The bit that stands for each fingerprint in a language."""
-    mixed = (prints ^ np.uint64(zlib.crc32(lang.encode()))) * np.uint64(0xD6E8FEB86659FD93)
+def _screen_slots(prints: np.ndarray) -> np.ndarray:
+    """The bit that stands for each fingerprint."""
+    mixed = prints * np.uint64(0xD6E8FEB86659FD93)
     return (mixed >> np.uint64(64 - SCREEN_BITS.bit_length() + 1)).astype(np.int64)
 
 
-def _counted(rows: list[tuple], lang: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Sequences, as (prints, checks, doc, places) arrays, to one row per different one."""
-    prints, checks, docs, places = (np.concatenate(c) for c in zip(*rows))
+def _rows(prints, checks, times, docs) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(prints, pa.int64()), pa.array(checks, pa.int32()), pa.array(times, pa.int64()), pa.array(docs, pa.int64())],
+        names=["print", "check", "times", "doc"])
+
+
+def _counted(found: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """Sequences, as (prints, checks, docs) arrays, to one row per different one."""
+    prints, checks, docs = (np.concatenate(c) for c in zip(*found))
     order = np.argsort(prints)
     prints, checks = prints[order], checks[order]
     new = np.flatnonzero(np.append(len(order) > 0, (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])))
-    times, at = np.diff(np.append(new, len(order))), order[new]
+    times = np.diff(np.append(new, len(order)))
     for i in range(0, len(new), _BATCH_ROWS):
-        some, where = new[i:i + _BATCH_ROWS], at[i:i + _BATCH_ROWS]
-        yield _rows([lang] * len(some), size, prints[some].view(np.int64), checks[some], times[i:i + _BATCH_ROWS], docs[where],
-                    places[where])
-
-
-def _rows(lang, size: int, prints, checks, times, docs, places) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(lang, pa.string()), pa.array(np.full(len(lang), size, np.int32)), pa.array(prints, pa.int64()),
-         pa.array(checks, pa.int32()), pa.array(times, pa.int64()), pa.array(docs, pa.int64()), pa.array(places, pa.int64())],
-        names=["lang", "size", "print", "check", "times", "doc", "at"])
+        some = new[i:i + _BATCH_ROWS]
+        yield _rows(prints[some].view(np.int64), checks[some], times[i:i + _BATCH_ROWS], docs[order[some]])
 
 
-def _counts(sizes: range, screen, print_mask: int):
-    """Rows (lang, doc, text) to counted sequences of ``sizes`` words.
+def _counts(size: int, screen, print_mask: int):
+    """Rows (language, doc, text), both as hashes, to counted sequences of ``size`` words.
 
-    With a ``screen``, only sequences are counted of which both sequences one word shorter
-    are in it. Without one, size 0 counts all words.
+    Only sequences are counted of which both sequences one word shorter are in the
+    ``screen``. Single words have none; with them, the words of each language are counted.
     """
     mask = np.uint64(print_mask)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, waiting = defaultdict(list), defaultdict(int)
-        # Short texts wait for others of their language, to be hashed together.
-        texts, length = defaultdict(list), defaultdict(int)
-        totals = defaultdict(lambda: (0, 0))
-
-        def hashed(lang: str) -> Iterator[pa.RecordBatch]:
-            parts, texts[lang], length[lang] = texts[lang], [], 0
-            words = HashedWords(b"\n".join(part for _, _, part in parts))
-            begins = np.concatenate([[0], np.cumsum([len(part) + 1 for _, _, part in parts])])[:-1]
-            docs, offsets = np.array([d for d, _, _ in parts], np.int64), np.array([o for _, o, _ in parts], np.int64)
-            totals[lang] = (totals[lang][0] + len(words), parts[0][0])
-            for size in sizes:
-                first = words.sequences(size)
-                if screen is not None:
-                    shorter = words.prints(np.arange(max(0, len(words) - size + 2)), size - 1) & mask
-                    known = read_bits(screen.value, _screen_slots(shorter, lang))
-                    first = first[known[first] & known[first + 1]]
-                part = np.searchsorted(begins, words.starts[first], side="right") - 1
-                held[lang, size].append((words.prints(first, size) & mask, words.checks(first, size).astype(np.int32),
-                                         docs[part], words.starts[first] - begins[part] + offsets[part]))
-                waiting[lang, size] += len(first)
-                if waiting[lang, size] > _GROUP_ROWS:
-                    waiting[lang, size] = 0
-                    yield from _counted(held.pop((lang, size)), lang, size)
+        held, waiting, totals = [], 0, {}
+        parts, length = [], 0
+
+        def hashed() -> None:
+            """Count the sequences of the texts that wait, all hashed together."""
+            nonlocal parts, length, waiting
+            langs, docs, texts = zip(*parts)
+            parts, length = [], 0
+            words = HashedWords(b"\n".join(texts))
+            ends = np.cumsum([len(t) + 1 for t in texts])
+            own = np.searchsorted(ends, words.starts, side="right")
+            salts, docs = np.array(langs, np.int64).view(np.uint64), np.array(docs, np.int64)
+            first = words.sequences(size)
+            if screen is None:
+                for lang, doc, number in zip(langs, docs, np.bincount(own, minlength=len(docs)).tolist()):
+                    totals[lang] = (totals.get(lang, (0,))[0] + number, doc)
+            else:
+                shorter = np.arange(max(0, len(words) - size + 2))
+                known = read_bits(screen.value, _screen_slots(words.prints(shorter, size - 1) + salts[own[shorter]] & mask))
+                first = first[known[first] & known[first + 1]]
+            held.append((words.prints(first, size) + salts[own[first]] & mask, words.checks(first, size), docs[own[first]]))
+            waiting += len(first)
 
         for batch in batches:
             for lang, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                for at, part in _parts(text.encode()):
-                    texts[lang].append((doc, at, part))
-                    length[lang] += len(part)
-                    if length[lang] > _PART_BYTES:
-                        yield from hashed(lang)
-        for lang in [lang for lang, parts in texts.items() if parts]:
-            yield from hashed(lang)
-        for (lang, size), rows in held.items():
-            yield from _counted(rows, lang, size)
-        if screen is None and totals:
-            words, docs = zip(*totals.values())
-            none = [0] * len(totals)
-            yield _rows(list(totals), 0, none, none, words, docs, none)
+                for part in _parts(text.encode()):
+                    parts.append((lang, doc, part))
+                    length += len(part)
+                    if length > _PART_BYTES:
+                        hashed()
+                    if waiting > _GROUP_ROWS:
+                        yield from _counted(held)
+                        held, waiting = [], 0
+        if parts:
+            hashed()
+        if held:
+            yield from _counted(held)
+        if totals:
+            numbers, docs = zip(*totals.values())
+            yield _rows(list(totals), [_ALL_WORDS] * len(totals), numbers, docs)
     return run
 
 
-def _looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (lang, text, found) to the phrases that start at the found places."""
-    word = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+")
-    for batch in batches:
-        rows = []
-        for lang, text, found in zip(*(c.to_pylist() for c in batch.columns)):
-            data = text.encode()
-            for place in found:
-                words, at = [], place["at"]
-                for _ in range(place["size"]):
-                    match = word.search(data, at)
-                    words.append(match.group())
-                    at = match.end()
-                phrase = b" ".join(words).translate(_LOWER.tobytes())
-                rows.append((lang, phrase.decode(), place["size"], place["times"]))
-        lang, phrase, size, times = zip(*rows) if rows else ((),) * 4
-        yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(size, pa.int32()),
-                                          pa.array(times, pa.int64())], names=["lang", "phrase", "size", "times"])
+def _looked_up(print_mask: int):
+    """Rows (language, its hash, text, found) to the phrases whose fingerprints were found."""
+    mask = np.uint64(print_mask)
+
+    def phrases(salt: int, data: bytes, found: list) -> Iterator[tuple[str, int, int]]:
+        wanted = defaultdict(dict)
+        for row in found:
+            if row["check"] == _ALL_WORDS:
+                yield "", 0, row["times"]
+            else:
+                wanted[row["size"]][row["print"], row["check"]] = row["times"]
+        for part in _parts(data) if wanted else ():
+            words = HashedWords(part)
+            for size, times in wanted.items():
+                first = words.sequences(size)
+                prints = (words.prints(first, size) + np.int64(salt).view(np.uint64) & mask).view(np.int64)
+                some = np.flatnonzero(np.isin(prints, np.array([p for p, _ in times], np.int64)))
+                for i, key in zip(first[some].tolist(), zip(prints[some].tolist(), words.checks(first[some], size).tolist())):
+                    if (number := times.pop(key, None)) is not None:
+                        text = b" ".join(part[a:b] for a, b in zip(words.starts[i:i + size], words.ends[i:i + size]))
+                        yield text.translate(_LOWER.tobytes()).decode(), size, number
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(lang, *phrase) for lang, salt, text, found in zip(*(c.to_pylist() for c in batch.columns))
+                    for phrase in phrases(salt, text.encode(), found)]
+            lang, phrase, size, times = zip(*rows) if rows else ((),) * 4
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(lang, pa.string()), pa.array(phrase, pa.string()), pa.array(size, pa.int32()), pa.array(times, pa.int64())],
+                names=["lang", "phrase", "size", "times"])
+    return run
 
 
 def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, lang_col: str = "lang",
@@ -236,31 +250,23 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int
     spark = docs.sparkSession
     common.text_batches(spark)
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
-                        F.xxhash64(text).alias("doc"), text.alias("text"))
-    levels, screen = [], None
-    for sizes in [range(1, 3), *(range(n, n + 1) for n in range(3, max_words + 1))]:
-        counted = (texts.mapInArrow(_counts(sizes, screen, print_mask), _COUNTED).groupBy("lang", "size", "print", "check")
-                   .agg(F.sum("times").alias("times"), F.min_by("at", "doc").alias("at"), F.min("doc").alias("doc"))
+    lang = F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE))
+    texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), F.xxhash64(lang, text).alias("doc"), text.alias("text"))
+    found, screen = None, None
+    for size in range(1, max_words + 1):
+        counted = (texts.select("salt", "doc", "text").mapInArrow(_counts(size, screen, print_mask), _COUNTED)
+                   .groupBy("print", "check").agg(F.sum("times").alias("times"), F.min("doc").alias("doc"))
                    .filter(F.col("times") >= min_count))
-        levels.append(common.stage(counted, "frequent-sequences"))
-        if sizes[-1] < max_words:
-            screen = spark.sparkContext.broadcast(counters_above(
-                levels[-1].filter(F.col("size") == sizes[-1]).select("lang", "print"), _known_slots, SCREEN_BITS, 0))
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.unionByName(level)
+        level = common.stage(counted.withColumn("size", F.lit(size)), "frequent-sequences")
+        found = level if found is None else found.unionByName(level)
+        if size < max_words:
+            known = counters_above(level.select("print"), lambda batch: _screen_slots(batch.column(0).to_numpy().view(np.uint64)),
+                                   SCREEN_BITS, 0)
+            screen = spark.sparkContext.broadcast(known)
     # A text is named for at most all of its own sequences.
-    places = found.groupBy("lang", "doc").agg(F.collect_list(F.struct("size", "at", "times")).alias("found"))
-    phrases = (texts.join(places, ["lang", "doc"]).dropDuplicates(["lang", "doc"]).select("lang", "text", "found")
-               .mapInArrow(_looked_up, "lang string, phrase string, size int, times long"))
-    return common.stage(phrases, "phrases")
-
-
-def _known_slots(batch: pa.RecordBatch) -> np.ndarray:
-    langs = batch.column(0).dictionary_encode()
-    which, prints = langs.indices.to_numpy(), batch.column(1).to_numpy().view(np.uint64)
-    return np.concatenate([_screen_slots(prints[which == i], lang) for i, lang in enumerate(langs.dictionary.to_pylist())])
+    places = found.groupBy("doc").agg(F.collect_list(F.struct("size", "print", "check", "times")).alias("found"))
+    return common.stage(texts.join(places, "doc").dropDuplicates(["doc"]).select("lang", "salt", "text", "found")
+                        .mapInArrow(_looked_up(print_mask), "lang string, phrase string, size int, times long"), "phrases")
 
 
 def collocations(docs: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS, top: int = TOP,
