@@ -142,23 +142,23 @@ def prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFr
     return rows.mapInArrow(run, f"conv_id {id_type}, {_PREFIX}")
 
 
-def _slots(nodes: pa.Array) -> np.ndarray:
+def _slots(nodes: pa.Array, width: int) -> np.ndarray:
     """The sketch's counter for each node, per sketch row."""
     words = np.frombuffer(b"".join(nodes.to_pylist()), "<u8").reshape(-1, 2)
-    return np.stack([(words[:, r % 2] >> np.uint64(24 * (r // 2))) % np.uint64(SKETCH_WIDTH) + np.uint64(r * SKETCH_WIDTH)
+    return np.stack([(words[:, r % 2] >> np.uint64(24 * (r // 2))) % np.uint64(width) + np.uint64(r * width)
                      for r in range(SKETCH_ROWS)]).astype(np.int64)
 
 
-def screened(rows: DataFrame) -> DataFrame:
+def screened(rows: DataFrame, width: int = SKETCH_WIDTH) -> DataFrame:
     """``rows`` with ``single``, true only where the node has certainly one member, and
     ``tail``, true only where the node above has one, too."""
-    bits = counters_above(rows.select("node"), lambda batch: _slots(batch.column(0)), SKETCH_ROWS * SKETCH_WIDTH, 1)
+    bits = counters_above(rows.select("node"), lambda batch: _slots(batch.column(0), width), SKETCH_ROWS * width, 1)
     shared = rows.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                single = ~read_bits(shared.value, _slots(batch.column("node"))).all(axis=0)
+                single = ~read_bits(shared.value, _slots(batch.column("node"), width)).all(axis=0)
                 # A conversation's rows follow one another.
                 tail = single & np.append(False, single[:-1]) & (batch.column("depth").to_numpy() > 0)
                 yield batch.append_column("single", pa.array(single)).append_column("tail", pa.array(tail))
@@ -180,7 +180,7 @@ def _join_by_size(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     return usual.unionByName(rows.join(F.broadcast(hot), key))
 
 
-def prefix_tree(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prefix_tree(rows: DataFrame, width: int = SKETCH_WIDTH) -> tuple[DataFrame, DataFrame]:
     """The nodes of the tree over ``rows`` (from ``prefixes``), and who ends at shared ones.
 
     Nodes: ``node``; ``conv_id``, the smallest conversation that starts with it; ``depth``;
@@ -195,7 +195,7 @@ def prefix_tree(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     repeat a smaller conversation, which says what every node above saves: sums over
     members replace walks over the tree, whatever its depth.
     """
-    rows = common.stage(screened(rows), "prefixes")
+    rows = common.stage(screened(rows, width), "prefixes")
     shared = rows.filter(~F.col("single"))
     nodes = common.stage(shared.groupBy("node").agg(
         F.min("conv_id").alias("first_id"), F.count(F.lit(1)).alias("members"),
@@ -278,9 +278,12 @@ def id_list_digests(ends: DataFrame) -> DataFrame:
             .mapInArrow(_hashed_pieces, "node binary, ids_sha256 string"))
 
 
-def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
-    """The tree's nodes with the digest of the conversations that end at each."""
-    nodes, ends = prefix_tree(prefixes(turns, conversations))
+def conversation_tree(turns: DataFrame, conversations: DataFrame | None = None, width: int = SKETCH_WIDTH) -> DataFrame:
+    """The tree's nodes with the digest of the conversations that end at each.
+
+    ``width`` is the number of counters in a row of the sketch, a multiple of 4096.
+    """
+    nodes, ends = prefix_tree(prefixes(turns, conversations), width)
     own = F.when(F.col("only_end"), F.col("conv_id").cast("string")).otherwise("")
     return nodes.join(id_list_digests(ends), "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
