@@ -23,6 +23,7 @@ go to ``append_path``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from py4j.protocol import Py4JError
@@ -36,6 +37,7 @@ from .. import schemas
 from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, glob_matches, landing_window, read_feed_csv,
                              read_feed_lines, select_sensors_lines, sensor_csv_glob, unique_sensors)
 from ..sources.tables import conform, read_store, table_path
+from ..sources.versions import VersionedTable
 from ..functions.fields import resolve_sensor, sensor_family
 from ..operators.feed_parse import normalize, parse_tagged, with_layout
 from ..operators.keys import KEY, dense_ids, on_dates, stored_max_id
@@ -230,12 +232,17 @@ class IngestResult:
 
 def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], append_path: str,
            country: str = "ARG", days: int = 10, as_of=None, sensors: list[str] | None = None,
-           write: bool = True, quarantine_path: str | None = None) -> IngestResult:
-    """Run an ingest of ``sensors`` for ``country`` over ``days`` landing dates."""
+           write: bool = True, quarantine_path: str | None = None,
+           table: VersionedTable | None = None) -> IngestResult:
+    """Run an ingest of ``sensors`` for ``country`` over ``days`` landing dates.
+
+    New detections are appended to ``append_path``, or committed to ``table``, which may
+    have other writers; ``store_paths`` and ``append_path`` then have no use.
+    """
     days = check_days(days, 1, 10)
     listed = unique_sensors(sensors)
     readable, failed = check_sources(spark, sources, listed, country, landing_window(days, as_of))
-    stored = read_store(spark, store_paths + [append_path], "hotspots", as_of)
+    stored = table.read(spark, as_of=as_of) if table else read_store(spark, store_paths + [append_path], "hotspots", as_of)
 
     def stage(chosen: list) -> DataFrame | None:
         rows = classify(spark, chosen, stored, country, days, as_of, sources.csv_root is None)
@@ -262,9 +269,12 @@ def ingest(spark: SparkSession, sources: FeedSources, store_paths: list[str], ap
         written = int(report.agg(F.sum("inserted")).first()[0] or 0)
     if written:
         fresh = new_rows(staged)
-        base = stored_max_id(spark, store_paths + [append_path])
+        base = table.largest_id(spark) if table else stored_max_id(spark, store_paths + [append_path])
         out = conform(dense_ids(fresh, KEY, base), "hotspots", as_of)
-        out.write.mode("append").partitionBy("acq_date").parquet(append_path)
+        if table:
+            table.commit(out, f"ingest-{uuid.uuid4().hex}")
+        else:
+            out.write.mode("append").partitionBy("acq_date").parquet(append_path)
     return IngestResult(report, written, append_path, rejects)
 
 
@@ -282,6 +292,13 @@ def _run(spark, tables_dir, country, days, as_of, sensors, append_path, write):
     return result
 
 
+def ingest_into(spark: SparkSession, tables_dir: str, table: VersionedTable, country: str = "ARG", days: int = 10,
+                as_of=None, sensors: list[str] | None = None) -> DataFrame:
+    """Ingest the folder's feed tables into a stored table that has other writers; the report."""
+    return ingest(spark, FeedSources.in_folder(tables_dir), [], "", country, days, resolve_ingest_as_of(as_of, spark),
+                  sensors, table=table).report
+
+
 def write_run_report(report: DataFrame, run_dir: str) -> None:
     """Keep a run's per-sensor report and its totals next to its quarantined lines."""
     report.write.mode("errorifexists").parquet(f"{run_dir}/report")

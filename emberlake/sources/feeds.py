@@ -260,8 +260,7 @@ def feed_read_area(spark: SparkSession, tables_dir: str, min_lat: float = -56.0,
     lat, lon = read_number("latitude"), read_number("longitude")
     kept = lines.filter(lat.between(F.lit(float(min_lat)), F.lit(float(max_lat)))
                         & lon.between(F.lit(float(min_lon)), F.lit(float(max_lon))))
-    return kept.select("source_file", "line_no", "sensor", "country", "landed_at", "latitude",
-                       "longitude", "acq_date", "acq_time", "satellite", "frp")
+    return as_raw(kept)
 
 
 def unique_sensors(sensors: list[str] | None) -> list[tuple[int, str]]:
@@ -356,8 +355,7 @@ WHERE upper(country) = 'ARG' AND {_SQL_WINDOW} AND {_sql_resolved()} = 'VIIRS_SN
 
 def _area_sql() -> str:
     return f"""
-SELECT source_file, line_no, sensor, country, landed_at, latitude, longitude, acq_date, acq_time, satellite, frp
-FROM viirs_feed
+SELECT {_SQL_VIIRS_RAW} FROM viirs_feed
 WHERE {_SQL_WINDOW} AND {_sql_resolved()} = 'VIIRS_SNPP_NRT'
   AND {sql_number('latitude')} BETWEEN -56.0 AND -21.0 AND {sql_number('longitude')} BETWEEN -74.0 AND -53.0
 """

@@ -44,12 +44,14 @@ def conform(df: DataFrame, table: str, as_of=None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, table: str, as_of=None) -> DataFrame:
-    """Read ``<tables_dir>/<table>.parquet`` conformed to the table's schema."""
+    """Read ``<tables_dir>/<table>.parquet`` conformed to the table's schema, with the rows
+    that were committed next to it (see ``versions``)."""
+    from .versions import VersionedTable
+
     ensure_utc(spark)
-    df = spark.read.parquet(table_path(tables_dir, table))
     if table in schemas.TABLE_COLUMNS:
-        return conform(df, table, as_of)
-    return df
+        return VersionedTable.beside(tables_dir, table).read(spark, as_of=as_of)
+    return spark.read.parquet(table_path(tables_dir, table))
 
 
 def read_store(spark: SparkSession, paths: list[str], table: str = "hotspots", as_of=None) -> DataFrame:
@@ -68,10 +70,6 @@ def read_store(spark: SparkSession, paths: list[str], table: str = "hotspots", a
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read a table as stored, without conforming."""
-    return spark.read.parquet(table_path(tables_dir, name))
-
 
 def table_conform(spark: SparkSession, tables_dir: str, table: str = "hotspots", as_of=None) -> DataFrame:
     """A stored table read to its declared columns, order and types, absent columns defaulted."""
