@@ -80,13 +80,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> list:
-    """At most ``limit`` labelled texts, chosen by a hash of the id: rows ``text, label``."""
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
+    """At most ``limit`` labelled texts, chosen by a hash of the id: ``doc_id, text, label``."""
     chosen = (labels.filter(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg(F.min(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit))
     # ``chosen`` holds at most ``limit`` ids.
     return (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "text", "label").orderBy("doc_id", "text").collect())
+            .select("doc_id", "text", "label"))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> list:
+    """The same rows on the driver, in the order of their ids."""
+    return labelled_rows(docs, labels, label, limit).orderBy("doc_id", "text").collect()
 
 
 def text_batches(spark: SparkSession) -> None:

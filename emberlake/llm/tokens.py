@@ -3,11 +3,13 @@
 A tokenizer spends most of its time on words it has met before. Texts are therefore cut
 at single white-space characters, where these tokenizers always cut as well, and each
 different piece is encoded once per worker. The result equals encoding whole texts; a
-text with unusual white space, where pieces might differ, is encoded whole.
+text with unusual white space or a special token's name, where pieces might differ, is
+encoded whole.
 """
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -29,8 +31,9 @@ class TextEncoder:
 
     def __init__(self, tokenizer_file: str, keeps_spaces: bool):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        # The names of special tokens are ordinary text where a document contains them.
-        self.tokenizer.encode_special_tokens = True
+        # A special token's name in a text stands for that token and may touch other words.
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.unusual = "|".join([*names, *([_UNUSUAL] if keeps_spaces else [])])
         self.keeps_spaces = keeps_spaces
         self._forget()
 
@@ -62,10 +65,12 @@ class TextEncoder:
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         whole = np.zeros(0, np.int64)
         cut = texts
-        if self.keeps_spaces:
-            unusual = pc.match_substring_regex(texts, _UNUSUAL)
+        if self.unusual:
+            unusual = pc.match_substring_regex(texts, self.unusual)
             whole = np.flatnonzero(unusual.to_numpy(zero_copy_only=False))
-            cut = pc.binary_join_element_wise("\x00", pc.if_else(unusual, "", texts), "")
+            cut = pc.if_else(unusual, "", texts)
+        if self.keeps_spaces:
+            cut = pc.binary_join_element_wise("\x00", cut, "")
         pieces = pc.split_pattern(pc.replace_substring(cut, "\n", " \n"), " ")
         coded = pieces.flatten().dictionary_encode()
         words = coded.dictionary.to_pylist()

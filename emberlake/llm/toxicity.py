@@ -8,9 +8,10 @@ result is the expected severity.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,9 @@ MIN_TOXIC_SHARE = 0.02
 MIN_Z = 6.0
 MIN_LOG_ODDS = 3.0
 
+# Texts that are toxic with at least this probability count as toxic.
+TOXIC_CHANCE = 0.5
+
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _ASCII_LOWER = str.maketrans(common.UPPER, common.LOWER)
 
@@ -59,58 +63,73 @@ class SeverityModel:
         return 1 / (1 + np.exp(self.thresholds - sum(self.weights[f] for f in sorted(found))))
 
 
-def severity_grades(found: list[set[str]], toxic: np.ndarray, texts: list[str], odds: dict[str, float]) -> np.ndarray:
+def severity_grades(shares: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """Grades 0 to ``GRADES``: clean texts are 0, toxic ones are ranked by how large a share
-    of their words is strongly tied to toxic texts, in parts of equal size."""
-    telling = {f for f, o in odds.items() if o > 2}
-    share = np.array([len(f & telling) / (1 + t.count(" ")) for f, t in zip(found, texts)])
-    grades = np.zeros(len(texts), int)
+    of their words is tied to toxic texts, in parts of equal size."""
+    grades = np.zeros(len(toxic), int)
     rows = np.flatnonzero(toxic)
-    order = rows[np.argsort(share[rows], kind="stable")]
+    order = rows[np.argsort(shares[rows], kind="stable")]
     grades[order] = 1 + np.arange(len(order)) * GRADES // max(1, len(order))
     return grades
 
 
-def without_copies(texts: list[str], toxic: list[int]) -> tuple[list[str], list[int]]:
-    """One text of each label among those that share their longest line.
+def longest_line(text: str) -> str:
+    """What copies of a text share; copies of a toxic one would make all its words look toxic."""
+    return max(text.split("\n"), key=len)
 
-    Copies of a toxic text would make every word in it look toxic.
-    """
-    first = {(max(t.split("\n"), key=len), y): i for i, (t, y) in reversed(list(enumerate(zip(texts, toxic))))}
-    rows = sorted(first.values())
-    return [texts[i] for i in rows], [toxic[i] for i in rows]
 
+def least_documents(toxic_rows: int) -> float:
+    """In how many toxic texts a feature must occur to count."""
+    return max(MIN_DOCUMENTS, MIN_TOXIC_SHARE * toxic_rows)
 
-def fit_severity(texts: list[str], toxic: list[int], steps: int = 400, rate: float = 0.05,
-                 penalty: float = 0.05) -> SeverityModel:
-    """Fit on labelled texts (1 toxic, 0 not), both kinds weighing the same in all.
 
-    Only features tied to toxic texts count, and none counts against toxicity, so a long
-    clean text around an insult does not hide it. Without toxic rows nothing is toxic."""
-    texts, toxic = without_copies(texts, toxic)
-    marked = np.array(toxic, bool)
-    n1, n0 = int(marked.sum()), int((~marked).sum())
-    if not n1 or not n0:
-        return SeverityModel({}, np.full(GRADES, -20.0 if n1 else 20.0))
-    found = [features(t) for t in texts]
-    hot, cold = Counter(), Counter()
-    for f, m in zip(found, marked):
-        (hot if m else cold).update(f)
+def tied_features(counts: Iterable[tuple[str, int, int]], n1: int, n0: int) -> dict[str, float]:
+    """Features tied to toxic texts, with how strongly; ``counts`` are (feature, toxic, clean texts)."""
     odds = {}
-    for f in sorted(hot.keys() | cold.keys()):
-        a, b = hot[f], cold[f]
-        if a >= max(MIN_DOCUMENTS, MIN_TOXIC_SHARE * n1):
+    for feature, a, b in sorted(counts):
+        if a >= least_documents(n1):
             p = (a + b) / (n1 + n0)
             z = (a / n1 - b / n0) / np.sqrt(max(p * (1 - p), 1e-9) * (1 / n1 + 1 / n0))
             tie = float(np.log((a + 0.5) / (n1 + 1)) - np.log((b + 0.5) / (n0 + 1)))
             if z >= MIN_Z and tie >= MIN_LOG_ODDS:
-                odds[f] = tie
+                odds[feature] = tie
+    return odds
+
+
+def constant_model(toxic: bool) -> SeverityModel:
+    return SeverityModel({}, np.full(GRADES, -20.0 if toxic else 20.0))
+
+
+def fit_severity(texts: list[str], toxic: list[int]) -> SeverityModel:
+    """Fit on a few labelled texts (1 toxic, 0 not) at hand; see ``fit_weights``."""
+    first = {(longest_line(t), y): i for i, (t, y) in reversed(list(enumerate(zip(texts, toxic))))}
+    rows = sorted(first.values())
+    marked = np.array([toxic[i] for i in rows], bool)
+    n1, n0 = int(marked.sum()), int((~marked).sum())
+    if not n1 or not n0:
+        return constant_model(bool(n1))
+    found = [features(texts[i]) for i in rows]
+    hot, cold = Counter(), Counter()
+    for f, m in zip(found, marked):
+        (hot if m else cold).update(f)
+    odds = tied_features(((f, a, cold[f]) for f, a in hot.items()), n1, n0)
+    return fit_weights([sorted(f & odds.keys()) for f in found], [1 + texts[i].count(" ") for i in rows], marked, odds)
+
+
+def fit_weights(found: list[list[str]], lengths: list[int], marked: np.ndarray, odds: dict[str, float], steps: int = 400,
+                rate: float = 0.05, penalty: float = 0.05) -> SeverityModel:
+    """The model of texts given by their features among ``odds`` and their numbers of words.
+
+    Toxic and clean texts weigh the same in all. Only features tied to toxic texts count,
+    and none counts against toxicity, so a long clean text around an insult does not hide
+    it."""
+    n1, n0 = int(marked.sum()), int((~marked).sum())
     names = list(odds)
     index = {f: i for i, f in enumerate(names)}
-    grades = severity_grades(found, marked, texts, odds)
-    pairs = [(r, index[f]) for r, fs in enumerate(found) for f in fs if f in index]
+    grades = severity_grades(np.array([len(f) for f in found]) / np.array(lengths), marked)
+    pairs = [(r, index[f]) for r, fs in enumerate(found) for f in fs]
     rows, columns = np.array(pairs, int).reshape(-1, 2).T
-    n, width = len(texts), len(names)
+    n, width = len(found), len(names)
 
     # A feature starts at, and is held near, what it says taken alone.
     prior = np.array(list(odds.values()))
@@ -158,15 +177,63 @@ def score_severity(docs: DataFrame, model: SeverityModel, id_col: str = "doc_id"
         run, f"row_id {id_type}, row_hash long, severity double, toxic_chance double")
 
 
+def without_toxic(docs: DataFrame, model: SeverityModel, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns kept, whose text the model does not call toxic."""
+    common.text_batches(docs.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.names.index(text_col)).to_pylist()
+            yield batch.filter(pa.array([model.reach(t or "")[0] < TOXIC_CHANCE for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
+def _labelled_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (doc_id, text, label) to (doc_id, label, line, words, features)."""
+    for batch in batches:
+        texts = batch.column(1).to_pylist()
+        lines = [hashlib.sha256(longest_line(t).encode()).hexdigest() for t in texts]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(2), pa.array(lines, pa.string()), pa.array([1 + t.count(" ") for t in texts], pa.int64()),
+             pa.array([list(features(t)) for t in texts], pa.list_(pa.string()))],
+            names=["doc_id", "label", "line", "words", "features"])
+
+
+def fit_labelled(labelled: DataFrame) -> SeverityModel:
+    """Fit on labelled texts (``doc_id, text, label``), which stay on the executors.
+
+    Spark counts their features. The driver gets the features that enough toxic texts
+    share, whose number the texts' length does not raise without bound, and per text only
+    those that the model uses.
+    """
+    rows = common.stage(labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).mapInArrow(
+        _labelled_features, f"doc_id {labelled.schema['doc_id'].dataType.simpleString()}, label int, line string, words long, "
+                            "features array<string>"), "labelled-features")
+    rows = rows.join(rows.groupBy("line", "label").agg(F.min("doc_id").alias("doc_id")), ["line", "label", "doc_id"], "left_semi")
+    rows = rows.dropDuplicates(["line", "label", "doc_id"])
+    sizes = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
+    n1, n0 = sizes.get(1, 0), sizes.get(0, 0)
+    if not n1 or not n0:
+        return constant_model(bool(n1))
+    counts = (rows.select("label", F.explode("features").alias("feature")).groupBy("feature")
+              .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+              .filter(F.col("toxic") >= least_documents(n1)))
+    odds = tied_features(map(tuple, counts.collect()), n1, n0)
+    used = F.array(*[F.lit(f) for f in odds]).cast("array<string>")
+    found = rows.select("doc_id", "label", "words", F.array_sort(F.array_intersect("features", used)).alias("found")) \
+        .orderBy("doc_id", "label").collect()
+    return fit_weights([r.found for r in found], [r.words for r in found], np.array([r.label for r in found], bool), odds)
+
+
 def stored_label_model(spark: SparkSession, tables_dir: str, limit: int = TRAINING_ROWS) -> SeverityModel:
-    """A model fitted on the stored labels."""
-    rows = common.labelled_texts(common.read_table(spark, tables_dir, "documents"),
-                                 common.read_table(spark, tables_dir, "labels"), "toxic", limit)
-    return fit_severity([r.text for r in rows], [r.label for r in rows])
+    """A model fitted on at most ``limit`` of the stored labels."""
+    return fit_labelled(common.labelled_rows(common.read_table(spark, tables_dir, "documents"),
+                                             common.read_table(spark, tables_dir, "labels"), "toxic", limit))
 
 
 def is_toxic() -> Column:
-    return F.col("toxic_chance") >= 0.5
+    return F.col("toxic_chance") >= TOXIC_CHANCE
 
 
 def document_severity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def texts():
     """Texts with copies, near copies, odd white space, nulls, repeated rows and ids."""
     rng = random.Random(5)
     base = [prose(rng, rng.randint(1, 90)) for _ in range(40)]
-    rows = [*base, *base[:5], None, "", None, " ", "\n\n", "ÉCOLE École KK", "a\tb", "a  b", "a b", "x" * 70_000,
+    rows = [*base, *base[:5], None, "", None, " ", "\n\n", "ÉCOLE École KK", "a\tb", "a  b", "a b", "end <|endoftext|> start", "x" * 70_000,
             prose(rng, 9000)]
     for text in base[5:15]:
         words = text.split(" ")
@@ -229,11 +229,10 @@ def tokenizer_file(name):
 
 @pytest.mark.parametrize("name,spaces", [(token_records.WORD_TOKENIZER, False), (packing.BYTE_TOKENIZER, True)])
 def test_pieces_encode_like_whole_texts(texts, name, spaces):
-    odd = ["it's  two spaces", " lead", "trail ", "a\nb\n\nc", "tab\there", "no break", "<|endoftext|> <|startoftext|>",
+    odd = ["end <|endoftext|> start", "a<|endoftext|>b", "<|STARTOFTEXT|>", "it's  two spaces", " lead", "trail ", "a\nb\n\nc", "tab\there", "no break", "<|endoftext|> <|startoftext|>",
            "1234 5,6 !? don't", "a\x00b", "é É", "\n", "x \ny", "ΑΣ ΟΔΟΣ.", "😀 ok"]
     column = [t or "" for _, t in texts] + odd
     whole = Tokenizer.from_file(tokenizer_file(name))
-    whole.encode_special_tokens = True
     encoder = tokens.TextEncoder(tokenizer_file(name), spaces)
     for _ in range(2):
         ids, ends = encoder.encode(pa.array(column))
@@ -246,7 +245,6 @@ def test_token_records_round_trip(spark, texts, tmp_path):
     files = token_records.write_token_records(frame(spark, texts), folder, tokenizer_file(token_records.WORD_TOKENIZER))
     got = token_records.read_token_records(spark, folder, files).orderBy("start").collect()
     whole = Tokenizer.from_file(tokenizer_file(token_records.WORD_TOKENIZER))
-    whole.encode_special_tokens = True
     want = Counter()
     for i, t in texts:
         ids = np.array(whole.encode(t or "", add_special_tokens=False).ids + [1], "<u4")
@@ -274,7 +272,6 @@ def test_damaged_record_is_refused():
 def test_packing(spark, texts):
     got = packing.pack_documents(frame(spark, texts), tokenizer_file(packing.BYTE_TOKENIZER)).collect()
     whole = Tokenizer.from_file(tokenizer_file(packing.BYTE_TOKENIZER))
-    whole.encode_special_tokens = True
     want = Counter()
     for i, t in texts:
         ids = np.array(whole.encode(t or "", add_special_tokens=False).ids + [0], "<u4")
@@ -347,6 +344,25 @@ def test_severity_orders_held_out_texts(spark):
     assert toxicity.fit_severity(["a"], [0]).reach("a")[0] < 0.01
 
 
+def test_severity_fitted_in_spark_is_the_same(spark):
+    rng = random.Random(2)
+    insults = ["dunderhead", "nincompoop", "blockheaded"]
+    rows = []
+    for i in range(200):
+        words = prose(rng, 30).split(" ")
+        if i % 4 == 0:
+            words[i % 30:i % 30] = rng.choices(insults, k=1 + i % 3)
+        rows.append((i, " ".join(words) + "\n" * (i % 2), int(i % 4 == 0)))
+    rows += [(200 + i, f"{text}\nmore", label) for i, text, label in rows[:40]]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(3)
+    here, there = toxicity.fit_severity([t for _, t, _ in rows], [y for _, _, y in rows]), toxicity.fit_labelled(labelled)
+    assert here.weights.keys() >= set(insults) and here.weights == there.weights and (here.thresholds == there.thresholds).all()
+    docs = spark.createDataFrame([(1, "a dunderhead", 1), (1, "a dunderhead", 1), (2, None, 2), (3, "fine", 3)],
+                                 "doc_id long, text string, row_hash long")
+    assert sorted(map(tuple, toxicity.without_toxic(docs, there).collect())) == [(2, None, 2), (3, "fine", 3)]
+    assert not toxicity.fit_labelled(labelled.limit(0)).weights and not toxicity.fit_labelled(labelled.filter("label = 0")).weights
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(7)
     rows = [(prose(rng, 60).upper().replace(" ", "!! ") if k % 4 == 0 else prose(rng, 60), int(k % 4 != 0)) for k in range(400)]
