@@ -18,9 +18,7 @@ from emberlake.session import scratch_path
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the severity model, fitted on the stored labels, calls toxic."""
-    scored = toxicity.score_severity(docs, toxicity.stored_label_model(spark, sf_dir))
-    toxic = scored.filter(toxicity.is_toxic()).select("row_id", "row_hash").distinct()
-    return common.rows_matching(docs, toxic, "left_anti")
+    return toxicity.without_toxic(docs, toxicity.stored_label_model(spark, sf_dir))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,8 +35,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     repeated = kept.filter("rows > 1")
     if repeated.isEmpty():
         return once
-    rows = common.rows_matching(docs, repeated, "left_semi").withColumn("row_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return once.union(rows.dropDuplicates(["doc_id", "row_hash"]).drop("row_hash"))
+    # The row goes into a struct, so that none of its columns can clash with the others.
+    rows = common.rows_matching(docs, repeated, "left_semi").select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"),
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    return once.union(rows.dropDuplicates(["id", "hash"]).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
