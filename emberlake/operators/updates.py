@@ -53,11 +53,25 @@ def unknown_marks(alerts: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def layout_alerts(alerts: DataFrame, path: str) -> None:
-    """Write alerts partitioned by creation date (``created_date``)."""
-    (alerts.withColumn("created_date", F.to_date("created_at"))
+    """Write alerts partitioned by creation date (``created_date``), few files per date."""
+    (alerts.withColumn("created_date", F.to_date("created_at")).repartitionByRange("created_date", "id")
      .write.mode("errorifexists").partitionBy("created_date").parquet(path))
 
 
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``path`` that ``df`` holds rows of, and no others.
+
+    ``df`` must be staged if it was read from ``path``.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        df.repartitionByRange(column, "id").write.mode("overwrite").partitionBy(column).parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def apply_read_marks(spark: SparkSession, alerts_path: str, marks: DataFrame,
                      unknown_path: str | None = None) -> int:
     """Rewrite only the creation-date partitions of ``alerts_path`` that hold a marked alert.
@@ -73,13 +87,7 @@ def apply_read_marks(spark: SparkSession, alerts_path: str, marks: DataFrame,
         unknown_marks(stored, marks).write.mode("append").parquet(unknown_path)
     n = updated.select("created_date").distinct().count()
     if n:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            updated.select(*stored.columns).write.mode("overwrite").partitionBy("created_date") \
-                .parquet(alerts_path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_partitions(updated.select(*stored.columns), alerts_path, "created_date")
     return n
 
 

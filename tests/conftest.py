@@ -15,7 +15,7 @@ import pytest
 from emberlake.session import build_session
 
 TABLES = ["hotspots", "alerts", "users", "viirs_feed", "modis_feed", "user_requests",
-          "read_marks", "weather_data", "risk_zones"]
+          "read_marks", "weather_data", "risk_zones", "verifications", "provinces"]
 
 
 def data_root() -> str:
