@@ -102,6 +102,9 @@ def text_batches(spark: SparkSession) -> None:
 
 def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system and path of a shared folder, for use inside tasks."""
+    if uri.startswith(("s3a://", "s3n://")):
+        # Spark's names for the same storage.
+        uri = "s3" + uri[3:]
     if "://" in uri or uri.startswith("file:"):
         if uri.startswith("file:") and not uri.startswith("file://"):
             uri = "file://" + uri[len("file:"):]
@@ -112,8 +115,8 @@ def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
 def write_once(folder: str, name: str, attempt: int, chunks: Iterator[bytes]) -> int:
     """Write a file under a name of this attempt, then give it its final name.
 
-    A repeated or speculative attempt writes the same bytes, so whichever finishes last
-    leaves the same file. Returns the number of bytes.
+    A repeated or speculative attempt writes the same bytes, so it does not matter whose
+    file stays where a file system does not replace files. Returns the number of bytes.
     """
     fs, path = open_folder(folder)
     fs.create_dir(path, recursive=True)
@@ -123,5 +126,10 @@ def write_once(folder: str, name: str, attempt: int, chunks: Iterator[bytes]) ->
         for chunk in chunks:
             out.write(chunk)
             size += len(chunk)
-    fs.move(temporary, f"{path}/{name}")
+    try:
+        fs.move(temporary, f"{path}/{name}")
+    except OSError:
+        if fs.get_file_info(f"{path}/{name}").type == pyarrow.fs.FileType.NotFound:
+            raise
+        fs.delete_file(temporary)
     return size

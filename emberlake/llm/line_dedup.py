@@ -26,6 +26,9 @@ from emberlake.llm import common
 
 MIN_WORDS = 50
 
+# Over how many copies of an earlier document its pairs are dealt, at most.
+MOST_COPIES = 1024
+
 
 def passage_marks(lines: list[int], words: list[int], min_words: int) -> dict[tuple[int, int], int]:
     """``(start, end)`` -> hash of the lines between, for the fewest lines that hold
@@ -157,9 +160,11 @@ def _passages_to_cut(sheets: DataFrame, min_words: int) -> DataFrame:
     pairs = marks.join(firsts, "mark").filter("place > first").select("place", "first").distinct()
     later = sheets.select(place.alias("place"), F.col("lines").alias("later"), F.col("words").alias("later_words"))
     earlier = sheets.select(place.alias("first"), F.col("lines").alias("earlier"), F.col("words").alias("earlier_words"))
-    # Staged, so that the join can split a document that very many others repeat.
+    # A document that very many others repeat is copied, so that its pairs spread over tasks.
+    pairs = pairs.withColumn("copy", F.pmod(F.xxhash64("place"), F.lit(MOST_COPIES)))
+    copies = earlier.dropDuplicates(["first"]).join(pairs.select("first", "copy").distinct(), "first")
     cuts = common.stage(
-        pairs.join(later.dropDuplicates(["place"]), "place").join(earlier.dropDuplicates(["first"]), "first")
+        pairs.join(later.dropDuplicates(["place"]), "place").join(copies, ["first", "copy"])
         .select("place.row_id", "place.row_hash", "later", "earlier", "later_words", "earlier_words")
         .mapInArrow(_alignments(min_words), f"row_id {id_type}, row_hash long, cut array<int>"), "cuts")
     return (cuts.groupBy("row_id", "row_hash").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut"))

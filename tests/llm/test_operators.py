@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -259,6 +260,22 @@ def test_token_records_round_trip(spark, texts, tmp_path):
     assert [i for i, _ in token_records.read_at(f"{folder}/{first}", offsets[::-1])] == ids[:len(offsets)][::-1]
 
 
+def test_a_repeated_attempt_leaves_one_file(tmp_path, monkeypatch):
+    assert common.write_once(str(tmp_path), "part", 1, iter([b"ab", b"c"])) == 3
+    # Some file systems do not replace a file by renaming another.
+    unwilling = type("Unwilling", (), {"__getattr__": lambda self, name: getattr(pa.fs.LocalFileSystem(), name)})()
+
+    def move(source, target):
+        raise OSError("target exists")
+
+    unwilling.move = move
+    monkeypatch.setattr(common, "open_folder", lambda uri: (unwilling, uri))
+    assert common.write_once(str(tmp_path), "part", 2, iter([b"abc"])) == 3
+    assert [p.name for p in tmp_path.iterdir()] == ["part"] and (tmp_path / "part").read_bytes() == b"abc"
+    with pytest.raises(OSError):
+        common.write_once(str(tmp_path), "other", 3, iter([b"abc"]))
+
+
 def test_damaged_record_is_refused():
     data = bytearray(token_records.frame(b"some payload"))
     assert token_records.read_frame(io.BytesIO(data)) == b"some payload"
