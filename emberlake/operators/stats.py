@@ -16,6 +16,7 @@ from ..clock import resolve_as_of
 from ..functions.fields import resolve_sensor
 from ..sources.tables import read_table
 from .feed_parse import normalized_both
+from .spatial import points_in_polygons
 from .weather import fwi_daily
 
 # Relative standard deviation of the distinct-count sketch (estimates stay well within 5%).
@@ -24,9 +25,6 @@ DISTINCT_RSD = 0.01
 PERCENTILE_ACCURACY = 10000
 QUANTILES = [0.5, 0.9, 0.99]
 
-# Grid used to count affected areas when no administrative boundaries are available.
-AREA_CELL_DEG = 1.0
-
 
 def distinct_detections_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct detection keys per acquisition date in the landed feeds."""
@@ -76,32 +74,26 @@ def dashboard_figures(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     ``active_fires``: stored detections with status 'active' acquired in the 24 hours up
     to the clock; ``alerts_today``: alerts created on the clock's UTC date;
     ``mean_fwi``: mean daily FWI over observation points on that date;
-    ``provinces_affected``: distinct 1-degree grid cells holding an active detection of
-    those 24 hours (the tables carry no province boundaries).
+    ``provinces_affected``: provinces that hold one of those active detections.
     """
     clock = resolve_as_of(as_of)
     day = clock.date()
     start = clock - dt.timedelta(hours=24)
     hs = read_table(spark, tables_dir, "hotspots").filter(
         (F.col("status") == "active") & (F.col("acquired_at") > F.lit(start)) & (F.col("acquired_at") <= F.lit(clock)))
-    fires = hs.agg(
-        F.count_distinct("id").cast("long").alias("active_fires"),
-        F.count_distinct(F.floor(F.col("latitude") / AREA_CELL_DEG), F.floor(F.col("longitude") / AREA_CELL_DEG))
-        .cast("long").alias("provinces_affected"))
+    fires = hs.agg(F.count_distinct("id").cast("long").alias("active_fires"))
+    provinces = read_table(spark, tables_dir, "provinces").select(F.col("id").alias("province_id"), "geometry")
+    affected = points_in_polygons(hs.select(F.col("location.lon").alias("lon"), F.col("location.lat").alias("lat")), provinces,
+                                  "geometry").agg(F.count_distinct("province_id").cast("long").alias("provinces_affected"))
     alerts = read_table(spark, tables_dir, "alerts").filter(F.to_date("created_at") == F.lit(day)).agg(
         F.count(F.lit(1)).cast("long").alias("alerts_today"))
     fwi = fwi_daily(read_table(spark, tables_dir, "weather_data")).filter(F.col("day") == F.lit(day)).agg(
         F.avg("fwi").alias("mean_fwi"))
     one = F.lit(1)
     return (fires.withColumn("_k", one).join(alerts.withColumn("_k", one), "_k")
-            .join(fwi.withColumn("_k", one), "_k")
+            .join(fwi.withColumn("_k", one), "_k").join(affected.withColumn("_k", one), "_k")
             .select(F.lit(day).alias("as_of_date"), "active_fires", "alerts_today", "mean_fwi",
                     "provinces_affected"))
 
 
 # ---------------------------------------------------------------- reference SQL
-
-FRP_SAMPLE_SIZES_SQL = """
-SELECT satellite, CAST(count(*) AS BIGINT) AS n FROM hotspots
-WHERE frp IS NOT NULL AND NOT isnan(frp) GROUP BY satellite
-"""

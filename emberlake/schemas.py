@@ -132,8 +132,3 @@ def feed_line_schema(layout: str) -> T.StructType:
     fields = [T.StructField(name, dtype) for name, dtype in FEED_META]
     fields += [T.StructField(name, S) for name in LAYOUTS[layout]]
     return T.StructType(fields)
-
-
-def feed_csv_schema(layout: str) -> T.StructType:
-    """All-text schema of one feed CSV file, in header order."""
-    return T.StructType([T.StructField(name, S) for name in LAYOUTS[layout]])

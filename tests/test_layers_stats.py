@@ -66,11 +66,20 @@ def test_risk_zone_pairs_match_brute_force(spark, small_dir):
     assert got == want and got
 
 
-def test_dashboard_figures_one_row(spark, small_dir):
-    rows = stats.dashboard_figures(spark, small_dir).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.active_fires >= 0 and r.alerts_today >= 0 and r.provinces_affected <= max(r.active_fires, 1)
+def test_dashboard_figures(spark, small_dir, duck):
+    def inside(ring, x, y):
+        edges = zip(ring, ring[1:] + ring[:1])
+        return sum((a["lat"] > y) != (b["lat"] > y) and x < a["lon"] + (y - a["lat"]) * (b["lon"] - a["lon"]) / (b["lat"] - a["lat"])
+                   for a, b in edges) % 2 == 1
+
+    day = "TIMESTAMPTZ '2025-07-30 12:00:00+00'"
+    fires = duck.execute(f"""SELECT DISTINCT id, location.lon, location.lat FROM hotspots WHERE status = 'active'
+        AND acquired_at > {day} - INTERVAL 24 HOUR AND acquired_at <= {day}""").fetchall()
+    provinces = duck.execute("SELECT geometry FROM provinces").fetchall()
+    affected = sum(any(inside(g[0], x, y) and not any(inside(h, x, y) for h in g[1:]) for _, x, y in fires) for (g,) in provinces)
+    alerts = duck.execute("SELECT count(*) FROM alerts WHERE CAST(created_at AS DATE) = DATE '2025-07-30'").fetchone()[0]
+    found = stats.dashboard_figures(spark, small_dir).collect()
+    assert [(r.active_fires, r.alerts_today, r.provinces_affected) for r in found] == [(len(fires), alerts, affected)] and affected
 
 
 def test_risk_zone_levels_follow_the_daily_index(spark, small_dir, tmp_path):
