@@ -14,15 +14,17 @@ import inspect
 import json
 import sys
 
-from .operators import (alerts, detections, events, feed_parse, keys, layers, quality, spatial, stats, updates,
-                        users, weather)
-from .plans import ingest, tables
+from .operators import (alerts, bulletins, confirmations, detections, events, feed_parse, followups, forecast, heat, keys,
+                        layers, nearest_weather, perimeters, quality, risk_alerts, spatial, stats, tiles, updates, users,
+                        verification, weather)
+from .plans import ingest, layout, reprocess, tables
 from .session import build_session
 from .sources import feeds
 from .sources import tables as stored_tables
 
 MODULES = [detections, alerts, users, feeds, stored_tables, feed_parse, keys, ingest, tables, layers, quality,
-           updates, spatial, weather, events, stats]
+           updates, spatial, weather, events, stats, tiles, heat, verification, risk_alerts, forecast, nearest_weather,
+           confirmations, perimeters, bulletins, followups, layout, reprocess]
 
 
 def jobs() -> dict:
