@@ -1,11 +1,11 @@
 """Exact de-duplication by sorting content.
 
-Rows are range-partitioned and sorted by their normalised text (sampled splitters of
-bounded size: the text's head, its digest and the row id), so equal texts become
-neighbours. Neighbours are compared in full; each run of equal texts keeps the row with
-the smallest id. One text repeated very often spreads over many partitions, because the
-id is part of the splitters; runs that touch a partition's edge are joined afterwards by
-digest, at most two per partition.
+Rows are range-partitioned by sampled splitters and sorted by their whole normalised text,
+so equal texts become neighbours, which are compared in full; each run of equal texts keeps
+the row with the smallest id. Splitters have a bounded size however long texts are: the
+text's head, its digest and the row id. One text repeated very often therefore spreads over
+many partitions. The texts at both ends of a partition's range, the only ones that can go on
+in another partition, are compared in full across partitions afterwards.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from emberlake.llm import common
 
 HEAD_CHARS = 32
+DIGEST_CHARS = 64
 
 
 def collapse_spaces(text: Column) -> Column:
@@ -30,57 +31,78 @@ def collapse_spaces(text: Column) -> Column:
 
 
 def _runs_of_equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted (row_id, body, text_sha256) rows to one row each with its run's first id and
-    size, whether it leads the run, and whether the run touches an end of the partition.
+    """Rows (row_id, body, place) sorted by body to one row each with its run's number, first
+    id and size, and whether it leads the run.
 
-    Only the ids of the run that is still open are held, never its texts.
+    At the end come the runs with the lowest and the highest place, with their text in
+    ``end_text``. Only the ids of the run that is still open are held, and three texts.
     """
     partition = TaskContext.get().partitionId()
-    held: list[pa.Array] = []
-    last_text = last_sha = None
+    open_ids: list[pa.Array] = []
+    open_text = open_place = None
     runs_done = 0
+    ends: dict[str, tuple] = {}
 
-    def rows(ids: pa.Array, starts: np.ndarray, sizes: np.ndarray, sha: pa.Array, edge: np.ndarray) -> pa.RecordBatch:
+    def rows(ids: pa.Array, places: pa.Array, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
         leads = np.zeros(len(ids), bool)
         leads[starts] = True
-        return pa.RecordBatch.from_arrays(
-            [ids, ids.take(pa.array(np.repeat(starts, sizes))), pa.array(np.repeat(sizes, sizes), pa.int64()), sha,
-             pa.array(leads), pa.array(np.repeat(edge, sizes)), pa.array(np.full(len(ids), partition), pa.int32())],
-            names=["doc_id", "keep_id", "group_size", "text_sha256", "leads", "at_edge", "part"])
+        return batch_of(ids, ids.take(pa.array(np.repeat(starts, sizes))), np.repeat(sizes, sizes),
+                        pc.utf8_slice_codeunits(places, -DIGEST_CHARS), leads,
+                        np.repeat(runs_done + np.arange(len(starts)), sizes), pa.nulls(len(ids), pa.string()))
 
-    def close(at_end: bool) -> pa.RecordBatch:
-        ids = pa.concat_arrays(held)
-        n = len(ids)
-        return rows(ids, np.array([0]), np.array([n]), pa.array([last_sha] * n, pa.string()),
-                    np.array([at_end or runs_done == 0]))
+    def batch_of(ids, first_ids, sizes, sha, leads, runs, end_text) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [ids, first_ids, pa.array(sizes, pa.int64()), sha, pa.array(leads, pa.bool_()),
+             pa.array(np.full(len(ids), partition), pa.int32()), pa.array(runs, pa.int64()), end_text],
+            names=["doc_id", "keep_id", "group_size", "text_sha256", "leads", "part", "run", "end_text"])
+
+    def note_end(place: str, run: int, first_id: pa.Array, size: int, text: str) -> None:
+        found = (place, run, first_id, size, text)
+        if not ends or place < ends["low"][0]:
+            ends["low"] = found
+        if "high" not in ends or place > ends["high"][0]:
+            ends["high"] = found
+
+    def close_open_run() -> pa.RecordBatch:
+        ids = pa.concat_arrays(open_ids)
+        note_end(open_place, runs_done, ids[:1], len(ids), open_text)
+        return rows(ids, pa.array([open_place] * len(ids), pa.string()), np.array([0]), np.array([len(ids)]))
 
     for batch in batches:
         n = batch.num_rows
         if not n:
             continue
-        ids, text, sha = (batch.column(i) for i in range(3))
+        ids, text, place = (batch.column(i) for i in range(3))
         new = np.ones(n, bool)
-        new[0] = last_text is None or text[0].as_py() != last_text
+        new[0] = open_text is None or text[0].as_py() != open_text
         if n > 1:
             new[1:] = ~pc.equal(text[1:], text[:-1]).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(new)
         first = int(starts[0]) if len(starts) else n
         if first:
-            held.append(ids[:first])
-        if len(starts):
-            if held:
-                yield close(False)
-                runs_done += 1
-            last = int(starts[-1])
-            if last > first:
-                edge = np.zeros(len(starts) - 1, bool)
-                edge[0] = runs_done == 0
-                yield rows(ids[first:last], starts[:-1] - first, np.diff(starts), sha[first:last], edge)
-                runs_done += len(edge)
-            held = [ids[last:]]
-        last_text, last_sha = text[n - 1].as_py(), sha[n - 1].as_py()
-    if held:
-        yield close(True)
+            open_ids.append(ids[:first])
+        if not len(starts):
+            continue
+        if open_ids:
+            yield close_open_run()
+            runs_done += 1
+        last = int(starts[-1])
+        if last > first:
+            sizes = np.diff(starts)
+            led = place.take(pa.array(starts[:-1]))
+            for extreme in pc.min_max(led).values():
+                k = pc.index(led, extreme).as_py()
+                at = int(starts[k])
+                note_end(extreme.as_py(), runs_done + k, ids[at:at + 1], int(sizes[k]), text[at].as_py())
+            yield rows(ids[first:last], place[first:last], starts[:-1] - first, sizes)
+            runs_done += len(sizes)
+        open_ids = [ids[last:]]
+        open_text, open_place = text[last].as_py(), place[last].as_py()
+    if open_ids:
+        yield close_open_run()
+        for _, run, first_id, size, text in {end[1]: end for end in ends.values()}.values():
+            yield batch_of(pa.nulls(1, first_id.type), first_id, [size], pa.nulls(1, pa.string()), [False], [run],
+                           pa.array([text], pa.string()))
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -96,25 +118,26 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id_type = docs.schema[id_col].dataType.simpleString()
     body = normalise(F.coalesce(F.col(text_col).cast("string"), F.lit("")))
     rows = docs.select(F.col(id_col).alias("row_id"), body.alias("body")).select(
-        "row_id", "body", F.sha2(F.col("body"), 256).alias("text_sha256"),
-        F.substring("body", 1, HEAD_CHARS).alias("head"))
-    order = [F.col("head"), F.col("text_sha256"), F.col("row_id").asc_nulls_last()]
+        "row_id", "body", F.concat(F.substring("body", 1, HEAD_CHARS), F.sha2("body", 256)).alias("place"))
+    by_id = F.col("row_id").asc_nulls_last()
     runs = common.stage(
-        rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        .select("row_id", "body", "text_sha256")
+        rows.repartitionByRange("place", by_id).sortWithinPartitions("body", by_id)
         .mapInArrow(_runs_of_equal_neighbours,
                     f"doc_id {id_type}, keep_id {id_type}, group_size long, text_sha256 string, "
-                    "leads boolean, at_edge boolean, part int"),
+                    "leads boolean, part int, run long, end_text string"),
         "sorted-runs")
-    # At most two rows per partition, so this side is always small enough to broadcast.
-    across = (runs.filter("at_edge").groupBy("text_sha256")
+    # At most two runs per partition, so this side is always small enough to broadcast.
+    # Partitions follow each other in the order of ids, so the first one has the smallest.
+    across = (runs.filter(F.col("end_text").isNotNull()).groupBy("end_text")
               .agg(F.min_by("keep_id", "part").alias("first_id"), F.min("part").alias("first_part"),
-                   F.count(F.lit(1)).alias("rows")))
-    edge = F.col("at_edge")
-    return (runs.join(F.broadcast(across), "text_sha256", "left")
-            .select("doc_id", F.when(edge, F.col("first_id")).otherwise(F.col("keep_id")).alias("keep_id"),
-                    F.when(edge, F.col("rows")).otherwise(F.col("group_size")).alias("group_size"),
-                    (F.col("leads") & (~edge | (F.col("part") == F.col("first_part")))).alias("kept"), "text_sha256"))
+                   F.sum("group_size").alias("rows"), F.collect_list(F.struct("part", "run")).alias("parts"))
+              .filter(F.size("parts") > 1)
+              .select("first_id", "first_part", "rows", F.inline("parts")))
+    spread = F.col("first_part").isNotNull()
+    return (runs.filter(F.col("end_text").isNull()).join(F.broadcast(across), ["part", "run"], "left")
+            .select("doc_id", F.when(spread, F.col("first_id")).otherwise(F.col("keep_id")).alias("keep_id"),
+                    F.coalesce("rows", "group_size").alias("group_size"),
+                    (F.col("leads") & (~spread | (F.col("part") == F.col("first_part")))).alias("kept"), "text_sha256"))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

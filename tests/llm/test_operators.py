@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
@@ -24,6 +25,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from emberlake.llm import (common, decontaminate, exact_dedup, license_scan, line_dedup, packing, quality, simhash,
                            token_records, tokens, toxicity, warc)
+from tests.conftest import assert_same_rows
 
 SCHEMA = "doc_id long, text string, row_id string, words int, score double"
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -58,7 +60,17 @@ def frame(spark, rows):
     return spark.createDataFrame([(i, t, "other", 1, 0.5) for i, t in rows], SCHEMA).repartition(3)
 
 
-def test_exact_groups(spark, texts):
+@pytest.fixture
+def many_partitions(spark):
+    """Keep even small tables in several shuffle partitions."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_exact_groups(spark, texts, many_partitions):
     got = exact_dedup.exact_groups(frame(spark, texts)).collect()
     groups = defaultdict(list)
     for i, t in texts:
@@ -72,12 +84,28 @@ def test_exact_groups(spark, texts):
     assert all(r.doc_id == r.keep_id for r in got if r.kept)
 
 
-def test_exact_group_over_many_partitions(spark):
+def test_exact_group_over_many_partitions(spark, many_partitions):
     rows = [(i, "same text" if i % 3 else f"text {i}") for i in range(900)]
     got = exact_dedup.exact_groups(frame(spark, rows)).filter("group_size > 1").collect()
     assert {(r.keep_id, r.group_size) for r in got} == {(1, 600)} and len(got) == 600 and sum(r.kept for r in got) == 1
 
 
+def test_exact_groups_with_a_common_head(spark, many_partitions):
+    """Long texts that differ only at their end, in many copies spread over partitions."""
+    head = "the same opening " * 500
+    rows = [(i, head + "abcde"[i % 5] + "  " * (i % 2)) for i in range(600)]
+    got = exact_dedup.exact_groups(frame(spark, rows)).collect()
+    want = {i: min(j for j, t in rows[:10] if t.replace("  ", " ") == rows[i][1].replace("  ", " ")) for i in range(600)}
+    assert {r.doc_id: r.keep_id for r in got} == want
+    assert {r.group_size for r in got} == {60} and sum(r.kept for r in got) == 10
+
+
+def test_document_copies_equal_grouping(spark, small_dir):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW documents AS SELECT * FROM read_parquet('{small_dir}/documents.parquet')")
+    assert assert_same_rows(exact_dedup.document_copies(spark, small_dir), con, exact_dedup.DOCUMENT_COPIES_SQL)
+
+
 def fingerprint_by_hand(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
