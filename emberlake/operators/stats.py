@@ -17,7 +17,7 @@ from ..functions.fields import resolve_sensor
 from ..sources.tables import read_table
 from .feed_parse import normalized_both
 from .spatial import points_in_polygons
-from .weather import fwi_daily
+from .weather import fwi_daily, stored_fire_weather
 
 # Relative standard deviation of the distinct-count sketch (estimates stay well within 5%).
 DISTINCT_RSD = 0.01
@@ -68,13 +68,16 @@ def feed_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("q")[0].alias("p50_hours"), F.col("q")[1].alias("p95_hours")))
 
 
-def dashboard_figures(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def dashboard_figures(spark: SparkSession, tables_dir: str, as_of=None, fire_weather_path: str | None = None) -> DataFrame:
     """Headline figures for the clock's day.
 
     ``active_fires``: stored detections with status 'active' acquired in the 24 hours up
     to the clock; ``alerts_today``: alerts created on the clock's UTC date;
     ``mean_fwi``: mean daily FWI over observation points on that date;
     ``provinces_affected``: provinces that hold one of those active detections.
+
+    With ``fire_weather_path``, values stored by ``fire_weather_index`` are read for that day
+    alone; else the index is computed from all readings.
     """
     clock = resolve_as_of(as_of)
     day = clock.date()
@@ -87,7 +90,8 @@ def dashboard_figures(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
                                   "geometry").agg(F.count_distinct("province_id").cast("long").alias("provinces_affected"))
     alerts = read_table(spark, tables_dir, "alerts").filter(F.to_date("created_at") == F.lit(day)).agg(
         F.count(F.lit(1)).cast("long").alias("alerts_today"))
-    fwi = fwi_daily(read_table(spark, tables_dir, "weather_data")).filter(F.col("day") == F.lit(day)).agg(
+    daily = stored_fire_weather(spark, fire_weather_path) if fire_weather_path else fwi_daily(read_table(spark, tables_dir, "weather_data"))
+    fwi = daily.filter(F.col("day") == F.lit(day)).agg(
         F.avg("fwi").alias("mean_fwi"))
     one = F.lit(1)
     return (fires.withColumn("_k", one).join(alerts.withColumn("_k", one), "_k")

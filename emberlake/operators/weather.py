@@ -4,22 +4,22 @@
   the detection id and the latest one at or before the acquisition is kept with a
   grouped ``max`` over a struct (map-side combined, no window).
 * ``fire_weather_index`` computes the Canadian FWI System codes (Van Wagner 1987) per
-  observation point. Daily noon values are aggregated in Spark; the day-to-day
-  recurrence (each day starts from the previous day's codes) is sequential, so it runs
-  per observation point in ``applyInPandas``. A group holds one row per day of that
-  point, so its size is bounded by the time span, not by the data volume.
+  observation point. Daily noon values are aggregated in Spark. Each day starts from the
+  previous day's codes, so a partition holds whole points with its rows in the order of
+  days, and all its points advance a day together. Only their latest codes are held.
 * ``risk_zone_levels`` grades weekly maxima of the daily FWI into six risk levels and
   writes them as dated risk zones around each observation point.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..clock import resolve_as_of
@@ -54,142 +54,111 @@ FWI_SCHEMA = ("lon double, lat double, day date, temperature double, humidity do
               "rain double, ffmc double, dmc double, dc double, isi double, bui double, fwi double")
 
 
-def _dmc_band(lat: float) -> str:
-    if lat > 30:
-        return "north"
-    if lat > 10:
-        return "north_tropic"
-    if lat >= -10:
-        return "equator"
-    if lat >= -30:
-        return "south_tropic"
-    return "south"
+def _dmc_day_length(month: int, lat):
+    hours = {band: by_month[month - 1] for band, by_month in DMC_DAY_LENGTH.items()}
+    return np.select([lat > 30, lat > 10, lat >= -10, lat >= -30],
+                     [hours["north"], hours["north_tropic"], hours["equator"], hours["south_tropic"]], hours["south"])
 
 
-def _dc_band(lat: float) -> str:
-    if lat > 20:
-        return "north"
-    if lat >= -20:
-        return "equator"
-    return "south"
+def _dc_day_factor(month: int, lat):
+    factor = {band: by_month[month - 1] for band, by_month in DC_DAY_FACTOR.items()}
+    return np.select([lat > 20, lat >= -20], [factor["north"], factor["equator"]], factor["south"])
 
 
-def ffmc_step(prev: float, temp: float, rh: float, wind: float, rain: float) -> float:
+# The steps take arrays with a value per point. Both sides of a choice are computed, so
+# amounts are held at the bound that the side not chosen would pass.
+
+def ffmc_step(prev, temp, rh, wind, rain):
     mo = 147.2 * (101.0 - prev) / (59.5 + prev)
-    if rain > 0.5:
-        rf = rain - 0.5
-        gain = 42.5 * rf * math.exp(-100.0 / (251.0 - mo)) * (1.0 - math.exp(-6.93 / rf))
-        if mo > 150.0:
-            gain += 0.0015 * (mo - 150.0) ** 2 * math.sqrt(rf)
-        mo = min(mo + gain, 250.0)
-    ed = 0.942 * rh ** 0.679 + 11.0 * math.exp((rh - 100.0) / 10.0) + 0.18 * (21.1 - temp) * (
-        1.0 - math.exp(-0.115 * rh))
-    if mo > ed:
-        ko = 0.424 * (1.0 - (rh / 100.0) ** 1.7) + 0.0694 * math.sqrt(wind) * (1.0 - (rh / 100.0) ** 8)
-        kd = ko * 0.581 * math.exp(0.0365 * temp)
-        m = ed + (mo - ed) * 10.0 ** (-kd)
-    else:
-        ew = 0.618 * rh ** 0.753 + 10.0 * math.exp((rh - 100.0) / 10.0) + 0.18 * (21.1 - temp) * (
-            1.0 - math.exp(-0.115 * rh))
-        if mo < ew:
-            k1 = 0.424 * (1.0 - ((100.0 - rh) / 100.0) ** 1.7) + 0.0694 * math.sqrt(wind) * (
-                1.0 - ((100.0 - rh) / 100.0) ** 8)
-            kw = k1 * 0.581 * math.exp(0.0365 * temp)
-            m = ew - (ew - mo) * 10.0 ** (-kw)
-        else:
-            m = mo
-    return min(max(59.5 * (250.0 - m) / (147.2 + m), 0.0), 101.0)
-
-
-def dmc_step(prev: float, temp: float, rh: float, rain: float, month: int, lat: float) -> float:
-    temp = max(temp, -1.1)
-    day_length = DMC_DAY_LENGTH[_dmc_band(lat)][month - 1]
-    rk = 1.894 * (temp + 1.1) * (100.0 - rh) * day_length * 1e-6
-    if rain > 1.5:
-        rw = 0.92 * rain - 1.27
-        wmi = 20.0 + math.exp(5.6348 - prev / 43.43)
-        if prev <= 33.0:
-            b = 100.0 / (0.5 + 0.3 * prev)
-        elif prev <= 65.0:
-            b = 14.0 - 1.3 * math.log(prev)
-        else:
-            b = 6.2 * math.log(prev) - 17.2
-        wmr = wmi + 1000.0 * rw / (48.77 + b * rw)
-        pr = max(43.43 * (5.6348 - math.log(wmr - 20.0)), 0.0)
-    else:
-        pr = prev
-    return max(pr + 100.0 * rk, 0.0)
-
-
-def dc_step(prev: float, temp: float, rain: float, month: int, lat: float) -> float:
-    temp = max(temp, -2.8)
-    factor = DC_DAY_FACTOR[_dc_band(lat)][month - 1]
-    pe = max((0.36 * (temp + 2.8) + factor) / 2.0, 0.0)
-    if rain > 2.8:
-        rw = 0.83 * rain - 1.27
-        smi = 800.0 * math.exp(-prev / 400.0)
-        dr = max(prev - 400.0 * math.log(1.0 + 3.937 * rw / smi), 0.0)
-    else:
-        dr = prev
-    return dr + pe
-
-
-def isi_of(ffmc: float, wind: float) -> float:
+    rf = np.maximum(rain - 0.5, 1e-9)
+    gain = 42.5 * rf * np.exp(-100.0 / (251.0 - mo)) * (1.0 - np.exp(-6.93 / rf))
+    gain = gain + 0.0015 * np.maximum(mo - 150.0, 0.0) ** 2 * np.sqrt(rf)
+    mo = np.where(rain > 0.5, np.minimum(mo + gain, 250.0), mo)
+    warmth = 0.18 * (21.1 - temp) * (1.0 - np.exp(-0.115 * rh))
+    ed = 0.942 * rh ** 0.679 + 11.0 * np.exp((rh - 100.0) / 10.0) + warmth
+    ew = 0.618 * rh ** 0.753 + 10.0 * np.exp((rh - 100.0) / 10.0) + warmth
+
+    def rate(share):
+        k = 0.424 * (1.0 - share ** 1.7) + 0.0694 * np.sqrt(wind) * (1.0 - share ** 8)
+        return 10.0 ** (-k * 0.581 * np.exp(0.0365 * temp))
+
+    drying = ed + (mo - ed) * rate(rh / 100.0)
+    wetting = ew - (ew - mo) * rate((100.0 - rh) / 100.0)
+    m = np.where(mo > ed, drying, np.where(mo < ew, wetting, mo))
+    return np.clip(59.5 * (250.0 - m) / (147.2 + m), 0.0, 101.0)
+
+
+def dmc_step(prev, temp, rh, rain, month: int, lat):
+    rk = 1.894 * (np.maximum(temp, -1.1) + 1.1) * (100.0 - rh) * _dmc_day_length(month, lat) * 1e-6
+    rw = 0.92 * np.maximum(rain, 1.5) - 1.27
+    wmi = 20.0 + np.exp(5.6348 - prev / 43.43)
+    log = np.log(np.maximum(prev, 33.0))
+    b = np.where(prev <= 33.0, 100.0 / (0.5 + 0.3 * prev), np.where(prev <= 65.0, 14.0 - 1.3 * log, 6.2 * log - 17.2))
+    wmr = wmi + 1000.0 * rw / (48.77 + b * rw)
+    wet = np.maximum(43.43 * (5.6348 - np.log(wmr - 20.0)), 0.0)
+    return np.maximum(np.where(rain > 1.5, wet, prev) + 100.0 * rk, 0.0)
+
+
+def dc_step(prev, temp, rain, month: int, lat):
+    pe = np.maximum((0.36 * (np.maximum(temp, -2.8) + 2.8) + _dc_day_factor(month, lat)) / 2.0, 0.0)
+    rw = 0.83 * np.maximum(rain, 2.8) - 1.27
+    wet = np.maximum(prev - 400.0 * np.log(1.0 + 3.937 * rw / (800.0 * np.exp(-prev / 400.0))), 0.0)
+    return np.where(rain > 2.8, wet, prev) + pe
+
+
+def isi_of(ffmc, wind):
     mo = 147.2 * (101.0 - ffmc) / (59.5 + ffmc)
-    ff = 19.115 * math.exp(-0.1386 * mo) * (1.0 + mo ** 5.31 / 4.93e7)
-    return ff * math.exp(0.05039 * wind)
+    return 19.115 * np.exp(-0.1386 * mo) * (1.0 + mo ** 5.31 / 4.93e7) * np.exp(0.05039 * wind)
 
 
-def bui_of(dmc: float, dc: float) -> float:
-    if dmc == 0.0 and dc == 0.0:
-        return 0.0
-    if dmc <= 0.4 * dc:
-        value = 0.8 * dmc * dc / (dmc + 0.4 * dc)
-    else:
-        value = dmc - (1.0 - 0.8 * dc / (dmc + 0.4 * dc)) * (0.92 + (0.0114 * dmc) ** 1.7)
-    return max(value, 0.0)
+def bui_of(dmc, dc):
+    both = np.maximum(dmc + 0.4 * dc, 1e-300)  # Both codes can be zero; so is the index then.
+    high = dmc - (1.0 - 0.8 * dc / both) * (0.92 + (0.0114 * dmc) ** 1.7)
+    return np.maximum(np.where(dmc <= 0.4 * dc, 0.8 * dmc * dc / both, high), 0.0)
 
 
-def fwi_of(isi: float, bui: float) -> float:
-    if bui <= 80.0:
-        bb = 0.1 * isi * (0.626 * bui ** 0.809 + 2.0)
-    else:
-        bb = 0.1 * isi * (1000.0 / (25.0 + 108.64 * math.exp(-0.023 * bui)))
-    return bb if bb <= 1.0 else math.exp(2.72 * (0.434 * math.log(bb)) ** 0.647)
+def fwi_of(isi, bui):
+    spread = np.where(bui <= 80.0, 0.626 * bui ** 0.809 + 2.0, 1000.0 / (25.0 + 108.64 * np.exp(-0.023 * bui)))
+    bb = 0.1 * isi * spread
+    # Up to 1 the index is that value itself, and the second factor is 1.
+    return np.minimum(bb, 1.0) * np.exp(2.72 * (0.434 * np.log(np.maximum(bb, 1.0))) ** 0.647)
 
 
-def fwi_series(days: pd.DataFrame) -> pd.DataFrame:
-    """Run the daily recurrence over one observation point's days (sorted by day).
+def _next_day(codes: np.ndarray, month: int, lat, temp, rh, wind, rain) -> tuple[np.ndarray, np.ndarray]:
+    """The codes (FFMC, DMC, DC) and the indices (ISI, BUI, FWI) of many points after a day.
 
-    A day with a missing input keeps the previous codes and has NULL indices.
+    A point with a missing input keeps its codes and has no indices.
     """
-    days = days.sort_values("day")
-    ffmc, dmc, dc = FFMC_START, DMC_START, DC_START
-    out = {k: [] for k in ("ffmc", "dmc", "dc", "isi", "bui", "fwi")}
-    for row in days.itertuples(index=False):
-        temp, rh, wind, rain = row.temperature, row.humidity, row.wind, row.rain
-        if any(v is None or (isinstance(v, float) and np.isnan(v)) for v in (temp, rh, wind)):
-            for k, v in (("ffmc", ffmc), ("dmc", dmc), ("dc", dc)):
-                out[k].append(v)
-            for k in ("isi", "bui", "fwi"):
-                out[k].append(None)
-            continue
-        rh = min(max(rh, 0.0), 100.0)
-        wind = max(wind, 0.0)
-        rain = 0.0 if rain is None or np.isnan(rain) else max(rain, 0.0)
-        month = row.day.month
-        ffmc = ffmc_step(ffmc, temp, rh, wind, rain)
-        dmc = dmc_step(dmc, temp, rh, rain, month, row.lat)
-        dc = dc_step(dc, temp, rain, month, row.lat)
-        isi = isi_of(ffmc, wind)
-        bui = bui_of(dmc, dc)
-        for k, v in (("ffmc", ffmc), ("dmc", dmc), ("dc", dc), ("isi", isi), ("bui", bui),
-                     ("fwi", fwi_of(isi, bui))):
-            out[k].append(v)
-    result = days[["lon", "lat", "day", "temperature", "humidity", "wind", "rain"]].copy()
-    for k, values in out.items():
-        result[k] = pd.Series(values, index=result.index, dtype="float64")
-    return result
+    known = ~(np.isnan(temp) | np.isnan(rh) | np.isnan(wind))
+    after, indices = codes.copy(), np.full_like(codes, np.nan)
+    lat, temp, rh, wind, rain = lat[known], temp[known], rh[known].clip(0.0, 100.0), wind[known].clip(0.0), np.nan_to_num(rain[known]).clip(0.0)
+    ffmc, dmc, dc = codes[known].T
+    ffmc, dmc, dc = ffmc_step(ffmc, temp, rh, wind, rain), dmc_step(dmc, temp, rh, rain, month, lat), dc_step(dc, temp, rain, month, lat)
+    isi, bui = isi_of(ffmc, wind), bui_of(dmc, dc)
+    after[known] = np.column_stack([ffmc, dmc, dc])
+    indices[known] = np.column_stack([isi, bui, fwi_of(isi, bui)])
+    return after, indices
+
+
+def fwi_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Run the daily recurrence over the points of a partition, whose rows come in the order of days."""
+    places: dict[tuple, int] = {}
+    latest = np.empty((0, 3))
+    for days in batches:
+        # Compared by their bits, so that missing coordinates equal each other.
+        bits = [days[c].to_numpy("float64").view("int64").tolist() for c in ("lon", "lat")]
+        place = np.array([places.setdefault(p, len(places)) for p in zip(*bits)], dtype=int)
+        latest = np.vstack([latest, np.tile([FFMC_START, DMC_START, DC_START], (len(places) - len(latest), 1))])
+        inputs = days[["lat", "temperature", "humidity", "wind", "rain"]].to_numpy("float64")
+        dates = days["day"].to_numpy()
+        starts = [0, *(np.flatnonzero(dates[1:] != dates[:-1]) + 1), len(days)]
+        values = np.empty((len(days), 6))
+        for start, end in zip(starts, starts[1:]):
+            if start < end:
+                at = place[start:end]
+                latest[at], values[start:end, 3:] = _next_day(latest[at], dates[start].month, *inputs[start:end].T)
+                values[start:end, :3] = latest[at]
+        yield days.assign(**dict(zip(("ffmc", "dmc", "dc", "isi", "bui", "fwi"), values.T)))
 
 
 def daily_noon_weather(weather: DataFrame) -> DataFrame:
@@ -219,7 +188,8 @@ def daily_noon_weather(weather: DataFrame) -> DataFrame:
 
 def fwi_daily(weather: DataFrame) -> DataFrame:
     """Daily FWI System values per observation point."""
-    return daily_noon_weather(weather).groupBy("lon", "lat").applyInPandas(fwi_series, FWI_SCHEMA)
+    days = daily_noon_weather(weather).repartition("lon", "lat").sortWithinPartitions("day")
+    return days.mapInPandas(fwi_series, FWI_SCHEMA)
 
 
 def risk_level(fwi_col) -> "F.Column":
@@ -254,9 +224,21 @@ def weather_for_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "w.relative_humidity_2m", "w.wind_speed_10m", "w.precipitation")
 
 
-def fire_weather_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily FFMC, DMC, DC, ISI, BUI and FWI per observation point."""
-    return fwi_daily(read_table(spark, tables_dir, "weather_data"))
+def fire_weather_index(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Daily FFMC, DMC, DC, ISI, BUI and FWI per observation point.
+
+    With ``out_path`` the values are stored there by day, for ``stored_fire_weather``.
+    """
+    daily = fwi_daily(read_table(spark, tables_dir, "weather_data"))
+    if out_path is None:
+        return daily
+    daily.repartitionByRange("day", "lon", "lat").write.mode("errorifexists").partitionBy("day").parquet(out_path)
+    return stored_fire_weather(spark, out_path)
+
+
+def stored_fire_weather(spark: SparkSession, path: str) -> DataFrame:
+    """The values that ``fire_weather_index`` stored; a filter on ``day`` reads only those days."""
+    return spark.read.schema(FWI_SCHEMA).parquet(path).select(*T.StructType.fromDDL(FWI_SCHEMA).names)
 
 
 def risk_zone_levels(spark: SparkSession, tables_dir: str, as_of=None, half_cell_deg: float = 0.5,

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberlake.operators import layers, spatial, stats, weather
 from emberlake.operators.feed_parse import normalized_both
 from emberlake.sources.tables import read_table
 
+from .conftest import normalized_rows
 from .test_spatial import brute_inside
 
 
@@ -131,10 +133,21 @@ def test_fire_weather_index_matches_direct_daily_run(spark, small_dir):
     frame = pd.DataFrame(rows, columns=["lon", "lat", "day", "temperature", "humidity", "wind", "rain"])
     want = {}
     for _, group in frame.groupby(["lon", "lat"]):
-        for r in weather.fwi_series(group).itertuples(index=False):
+        alone = next(weather.fwi_series(iter([group.sort_values("day")])))
+        for r in alone.itertuples(index=False):
             want[(r.lon, r.lat, r.day)] = r.fwi
     got = {(r.lon, r.lat, r.day): r.fwi for r in weather.fire_weather_index(spark, small_dir).collect()}
     assert set(got) == set(want)
     for key, value in got.items():
         other = want[key]
         assert (value is None and (other is None or other != other)) or abs(value - other) < 1e-9
+
+
+def test_stored_fire_weather_gives_the_same_figures(spark, small_dir, tmp_path):
+    path = str(tmp_path / "fire-weather")
+    stored = weather.fire_weather_index(spark, small_dir, out_path=path)
+    computed = weather.fire_weather_index(spark, small_dir)
+    assert normalized_rows(stored.collect()) == normalized_rows(computed.collect())
+    figures = stats.dashboard_figures(spark, small_dir).first()
+    again = stats.dashboard_figures(spark, small_dir, fire_weather_path=path).first()
+    assert figures.mean_fwi == pytest.approx(again.mean_fwi) and figures[:3] == again[:3]

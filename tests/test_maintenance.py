@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from emberlake.operators import events, quality, stats, updates, weather
@@ -108,6 +109,19 @@ def test_fwi_reference_day():
     assert all(math.isfinite(v) for v in (ffmc, dmc, dc, isi, bui, fwi))
 
 
+def test_fwi_reference_week():
+    """The first days of the published test series, as two points whose rows alternate."""
+    readings = [(17.0, 42.0, 25.0, 0.0), (20.0, 21.0, 25.0, 2.4), (8.5, 40.0, 17.0, 0.0), (6.5, 25.0, 6.0, 0.0), (13.0, 34.0, 24.0, 0.0)]
+    want = [(87.7, 8.5, 19.0, 10.9, 8.5, 10.1), (86.2, 10.4, 23.6, 8.8, 10.4, 9.3), (87.0, 11.8, 26.1, 6.5, 11.7, 7.6),
+            (88.8, 13.2, 28.2, 4.9, 13.1, 6.2), (89.1, 15.4, 31.5, 12.6, 15.3, 14.8)]
+    days = pd.DataFrame([(lon, 45.0, dt.date(2025, 4, 13 + i), *r) for i, r in enumerate(readings) for lon in (1.0, 2.0)],
+                        columns=["lon", "lat", "day", "temperature", "humidity", "wind", "rain"])
+    got = pd.concat(weather.fwi_series(iter([days[:3], days[3:]])))
+    codes = ["ffmc", "dmc", "dc", "isi", "bui", "fwi"]
+    for lon in (1.0, 2.0):
+        assert [tuple(r) for r in got[got.lon == lon][codes].round(1).to_numpy()] == want
+
+
 def _brute_components(points, cell, gap):
     nodes = {(math.floor(lon / cell), math.floor(lat / cell), day) for _, lon, lat, day in points}
     parent = {n: n for n in nodes}
