@@ -6,6 +6,8 @@ Feed text is untrusted: every conversion is guarded by a shape check and uses th
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -123,35 +125,42 @@ def confidence_percent(label_col, pct_col) -> Column:
 def fixed5(c) -> Column:
     """A double written with exactly 5 decimals, as C's ``%.5f`` does.
 
-    Rounds half to even on the exact binary value: the product x * 1e5 is split into
-    its rounded value and exact error (Veltkamp/Dekker), and the error decides the
-    rare ties. NaN and infinities are written ``nan``, ``inf`` and ``-inf``; a negative
-    value that rounds to zero keeps its sign.
+    Rounds half to even on the exact binary value: the fraction times 1e5 is split into its
+    rounded value and exact error (Veltkamp/Dekker), and the error decides the rare ties.
+    Digits are exact below 2^125. NaN and infinities are written ``nan``, ``inf`` and
+    ``-inf``; a negative value that rounds to zero keeps its sign.
     """
     x = _col(c)
+    size = F.abs(x)
+    whole = F.floor(size)
+    part = size - whole.cast("double")
     scale = 1e5
-    p = x * scale
-    split = x * 134217729.0
-    hi = split - (split - x)
-    lo = x - hi
+    p = part * scale
+    split = part * 134217729.0
+    hi = split - (split - part)
+    lo = part - hi
     err = (hi * scale - p) + lo * scale
     low = F.floor(p).cast("double")
     tie = (p - low) == 0.5
-    rounded = (F.when(tie & (err > 0), low + 1.0)
-               .when(tie & (err < 0), low)
-               .otherwise(F.rint(p)))
-    units = F.abs(rounded).cast("long")
-    negative = (x < 0) | (x.cast("string") == "-0.0")
-    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")),
-                    (units / 100000).cast("long").cast("string"), F.lit("."),
+    units = (F.when(tie & (err > 0), low + 1.0)
+             .when(tie & (err < 0), low)
+             .otherwise(F.rint(p))).cast("long")
+    sign = F.when((x < 0) | (x.cast("string") == "-0.0"), F.lit("-")).otherwise(F.lit(""))
+    text = F.concat(sign, (whole + (units / 100000).cast("long")).cast("string"), F.lit("."),
                     F.lpad((units % 100000).cast("string"), 5, "0"))
-    wide = F.regexp_replace(F.format_number(x, 5), ",", "")
+    # Larger values are whole. Two halves of 63 bits each fit a long; their sum fits a decimal.
+    half = 2.0 ** 63
+    upper = F.floor(size / half)
+    lower = (size - upper.cast("double") * half).cast("long")
+    digits = upper.cast("decimal(19,0)") * F.lit(Decimal(2 ** 63)) + lower.cast("decimal(19,0)")
+    huge = F.concat(sign, digits.cast("decimal(38,0)").cast("string"), F.lit(".00000"))
     return (F.when(x.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(x), F.lit("nan"))
             .when(x == float("inf"), F.lit("inf"))
             .when(x == float("-inf"), F.lit("-inf"))
-            .when(F.abs(x) < 1e9, text)
-            .otherwise(wide))
+            .when(size < half, text)
+            .when(size < 2.0 ** 125, huge)
+            .otherwise(F.regexp_replace(F.format_number(x, 5), ",", "")))
 
 
 def detection_key(lat_col, lon_col, date_text_col, time_text_col, satellite_col) -> Column:

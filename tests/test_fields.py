@@ -64,6 +64,8 @@ def test_fixed5_matches_python_on_many_values(spark):
     rng = random.Random(7)
     values = [round(rng.uniform(-180, 180), 6) for _ in range(3000)]
     values += [k / 64 for k in range(-500, 500)]
+    values += [rng.choice((-1, 1)) * 10 ** rng.uniform(-7, 37.6) for _ in range(3000)]
+    values += [1e23, 2.0 ** 53, 2.0 ** 63, -2.0 ** 64, 0.999995, 0.9999951, 1999.999999]
     got = _one(spark, fx.fixed5, values, "double")
     assert got == ["%.5f" % v for v in values]
 
