@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ..clock import resolve_as_of
 from ..functions.fields import resolve_sensor
+from ..sources.feeds import RESOLVED_SENSORS_SQL
 from ..sources.tables import read_table
-from .feed_parse import normalized_both
+from .feed_parse import NORMALIZED_ROWS_SQL, normalized_both
 from .spatial import points_in_polygons
 from .weather import fwi_daily, stored_fire_weather
 
@@ -101,3 +102,17 @@ def dashboard_figures(spark: SparkSession, tables_dir: str, as_of=None, fire_wea
 
 
 # ---------------------------------------------------------------- reference SQL
+
+FEED_LATENCY_SQL = f"""
+WITH landed AS (
+  SELECT source_file, line_no, sensor, landed_at FROM viirs_feed
+  UNION SELECT source_file, line_no, sensor, landed_at FROM modis_feed),
+delays AS (
+  SELECT resolved AS sensor, CAST(landed_at AS DATE) AS landed_date,
+         (floor(epoch(landed_at)) - floor(epoch(acquired_at))) / 3600.0 AS hours
+  FROM ({NORMALIZED_ROWS_SQL}) JOIN landed USING (source_file, line_no) JOIN ({RESOLVED_SENSORS_SQL}) USING (sensor)
+  WHERE acquired_at IS NOT NULL)
+SELECT sensor, landed_date, count(*) AS lines, count(*) FILTER (hours >= {LATE_AFTER_DAYS * 24}) AS late_lines,
+       quantile_disc(hours, 0.5) AS p50_hours, quantile_disc(hours, 0.95) AS p95_hours
+FROM delays GROUP BY ALL
+"""

@@ -46,6 +46,26 @@ def test_perimeters_hold_all_detections_so_far(spark):
             assert row.area_km2 == pytest.approx(area * 111.195 ** 2 * mean)
 
 
+def test_fires_and_their_members(spark, tmp_path):
+    """Detections a cell and a day apart are one fire; false alarms and odd places are none."""
+    def noon(day):
+        return dt.datetime(2025, 7, day, 12, tzinfo=dt.timezone.utc)
+
+    rows = [(1, 10.01, 5.01, 1, 3.0, "active"), (2, 10.06, 5.01, 2, 9.0, "active"), (2, 10.06, 5.01, 2, 9.0, "active"), (3, 10.11, 5.06, 3, None, "Contained"),
+            (4, 10.01, 5.01, 9, 1.0, "active"),      # The same place a week later.
+            (5, 10.21, 5.01, 1, 2.0, None),          # Four cells away.
+            (6, 10.16, 5.01, 2, 2.0, "false_alarm"),  # Would link the two.
+            (7, float("nan"), 5.01, 1, 2.0, "active")]
+    spark.createDataFrame([(i, (x, y), x, y, "N", noon(d).date(), noon(d), frp, status) for i, x, y, d, frp, status in rows],
+                          "id long, location struct<lon: double, lat: double>, longitude double, latitude double, satellite string, "
+                          "acq_date date, acquired_at timestamp, frp double, status string").write.parquet(str(tmp_path / "hotspots.parquet"))
+    members = {r.hotspot_id: r.fire_id for r in events.fire_event_members(spark, str(tmp_path), as_of="2025-07-09T12:00:00Z").collect()}
+    assert members == {1: 1, 2: 1, 3: 1, 5: 2, 4: 3}
+    fires = {r.fire_id: r for r in events.fire_events(spark, str(tmp_path), as_of="2025-07-09T12:00:00Z").collect()}
+    assert {i: (r.first_day.day, r.last_day.day, r.detections, r.max_frp, r.status) for i, r in fires.items()} == {
+        1: (1, 3, 3, 9.0, "contained"), 2: (1, 1, 1, 2.0, "contained"), 3: (9, 9, 1, 1.0, "active")}
+
+
 def test_perimeter_days_are_those_of_the_fires(spark, small_dir):
     members = events.fire_event_members(spark, small_dir).select("fire_id", "day").distinct().collect()
     found = perimeters.fire_perimeters(spark, small_dir).select("fire_id", "day").collect()

@@ -11,7 +11,7 @@ from emberlake.operators import layers, spatial, stats, weather
 from emberlake.operators.feed_parse import normalized_both
 from emberlake.sources.tables import read_table
 
-from .conftest import normalized_rows
+from .conftest import assert_same_rows, normalized_rows
 from .test_spatial import brute_inside
 
 
@@ -151,3 +151,7 @@ def test_stored_fire_weather_gives_the_same_figures(spark, small_dir, tmp_path):
     figures = stats.dashboard_figures(spark, small_dir).first()
     again = stats.dashboard_figures(spark, small_dir, fire_weather_path=path).first()
     assert figures.mean_fwi == pytest.approx(again.mean_fwi) and figures[:3] == again[:3]
+
+
+def test_feed_latency(spark, small_dir, duck):
+    assert assert_same_rows(stats.feed_latency(spark, small_dir), duck, stats.FEED_LATENCY_SQL) > 10
