@@ -129,3 +129,18 @@ def test_crews_and_areas_match_brute_force_on_tables(spark):
             if x == x and y == y and brute_inside(rings, x, y):
                 want.add((u.id, h.id))
     assert got == want and got
+
+
+def test_crowded_cells_are_compared_in_lists(spark, monkeypatch):
+    """Lists shorter than a cell's points and areas still bring every pair together once."""
+    for name, size in {"POINTS_IN_LIST": 7, "POLYGONS_IN_LIST": 3, "PAIRS_IN_BATCH": 5, "GATHERED_ROWS": 20}.items():
+        monkeypatch.setattr(spatial, name, size)
+    points = [(i, i % 10 / 2, i // 10 / 2) for i in range(100)]
+    frames = [(100 + i, [[(x, 0.0), (x + 3, 0.0), (x + 3, 4.0), (x, 4.0)], [(x + 1, 1.0), (x + 2, 1.0), (x + 2, 2.0), (x + 1, 2.0)]])
+              for i, x in enumerate([0.0, 0.25, 0.5, 1.0, 1.25, -1.0, 2.0])]
+    pairs = spatial.points_in_polygons(
+        spark.createDataFrame(points, "point long, lon double, lat double"),
+        spark.createDataFrame(frames, "area long, shape array<array<struct<lon: double, lat: double>>>"), "shape")
+    assert sorted((r.point, r.area) for r in pairs.collect()) == sorted(
+        (p, a) for p, x, y in points for a, ((start, *_), _) in frames
+        if start[0] < x < start[0] + 3 and 0 < y < 4 and not (start[0] + 1 <= x <= start[0] + 2 and 1 <= y <= 2))
