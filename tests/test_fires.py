@@ -133,3 +133,17 @@ def test_follow_ups_are_stored_once(spark, small_dir, tmp_path):
         assert raised and min(r.id for r in raised) > before[0] and len({(r.user_id, r.fire_id) for r in raised}) == len(raised)
         assert read_table(spark, folder, "alerts").count() == before[1] + len(raised)
     assert followups.fire_followup_alerts(spark, folder, as_of="2025-07-30T12:00:01Z", alerts_root=root).count() == 0
+
+
+def test_only_edges_of_blocks_are_linked_across_tasks(spark, monkeypatch):
+    """A dense fire over several blocks stays whole, though few of its nodes are linked one by one."""
+    side = events.BLOCK_CELLS + 6
+    linked = []
+    whole = events.connected_components
+    monkeypatch.setattr(events, "connected_components", lambda links: linked.append(links.count()) or whole(links))
+    nodes = (spark.range(2 * side * side).select(F.struct(
+        F.date_add(F.lit(DAY), (F.col("id") % 2).cast("int")).alias("day"), (F.floor(F.col("id") / 2) % side - 3).alias("cx"),
+        (F.floor(F.col("id") / (2 * side)) - 3).alias("cy")).alias("node")))
+    got = events.components(nodes, 1).agg(F.count("*"), F.count_distinct("node"), F.count_distinct("label"), F.min("label")).first()
+    assert got[:3] == (2 * side * side, 2 * side * side, 1) and tuple(got[3]) == (DAY, -3, -3)
+    assert linked[0] < 2 * side * side / 4
