@@ -3,8 +3,9 @@
 A nearest-neighbour join in space and time. Observations are filed under the grid cells
 that lie within a search radius of them and under the time slots they may serve, so a
 detection meets only observations nearby. Detections that find none search again within a
-larger radius; as every observation within the radius is met, the nearest one found is the
-nearest of all.
+larger radius. There are few of them, so from then on they are filed under the cells around
+them, and each observation under its own only. As every observation within the radius is met,
+the nearest one found is the nearest of all.
 """
 
 from __future__ import annotations
@@ -45,8 +46,12 @@ def nearest_observations(detections: DataFrame, observations: DataFrame, max_hou
     found = []
     for radius in RADII_KM:
         cell = radius_degrees(radius)
-        near = crew_cells(observations, radius, cell).withColumnsRenamed({"lon": "station_lon", "lat": "station_lat"})
-        pairs = fire_cells(searching, cell).join(near, ["slot", "cell"]).filter(in_time).withColumn(
+        if radius == RADII_KM[0]:
+            sides = fire_cells(searching, cell), crew_cells(observations, radius, cell)
+        else:
+            sides = crew_cells(searching, radius, cell), fire_cells(observations, cell)
+        near = sides[1].withColumnsRenamed({"lon": "station_lon", "lat": "station_lat"})
+        pairs = sides[0].join(near, ["slot", "cell"]).filter(in_time).withColumn(
             "distance_km", great_circle_km("lon", "lat", "station_lon", "station_lat"))
         best = pairs.filter(F.col("distance_km") <= radius).groupBy("hotspot_id").agg(F.min(F.struct(
             "distance_km", F.abs(F.col("acquired") - F.col("observed")).alias("apart"), "observation_time", "weather_id",
