@@ -66,7 +66,7 @@ def read_frame(source) -> bytes | None:
 
 
 def pack_document(doc_id: int | None, ids: np.ndarray, width: int) -> bytes:
-    return _DOCUMENT.pack(doc_id is not None, doc_id or 0, width) + ids.astype(f"<u{width}").tobytes()
+    return _DOCUMENT.pack(doc_id is not None, doc_id or 0, width) + ids.astype(f"<u{width}", copy=False).tobytes()
 
 
 def unpack_document(payload: bytes) -> tuple[int | None, np.ndarray]:
@@ -96,11 +96,13 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, keeps_spaces: bool):
             nonlocal tokens, at
             for batch in batches:
                 ids, ends = encoder.encode(batch.column(1))
-                for i, doc_id in enumerate(batch.column(0).to_pylist()):
-                    record = frame(pack_document(doc_id, np.append(ids[ends[i]:ends[i + 1]], np.uint32(end_id)), width))
+                ids = np.insert(ids, ends[1:], end_id).astype(f"<u{width}")
+                ends = (ends + np.arange(len(ends))).tolist()
+                tokens += len(ids)
+                for doc_id, start, end in zip(batch.column(0).to_pylist(), ends, ends[1:]):
+                    record = frame(pack_document(doc_id, ids[start:end], width))
                     offsets.append(at)
                     at += len(record)
-                    tokens += int(ends[i + 1] - ends[i]) + 1
                     yield record
 
         common.write_once(folder, f"{name}.tokens", context.taskAttemptId(), records())

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -76,11 +77,10 @@ class TextEncoder:
         words = coded.dictionary.to_pylist()
         if len(self.known) > MAX_PIECES:
             self._forget()
-        new = [w for w in words if w not in self.known]
+        new = list(filterfalse(self.known.__contains__, words))
         if new:
             self._learn(new)
-        known = self.known
-        place = np.fromiter((known[w] for w in words), np.int64, len(words))[coded.indices.to_numpy()]
+        place = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[coded.indices.to_numpy()]
         counts = self.starts[place + 1] - self.starts[place]
         ends = np.concatenate([[0], np.cumsum(counts)])
         ids = self.ids[np.repeat(self.starts[place] - ends[:-1], counts) + np.arange(ends[-1])]
