@@ -147,3 +147,9 @@ def test_only_edges_of_blocks_are_linked_across_tasks(spark, monkeypatch):
     got = events.components(nodes, 1).agg(F.count("*"), F.count_distinct("node"), F.count_distinct("label"), F.min("label")).first()
     assert got[:3] == (2 * side * side, 2 * side * side, 1) and tuple(got[3]) == (DAY, -3, -3)
     assert linked[0] < 2 * side * side / 4
+
+
+def test_fires_are_grouped_once_for_all_readers(spark, small_dir):
+    """Jobs read the detections of fires several times, but these are grouped only once."""
+    plan = events.stored_fires(spark, small_dir).groupBy().count()._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and plan.count("Aggregate") == 1
