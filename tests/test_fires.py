@@ -149,6 +149,18 @@ def test_only_edges_of_blocks_are_linked_across_tasks(spark, monkeypatch):
     assert linked[0] < 2 * side * side / 4
 
 
+def test_parts_of_a_fire_are_linked_once_per_block(spark, monkeypatch):
+    """However many nodes two blocks share, the search across blocks gets one link for them."""
+    side = events.BLOCK_CELLS * 2
+    linked = []
+    whole = events.connected_components
+    monkeypatch.setattr(events, "connected_components", lambda links: linked.append(links.count()) or whole(links))
+    nodes = spark.range(side * side).select(F.struct(F.lit(DAY).alias("day"), (F.col("id") % side).alias("cx"),
+                                                     F.floor(F.col("id") / side).alias("cy")).alias("node"))
+    assert events.components(nodes, 1).select("label").distinct().count() == 1
+    assert linked[0] <= 4 * 9
+
+
 def test_fires_are_grouped_once_for_all_readers(spark, small_dir):
     """Jobs read the detections of fires several times, but these are grouped only once."""
     plan = events.stored_fires(spark, small_dir).groupBy().count()._jdf.queryExecution().optimizedPlan().toString()
