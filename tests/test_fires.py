@@ -165,3 +165,14 @@ def test_fires_are_grouped_once_for_all_readers(spark, small_dir):
     """Jobs read the detections of fires several times, but these are grouped only once."""
     plan = events.stored_fires(spark, small_dir).groupBy().count()._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and plan.count("Aggregate") == 1
+
+
+def test_only_corners_of_a_days_detections_are_sent_on(spark):
+    """A large fire meets in one task with the corners of its detections, not with all of them."""
+    points = spark.range(0, 20_000, 1, 2).select(
+        F.lit(1).cast("long").alias("fire_id"), F.date_add(F.lit(DAY), (F.col("id") % 2).cast("int")).alias("day"),
+        (F.col("id") % 100 / 8).alias("lon"), (F.floor(F.col("id") / 100) / 8).alias("lat"), F.lit(1.0).alias("center_lat"))
+    kept = points.mapInArrow(perimeters._corners, points.schema)
+    assert kept.count() <= 2 * 2 * 4
+    low, high = kept.agg(F.min(F.struct("lon", "lat")), F.max(F.struct("lon", "lat"))).first()
+    assert (tuple(low), tuple(high)) == ((0.0, 0.0), (99 / 8, 199 / 8))
