@@ -44,8 +44,7 @@ def fire_followup_alerts(spark: SparkSession, tables_dir: str, as_of=None, alert
     now = F.lit(clock).cast("timestamp")
     table = VersionedTable.beside(tables_dir, "alerts", alerts_root or scratch_path(spark, "alerts-added"))
     label = f"follow-up-{clock.isoformat()}"
-    members = checkpointed(stored_fires(spark, tables_dir, as_of=clock).select(
-        "label", "hotspot_id", "day", "acquired_at", "status", "frp", "lon", "lat"))
+    members = stored_fires(spark, tables_dir, as_of=clock)
     due = due_alerts(fire_figures(members, clock).select("label", "fire_id", "status"), members,
                      table.read(spark, without=label), read_table(spark, tables_dir, "users"), now)
     goes_on = F.col("alert_type") == "fire_update"
