@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from emberlake import session
 from emberlake.operators import detections, feed_parse, keys, layers, quality
 from emberlake.plans.tables import write_partitioned
 from emberlake.sources.tables import read_table
@@ -50,3 +51,13 @@ def test_jvm_only_jobs_have_no_python(spark, small_dir):
 def test_dedup_has_no_window(spark, small_dir):
     plan = plan_of(keys.batch_dedup(spark, small_dir))
     assert "Window" not in plan and "partial_min" in plan
+
+
+def test_long_expressions_are_split_into_small_methods(spark, monkeypatch):
+    """The JVM interprets methods over 8000 bytes, so staging parsed feed lines must not generate them."""
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    before, seen = spark.conf.get(limit), []
+    whole = session.checkpointed
+    monkeypatch.setattr(session, "checkpointed", lambda df: seen.append(spark.conf.get(limit)) or whole(df))
+    assert session.checkpointed_in_small_methods(spark.range(3)).count() == 3
+    assert seen == ["8000"] and spark.conf.get(limit) == before
