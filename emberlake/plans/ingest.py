@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..clock import check_days, resolve_ingest_as_of
-from ..session import checkpointed, literal_rows, scratch_path
+from ..session import checkpointed, checkpointed_in_small_methods, literal_rows, scratch_path
 from .. import schemas
 from ..sources.feeds import (FEED_TABLES, RAW_COLUMNS, FeedLayoutError, glob_matches, landing_window, read_feed_csv,
                              read_feed_lines, select_sensors_lines, sensor_csv_glob, unique_sensors)
@@ -173,7 +173,7 @@ def classify(spark: SparkSession, readable, stored: DataFrame, country: str, day
         lines = lines.unionByName(p)
     parsed = parse_tagged(lines)
     # Staged once: the batch feeds three branches below (hits, first rows, report).
-    rows = checkpointed(normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull()))
+    rows = checkpointed_in_small_methods(normalize(parsed, as_of).withColumn("rejected", F.col("reject_reason").isNotNull()))
     valid = rows.filter(~F.col("rejected") & F.col("acq_date").isNotNull())
     hits = (on_dates(stored, valid).select(*KEY).join(valid.select(*KEY), KEY, "left_semi").distinct()
             .withColumn("stored_before", F.lit(True)))
