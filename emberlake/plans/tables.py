hotspots_append: write numbered rows from the ranges they are in

Symptom: Appending a feed batch shuffled 424 MB for 80 MB of input (590 MB read).
Evidence: New rows were range-partitioned by key to number them, and again by date and id to write them; ids follow the keys, so both orders are the same.
Fix: write_partitioned can take rows that already lie in ranges, and the append uses that.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 1339 s, shuffle 4.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 66 -> 61 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 6187 -> 6155 s, shuffle 26.13 -> 17.04 GB, spill 5.50 -> 5.65 GB, read 2.26 -> 2.26 GB, longest task 167 -> 164 s, peak JVM execution memory of a task 1309 -> 1242 MB; with hot keys, at 1 GB of input CPU 1437 -> 1342 s, shuffle 4.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 65 -> 66 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -19,11 +19,16 @@ from ..operators.keys import KEY, dense_ids, feed_batch, first_per_key, max_id,
 from ..operators.feed_parse import NORMALIZED_COLUMNS
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "append", tie: str = "id") -> None:
-    """Write detections partitioned by ``acq_date``, range-partitioned first."""
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = (df.repartitionByRange(n, F.col("acq_date"), F.col(tie))
-            .sortWithinPartitions("acq_date", "longitude", "latitude"))
+def write_partitioned(df: DataFrame, path: str, mode: str = "append", tie: str = "id", in_ranges: bool = False) -> None:
+    """Write detections partitioned by ``acq_date``, range-partitioned first.
+
+    ``in_ranges`` says that each partition of ``df`` already holds a slice of ``(acq_date, tie)``,
+    as after ``dense_ids`` in the order of keys, so that rows stay where they are.
+    """
+    if not in_ranges:
+        n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(n, F.col("acq_date"), F.col(tie))
+    laid = df.sortWithinPartitions("acq_date", "longitude", "latitude")
     laid.write.mode(mode).partitionBy("acq_date").parquet(path)
 
 
@@ -38,7 +43,7 @@ def append_new(batch: DataFrame, stored: DataFrame, append_path: str, as_of, bas
     numbered = conform(dense_ids(fresh, KEY, base), "hotspots", as_of)
     written = numbered.count()
     if written:
-        write_partitioned(numbered, append_path)
+        write_partitioned(numbered, append_path, in_ranges=True)
     return written
 
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from emberlake.plans import ingest
 from emberlake.plans.tables import hotspots_append
-from emberlake.operators import keys
+from emberlake.operators import feed_parse, keys
 from emberlake.session import checkpointed
 from emberlake.sources.feeds import read_feed_csv
-from emberlake.sources.tables import table_path
+from emberlake.sources.tables import read_table, table_path
+
+from .conftest import normalized_rows
 
 SENSORS = ["VIIRS_SNPP_NRT", "VIIRS_NOAA20_NRT", "VIIRS_NOAA21_NRT", "MODIS_NRT"]
 
@@ -91,6 +94,23 @@ def test_append_twice_writes_once(spark, small_dir, tmp_path):
     assert hotspots_append(spark, small_dir, append_path=append).first().written == 0
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_append_sorts_new_rows_into_ranges_once(spark, folder, tmp_path, request, monkeypatch):
+    tables, append = request.getfixturevalue(folder), str(tmp_path / "app")
+    batch = keys.feed_batch(spark, tables, "2025-08-03T12:00:00Z")
+    firsts = keys.first_per_key(batch, [c for c in feed_parse.NORMALIZED_COLUMNS if c not in keys.KEY])
+    want = keys.not_stored(firsts, read_table(spark, tables, "hotspots")).select(*feed_parse.NORMALIZED_COLUMNS).collect()
+    ranged, frame = [], type(batch)
+    whole = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *by: ranged.append(by) or whole(df, *by))
+    assert hotspots_append(spark, tables, append_path=append, as_of="2025-08-03T12:00:00Z").first().written == len(want) > 0
+    assert len(ranged) == 1
+    got = spark.read.parquet(append)
+    assert normalized_rows(got.select(*feed_parse.NORMALIZED_COLUMNS).collect()) == normalized_rows(want)
+    ordered = [r.id for r in got.orderBy(*keys.KEY).select("id").collect()]
+    assert ordered == list(range(ordered[0], ordered[0] + len(want)))
+
+
 def test_csv_reader_keeps_blank_and_missing_apart(spark, tmp_path):
     folder = tmp_path / "VIIRS_SNPP_NRT" / "ARG"
     os.makedirs(folder)
