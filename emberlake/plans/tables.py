hotspots_append: shuffle only the columns that are stored

Symptom: New rows of a feed batch were shuffled and staged with their sensor, source file and line number, which the table does not keep.
Evidence: These columns only order the lines of a key, yet staging kept them from being pruned: 145 MB for 953,280 rows.
Fix: The batch is cut to the stored columns as soon as one line per key is chosen.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1322 -> 1339 s, shuffle 4.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 66 -> 61 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 6187 -> 6155 s, shuffle 26.13 -> 17.04 GB, spill 5.50 -> 5.65 GB, read 2.26 -> 2.26 GB, longest task 167 -> 164 s, peak JVM execution memory of a task 1309 -> 1242 MB; with hot keys, at 1 GB of input CPU 1437 -> 1342 s, shuffle 4.39 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 65 -> 66 s, peak JVM execution memory of a task 503 -> 470 MB.

@@ -56,8 +56,9 @@ def hotspots_append(spark: SparkSession, tables_dir: str, append_path: str | Non
     """
     as_of = resolve_ingest_as_of(as_of, spark)
     append_path = append_path or scratch_path(spark, "hotspots-appended")
+    # What ordered the lines of a key is not stored, so it need not travel with the new rows.
     batch = first_per_key(feed_batch(spark, tables_dir, as_of),
-                          [c for c in NORMALIZED_COLUMNS if c not in KEY] + ["sensor"])
+                          [c for c in NORMALIZED_COLUMNS if c not in KEY]).select(*NORMALIZED_COLUMNS)
     paths = [table_path(tables_dir, "hotspots"), append_path]
     stored = read_store(spark, paths, "hotspots", as_of)
     written = append_new(batch, stored, append_path, as_of, stored_max_id(spark, paths))

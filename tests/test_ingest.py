@@ -102,9 +102,9 @@ def test_append_sorts_new_rows_into_ranges_once(spark, folder, tmp_path, request
     want = keys.not_stored(firsts, read_table(spark, tables, "hotspots")).select(*feed_parse.NORMALIZED_COLUMNS).collect()
     ranged, frame = [], type(batch)
     whole = frame.repartitionByRange
-    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *by: ranged.append(by) or whole(df, *by))
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *by: ranged.append(df.columns) or whole(df, *by))
     assert hotspots_append(spark, tables, append_path=append, as_of="2025-08-03T12:00:00Z").first().written == len(want) > 0
-    assert len(ranged) == 1
+    assert [sorted(columns) for columns in ranged] == [sorted(feed_parse.NORMALIZED_COLUMNS)]
     got = spark.read.parquet(append)
     assert normalized_rows(got.select(*feed_parse.NORMALIZED_COLUMNS).collect()) == normalized_rows(want)
     ordered = [r.id for r in got.orderBy(*keys.KEY).select("id").collect()]
