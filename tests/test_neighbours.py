@@ -67,17 +67,10 @@ def test_only_detections_without_linked_weather(spark, folder, request):
     assert sorted(ids) == sorted(i for i, in want) and ids
 
 
-def test_pixels_that_overlap(spark):
-    rng = random.Random(8)
-    rows = []
-    for x, y in [(-60.0, -31.0), (180.0, 5.0), (20.0, 89.9), (30.0, -75.0), (0.0, 0.0)]:
-        for _ in range(70):
-            wide = rng.choice([0.3, 0.4, 0.8, 1.0, 4.8, 30.0])
-            lon = x + rng.uniform(-0.04, 0.04) / max(0.002, math.cos(math.radians(y)))
-            rows.append((len(rows), rng.choice("ABC"), (lon + 180) % 360 - 180, y + rng.uniform(-0.04, 0.04),
-                         NOON + dt.timedelta(minutes=rng.choice([0, 59, 60, 61, 120, 300])), wide, rng.choice([0.3, 0.5, 2.0])))
-    rows += [(len(rows), "A", float("nan"), 0.0, NOON, 1.0, 1.0), (len(rows) + 1, "B", 0.0, 0.0, NOON, float("nan"), 1.0)]
+PIXELS = "id long, satellite string, lon double, lat double, acquired_at timestamp, scan double, track double"
 
+
+def confirmations_of(rows):
     def overlap(a, b):
         turn = abs(a[2] - b[2])
         east = min(turn, 360 - turn) * 111.195 * math.cos(math.radians((a[3] + b[3]) / 2))
@@ -88,11 +81,44 @@ def test_pixels_that_overlap(spark):
         others = {b[1] for b in rows if b[1] != a[1] and abs(a[4] - b[4]) <= dt.timedelta(minutes=60) and overlap(a, b)}
         if others:
             want[a[0]] = len(others)
-    frame = spark.createDataFrame(rows, "id long, satellite string, lon double, lat double, acquired_at timestamp, scan double, track double")
-    got = confirmations.confirmed(frame, 60)
+    return want
+
+
+def test_pixels_that_overlap(spark):
+    rng = random.Random(8)
+    rows = []
+    for x, y in [(-60.0, -31.0), (180.0, 5.0), (20.0, 89.9), (30.0, -75.0), (0.0, 0.0)]:
+        for _ in range(70):
+            wide = rng.choice([0.3, 0.4, 0.8, 1.0, 4.8, 30.0])
+            lon = x + rng.uniform(-0.04, 0.04) / max(0.002, math.cos(math.radians(y)))
+            rows.append((len(rows), rng.choice("ABC"), (lon + 180) % 360 - 180, y + rng.uniform(-0.04, 0.04),
+                         NOON + dt.timedelta(minutes=rng.choice([0, 59, 60, 61, 120, 300])), wide, rng.choice([0.3, 0.5, 2.0])))
+    rows += [(len(rows), "A", float("nan"), 0.0, NOON, 1.0, 1.0), (len(rows) + 1, "B", 0.0, 0.0, NOON, float("nan"), 1.0)]
+    want = confirmations_of(rows)
+    got = confirmations.confirmed(spark.createDataFrame(rows, PIXELS), 60)
     assert {r.id: r.other_satellites for r in got.collect()} == want and set(want.values()) == {1, 2}
 
 
+def test_pixels_of_any_size(spark):
+    rng = random.Random(5)
+    sizes = [-1.0, 0.0, 0.4, 0.8, 1.0, 1.9, 4.8, 7.5, 16.0, 30.0]
+
+    def size(i):
+        return rng.choice([700.0, 1e9]) if i % 40 == 0 else rng.choice(sizes)
+
+    rows = [(i, rng.choice("ABCD"), (x + rng.uniform(-0.3, 0.3) + 180) % 360 - 180, min(90.0, y + rng.uniform(-0.3, 0.3)),
+             NOON + dt.timedelta(minutes=rng.choice([0, 240, 300, 361])), size(i), size(i))
+            for i, (x, y) in enumerate([(-60.0, -31.0), (180.0, 0.0), (20.0, 89.8), (30.0, -70.0)] * 90)]
+    got = confirmations.confirmed(spark.createDataFrame(rows, PIXELS), 60)
+    assert {r.id: r.other_satellites for r in got.collect()} == confirmations_of(rows)
+
+
+def test_pixels_of_sensors_are_filed_once(spark):
+    rows = [(i, "A", i / 7, i / 9, NOON + dt.timedelta(hours=2), wide, 0.5) for i, wide in enumerate([0.3, 0.6, 0.8, 1.0, 2.9, 4.8] * 20)]
+    looking, seen = confirmations.filed(spark.createDataFrame(rows, PIXELS), 3_600_000_000)
+    assert seen.count() == len(rows) and looking.select("id").distinct().count() == len(rows)
+
+
 def test_satellite_names(spark):
     texts = ["N", " viirs-snpp ", "1", "noaa20", "NOAA-20", "n21", "Terra", "T", "aqua", "GOES", "goes ", "SNPP"]
     names = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").select(confirmations.same_satellite("t")).collect()]
