@@ -38,10 +38,12 @@ def nearest_observations(detections: DataFrame, observations: DataFrame, max_hou
     slot = max(2 * reach, 1_000_000)
     at = F.unix_micros("observation_time")
     served = F.explode(F.sequence(F.floor((at - reach) / slot), F.floor((at + reach) / slot)))
-    observations = observations.filter(usable_point("lon", "lat")).withColumn("observed", at).withColumn("slot", served)
-    searching = detections.withColumn("acquired", F.unix_micros("acquired_at")).withColumn("slot", F.floor(F.col("acquired") / slot))
-    in_time = F.abs(F.col("acquired") - F.col("observed")) <= reach
-    times = observations.select(F.col("slot").alias("observed_slot"), "observed").distinct()
+    observations = observations.filter(usable_point("lon", "lat")).withColumn("slot", served)
+    # These rows are copied to many cells, so times are kept once and compared in place.
+    searching = detections.select("hotspot_id", "lon", "lat", "acquired_at", F.floor(F.unix_micros("acquired_at") / slot).alias("slot"))
+    apart = F.abs(F.unix_micros("acquired_at") - at)
+    in_time = apart <= reach
+    times = observations.select(F.col("slot").alias("observed_slot"), "observation_time").distinct()
     searching = checkpointed(searching.join(times, (F.col("slot") == F.col("observed_slot")) & in_time, "left_semi"))
     found = []
     for radius in RADII_KM:
@@ -54,8 +56,7 @@ def nearest_observations(detections: DataFrame, observations: DataFrame, max_hou
         pairs = sides[0].join(near, ["slot", "cell"]).filter(in_time).withColumn(
             "distance_km", great_circle_km("lon", "lat", "station_lon", "station_lat"))
         best = pairs.filter(F.col("distance_km") <= radius).groupBy("hotspot_id").agg(F.min(F.struct(
-            "distance_km", F.abs(F.col("acquired") - F.col("observed")).alias("apart"), "observation_time", "weather_id",
-            *MEASURED)).alias("nearest"))
+            "distance_km", apart.alias("apart"), "observation_time", "weather_id", *MEASURED)).alias("nearest"))
         searched = checkpointed(searching.join(best, "hotspot_id", "left"))
         found.append(searched.filter("nearest IS NOT NULL").select("hotspot_id", "nearest"))
         searching = searched.filter("nearest IS NULL").drop("nearest")

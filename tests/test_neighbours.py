@@ -51,6 +51,21 @@ def test_nearest_of_all_observations(spark):
         assert found.relative_humidity_2m == found.weather_id and found.temperature_2m is None
 
 
+def test_searching_rows_hold_what_the_search_needs(spark, monkeypatch):
+    places = [(1, 10.0, 20.0, NOON), (2, None, 20.0, NOON), (3, float("nan"), 20.0, NOON), (4, 10.0, 20.0, None), (None, 10.0, 20.0, NOON)]
+    seen = [(7, 10.0, 21.0, NOON, None, 1.0, None, 0.0), (None, 10.0, 22.0, NOON, 1.0, 1.0, 1.0, 1.0), (8, None, 20.0, NOON, 1.0, 1.0, 1.0, 1.0)]
+    staged, whole = [], nearest_weather.checkpointed
+    monkeypatch.setattr(nearest_weather, "checkpointed", lambda df: staged.append(df.columns) or whole(df))
+    got = nearest_weather.nearest_observations(
+        spark.createDataFrame(places, "hotspot_id long, lon double, lat double, acquired_at timestamp"),
+        spark.createDataFrame(seen, "weather_id long, lon double, lat double, observation_time timestamp, temperature_2m double, "
+                                    "relative_humidity_2m double, wind_speed_10m double, precipitation double"), 3)
+    # Detections without a position count as half the globe away from all observations.
+    nearest = sorted((r.hotspot_id, r.nearest.weather_id, r.nearest.temperature_2m) for r in got.collect())
+    assert nearest == [(1, 7, None), (2, None, 1.0), (3, None, 1.0)]
+    assert staged[0] == ["hotspot_id", "lon", "lat", "acquired_at", "slot"]
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
 def test_only_detections_without_linked_weather(spark, folder, request):
     tables = request.getfixturevalue(folder)
